@@ -34,25 +34,25 @@ def rank_within(df: DataFrame, order_by: Sequence[Column | str],
     groups = list(partition_by)
     keys = [_col(g) for g in groups] + [_col(o) for o in order_by]
     laid = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-            .withColumn("__mid", F.monotonically_increasing_id())
-            .withColumn("__task", F.shiftright("__mid", 33))
-            .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit(_LOW_BITS)))
-            .drop("__mid"))
-    blocks = laid.groupBy("__task", *groups).agg(F.count(F.lit(1)).alias("__n"),
-                                                  F.min("__pos").alias("__first"))
-    earlier = Window.partitionBy(*groups).orderBy("__task").rowsBetween(
+            .withColumn("__rw_mid", F.monotonically_increasing_id())
+            .withColumn("__rw_task", F.shiftright("__rw_mid", 33))
+            .withColumn("__rw_pos", F.col("__rw_mid").bitwiseAND(F.lit(_LOW_BITS)))
+            .drop("__rw_mid"))
+    blocks = laid.groupBy("__rw_task", *groups).agg(F.count(F.lit(1)).alias("__rw_n"),
+                                                  F.min("__rw_pos").alias("__rw_first"))
+    earlier = Window.partitionBy(*groups).orderBy("__rw_task").rowsBetween(
         Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    blocks = blocks.select(F.col("__task").alias("__btask"),
-                           *[F.col(f"`{g}`").alias(f"__g{i}") for i, g in enumerate(groups)],
-                           "__before", "__first")
-    cond = laid["__task"] == blocks["__btask"]
+    blocks = blocks.withColumn("__rw_before", F.coalesce(F.sum("__rw_n").over(earlier), F.lit(0)))
+    blocks = blocks.select(F.col("__rw_task").alias("__rw_btask"),
+                           *[F.col(f"`{g}`").alias(f"__rw_g{i}") for i, g in enumerate(groups)],
+                           "__rw_before", "__rw_first")
+    cond = laid["__rw_task"] == blocks["__rw_btask"]
     for i, g in enumerate(groups):
-        cond = cond & laid[g].eqNullSafe(blocks[f"__g{i}"])
+        cond = cond & laid[g].eqNullSafe(blocks[f"__rw_g{i}"])
     joined = laid.join(blocks, cond, "inner")
-    out = joined.withColumn(name, (F.col("__before") + F.col("__pos") - F.col("__first")).cast("bigint"))
-    return out.drop("__task", "__pos", "__btask", "__before", "__first",
-                    *[f"__g{i}" for i in range(len(groups))])
+    out = joined.withColumn(name, (F.col("__rw_before") + F.col("__rw_pos") - F.col("__rw_first")).cast("bigint"))
+    return out.drop("__rw_task", "__rw_pos", "__rw_btask", "__rw_before", "__rw_first",
+                    *[f"__rw_g{i}" for i in range(len(groups))])
 
 
 def with_row_number(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_number",

@@ -63,15 +63,20 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> Column:
     values = df.select(_c(col).cast("double").alias("__x")).filter(F.col("__x").isNotNull())
     ranked = rank_within(values, ["__x"], (), name="__r")
     n = values.select(F.count(F.lit(1))).scalar()
+    marks = [F.col("__r"), F.col("__x")]
     aggs, fields = [], []
     for i, p in enumerate(probs):
         pos = (n - 1) * F.lit(float(p))
-        aggs += [F.max(F.when(F.col("__r") == F.floor(pos), F.col("__x"))).alias(f"__lo{i}"),
-                 F.max(F.when(F.col("__r") == F.ceil(pos), F.col("__x"))).alias(f"__hi{i}"),
-                 F.max(pos - F.floor(pos)).alias(f"__f{i}")]
+        marks += [(F.col("__r") == F.floor(pos)).alias(f"__islo{i}"),
+                  (F.col("__r") == F.ceil(pos)).alias(f"__ishi{i}"),
+                  (pos - F.floor(pos)).alias(f"__frac{i}")]
+        aggs += [F.max(F.when(F.col(f"__islo{i}"), F.col("__x"))).alias(f"__lo{i}"),
+                 F.max(F.when(F.col(f"__ishi{i}"), F.col("__x"))).alias(f"__hi{i}"),
+                 F.max(f"__frac{i}").alias(f"__f{i}")]
         lo_v, hi_v, frac = F.col(f"__lo{i}"), F.col(f"__hi{i}"), F.col(f"__f{i}")
         fields.append((lo_v + (hi_v - lo_v) * frac).alias(f"p{i}"))
-    return ranked.agg(*aggs).select(F.struct(*fields)).scalar()
+    # positions are marked in a projection: aggregates may not take a scalar subquery
+    return ranked.select(*marks).agg(*aggs).select(F.struct(*fields)).scalar()
 
 
 def quantiles_row(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:

@@ -24,6 +24,11 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", "6g")
+               .config("spark.ui.retainedJobs", "100")
+               .config("spark.ui.retainedStages", "100")
+               .config("spark.ui.retainedTasks", "2000")
+               .config("spark.sql.ui.retainedExecutions", "50")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
