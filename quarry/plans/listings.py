@@ -530,15 +530,15 @@ CLEAN_LISTINGS_SQL = f"""
 WITH p AS ({_PARSED}),
 lc AS (SELECT location AS v, row_number() OVER (ORDER BY min(ID)) AS code FROM p GROUP BY 1),
 bc AS (SELECT BER AS v, row_number() OVER (ORDER BY min(ID)) AS code FROM p GROUP BY 1),
-e AS (SELECT p.*, lc.code AS loc, bc.code AS ber FROM p JOIN lc ON p.location = lc.v JOIN bc ON p.BER = bc.v),
+e AS (SELECT p.*, lc.code AS loc_code, bc.code AS ber_code FROM p JOIN lc ON p.location = lc.v JOIN bc ON p.BER = bc.v),
 r AS (SELECT * FROM e WHERE total_sqft / ({RATIO_COLUMNS} * (SELECT count(*) FROM e)) < {RATIO_LIMIT}),
 q AS (SELECT quantile_cont(price_per_sqft, 0.25) AS q1, quantile_cont(price_per_sqft, 0.75) AS q3 FROM r),
 i AS (SELECT r.* FROM r, q WHERE price_per_sqft BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)),
-g AS (SELECT loc, avg(total_sqft) AS m, stddev_pop(total_sqft) AS sd FROM i GROUP BY 1),
-o AS (SELECT i.* FROM i JOIN g USING (loc) WHERE total_sqft > m - sd AND total_sqft <= m + sd)
-SELECT ID, CAST(loc AS BIGINT) AS location,
+g AS (SELECT loc_code, avg(total_sqft) AS m, stddev_pop(total_sqft) AS sd FROM i GROUP BY 1),
+o AS (SELECT i.* FROM i JOIN g USING (loc_code) WHERE total_sqft > m - sd AND total_sqft <= m + sd)
+SELECT ID, CAST(loc_code AS BIGINT) AS location,
        TRY_CAST(NULLIF(regexp_extract(size, '([0-9]+)', 1), '') AS DOUBLE) AS size, total_sqft, bath,
-       balcony, CAST(ber AS BIGINT) AS BER, renovation, CAST(buying_decision AS INTEGER) AS buying_decision,
+       balcony, CAST(ber_code AS BIGINT) AS BER, renovation, CAST(buying_decision AS INTEGER) AS buying_decision,
        price_per_sqft, round_even(price_per_sqft * total_sqft * 100, 0) / 100 AS total_price
 FROM o
 """
