@@ -199,10 +199,11 @@ def tree_classifier(max_depth: int = 30, max_bins: int = 256, seed: int = 42,
                     min_leaf: int = 1, features_col: str = "features", label: str = "label",
                     weight_col: str | None = None) -> DecisionTreeClassifier:
     """A Gini tree grown until leaves are pure (MLlib caps depth at 30); ``max_bins``
-    bounds the split candidates per feature."""
+    bounds the split candidates per feature. Each row's node id is cached between
+    levels instead of re-walking the tree, which matters for deep trees."""
     t = DecisionTreeClassifier(featuresCol=features_col, labelCol=label, maxDepth=max_depth,
                                maxBins=max_bins, minInstancesPerNode=min_leaf, impurity="gini",
-                               seed=seed, maxMemoryInMB=1024)
+                               seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
     return t.setWeightCol(weight_col) if weight_col else t
 
 
@@ -214,7 +215,8 @@ def forest_classifier(n_trees: int = 100, max_depth: int = 30, max_bins: int = 2
     rf = RandomForestClassifier(featuresCol=features_col, labelCol=label, numTrees=n_trees,
                                 maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_leaf,
                                 impurity="gini", featureSubsetStrategy=subset, seed=seed,
-                                bootstrap=True, subsamplingRate=1.0, maxMemoryInMB=1024)
+                                bootstrap=True, subsamplingRate=1.0, maxMemoryInMB=1024,
+                                cacheNodeIds=True)
     return rf.setWeightCol(weight_col) if weight_col else rf
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from quarry.operators.features import (class_weights, encode_with, extend_dictio
                                        with_class_weights)
 from quarry.operators.metrics import accuracy, classification_report, confusion_matrix
 from quarry.operators.models import assemble, forest_classifier, importances, run_parallel
+from quarry.operators.ordering import rank_within
 from quarry.operators.relational import drop_rare_classes, scenario_grid
 from quarry.operators.stats import rate_against_group, with_group_mean, rate_against_mean
 from quarry.session import materialize
@@ -83,10 +85,24 @@ def days_by_class_year(approvals: DataFrame) -> DataFrame:
 # Encoding
 # ---------------------------------------------------------------------------------------
 def feature_dictionaries(rows: DataFrame) -> dict[str, DataFrame]:
-    """Per feature, codes from 0 in ascending order (Year numerically), NULL last. The
-    dictionaries are small and reused by every fit and prediction, so they are
-    materialized once."""
-    return {f: materialize(sorted_dictionary(rows, f, numeric=(f == "Year"))) for f in FEATURES}
+    """Per feature, codes from 0 in ascending order (text by code point, Year
+    numerically), NULL last. All five dictionaries come from one distributed sort of
+    the distinct (feature, value) pairs, materialized once because every fit and
+    prediction joins them."""
+    parts = [rows.select(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"),
+                         (F.col(f).cast("double") if f == "Year" else F.lit(None).cast("double")).alias("num"))
+             for f in FEATURES]
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    values = values.distinct()
+    ranked = rank_within(values, [F.col("value").isNull(), "num", "value"], ["feature"], name="code")
+    long = materialize(ranked.select("feature", "value", F.col("code").cast("int")))
+    out = {}
+    for f in FEATURES:
+        kind = "bigint" if f == "Year" else "string"
+        out[f] = long.filter(F.col("feature") == f).select(F.col("value").cast(kind).alias("value"), "code")
+    return out
 
 
 def dictionaries_long(dicts: dict[str, DataFrame]) -> DataFrame:
@@ -159,13 +175,21 @@ def fit_rating_model(train: DataFrame, dicts: dict[str, DataFrame], weights: Dat
     return RatingModel(model, dicts, bins)
 
 
-@dataclass
 class RatingWorkflow:
-    """The prepared inputs shared by the rating jobs."""
-    pruned: DataFrame
-    split: DataFrame
-    dicts: dict[str, DataFrame]
-    weights: DataFrame
+    """The prepared inputs shared by the rating jobs; dictionaries and weights are
+    built on first use."""
+
+    def __init__(self, pruned: DataFrame, split: DataFrame):
+        self.pruned = pruned
+        self.split = split
+
+    @cached_property
+    def dicts(self) -> dict[str, DataFrame]:
+        return feature_dictionaries(self.pruned)
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        return class_weights(self.pruned, "filed_rating")
 
     @property
     def train(self) -> DataFrame:
@@ -180,8 +204,7 @@ def prepare(approvals: DataFrame, test: float = 0.3, seed: int = SEED) -> Rating
     pruned = prune_rare(rate_speed(approvals))
     rows = pruned.select(*FEATURES, "Days", "filed_rating")
     split = split_stratified(rows, "filed_rating", test, seed)
-    return RatingWorkflow(pruned, split, feature_dictionaries(pruned),
-                          class_weights(pruned, "filed_rating"))
+    return RatingWorkflow(pruned, split)
 
 
 def holdout_predictions(wf: RatingWorkflow, settings: ForestSettings = ForestSettings()) -> tuple[RatingModel, DataFrame]:

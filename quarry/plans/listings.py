@@ -153,6 +153,8 @@ class ListingModels:
         return standardize(self.data, PURCHASE_FEATURES, ~F.col("is_test"))
 
     def svm(self):
+        """Class-balanced linear SVM on the scaled features (MLlib LinearSVC with the
+        objective's constants mapped to its own)."""
         def make():
             scaled = self.scaled().filter(~F.col("is_test"))
             counts = {r[0]: r[1] for r in scaled.groupBy("buying_decision").count().collect()}
@@ -167,7 +169,7 @@ class ListingModels:
 
     @staticmethod
     def linear_terms(model, spark) -> DataFrame:
-        coef = model.coefficients.toArray()
+        coef = _coefficients(model)
         rows = [(f, float(w)) for f, w in zip(PURCHASE_FEATURES, coef)]
         rows.append(("intercept", float(model.intercept)))
         return spark.createDataFrame(rows, "term string, coefficient double")
@@ -176,7 +178,7 @@ class ListingModels:
         model = self.logistic() if which == "logistic" else self.svm()
         rows = self.test if which == "logistic" else self.scaled().filter(F.col("is_test"))
         margin = F.lit(float(model.intercept))
-        for f, w in zip(PURCHASE_FEATURES, model.coefficients.toArray()):
+        for f, w in zip(PURCHASE_FEATURES, _coefficients(model)):
             margin = margin + F.lit(float(w)) * F.col(f)
         return rows.select("ID", "buying_decision", F.when(margin > 0, 1).otherwise(0).alias("predicted"))
 
@@ -279,6 +281,11 @@ class ListingModels:
         return out
 
 
+def _coefficients(model):
+    coef = model.coefficients
+    return coef.toArray() if hasattr(coef, "toArray") else list(coef)
+
+
 def cross_validated_r2(table: DataFrame, k: int = 5) -> DataFrame:
     """R² of the price regression on each contiguous fold (ordered by location code,
     then ID), fitted on the other folds. One aggregation pass yields all five fits."""
