@@ -222,7 +222,7 @@ class ListingModels:
         return importances(self.forest(), TREE_FEATURES)
 
     # bagging and voting --------------------------------------------------------------
-    def bagging(self, members: int = 10, max_workers: int = 2) -> DataFrame:
+    def bagging(self, members: int = 10, max_workers: int = 4) -> DataFrame:
         """Three bootstrap ensembles of ``members`` each; member i of each ensemble is
         fitted on the sample drawn with seed i. Each member's test probabilities are
         checkpointed as soon as it is fitted, so no ensemble is held in memory; the
