@@ -168,7 +168,7 @@ def nb_log_scores(params: DataFrame, features: Sequence[str]) -> dict:
 
 
 # ---------------------------------------------------------------------------------------
-# MLlib estimators with the reference objectives
+# MLlib estimators with the objectives stated in their docstrings
 # ---------------------------------------------------------------------------------------
 def fit_logistic(df: DataFrame, features_col: str, label: str, n_rows: int, c: float = 1.0,
                  max_iter: int = 1000, tol: float = 1e-11, weight_col: str | None = None):
