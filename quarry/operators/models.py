@@ -220,6 +220,14 @@ def forest_classifier(n_trees: int = 100, max_depth: int = 30, max_bins: int = 2
     return rf.setWeightCol(weight_col) if weight_col else rf
 
 
+def fit_model(estimator, df: DataFrame):
+    """Fit and return the model without its training summary. The summary keeps a
+    reference to the session, which must not travel inside the model's prediction
+    closures to the executors."""
+    model = estimator.fit(df)
+    return model.copy() if hasattr(model, "copy") else model
+
+
 def importances(model, names: Sequence[str]) -> list[tuple[str, float]]:
     """Impurity importances under the model's own feature names."""
     vec = model.featureImportances.toArray()
@@ -260,7 +268,7 @@ def fit_bagging(df: DataFrame, make_estimator: Callable[[int], object], n: int =
     replacement). ``make_estimator(i)`` builds member i's estimator."""
     def member(i: int):
         sample = df.sample(withReplacement=True, fraction=1.0, seed=seed + i)
-        return make_estimator(i).fit(sample)
+        return fit_model(make_estimator(i), sample)
     return BaggedModel(run_parallel([lambda i=i: member(i) for i in range(n)], max_workers))
 
 

@@ -5,7 +5,8 @@ partition to one task. :func:`rank_within` instead range-partitions the rows on
 group and order keys, sorts each task's slice, and numbers rows locally; each task's
 starting offset inside each group comes from a tiny aggregate with one row per
 (task, group) boundary. A group holding a third of the table is spread over many
-tasks like any other range.
+tasks like any other range. The locally numbered rows are checkpointed to the shared
+checkpoint folder, so counts and positions always describe the same cut of the data.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -38,6 +41,11 @@ def rank_within(df: DataFrame, order_by: Sequence[Column | str],
             .withColumn("__rw_task", F.shiftright("__rw_mid", 33))
             .withColumn("__rw_pos", F.col("__rw_mid").bitwiseAND(F.lit(_LOW_BITS)))
             .drop("__rw_mid"))
+    # The numbering feeds two branches (per-task counts and the join back). Range
+    # bounds are sampled from the input, whose row order after a shuffle is not fixed,
+    # so a recomputation could cut the tasks differently: the numbered rows are written
+    # once and both branches read the same copy.
+    laid = materialize(laid)
     blocks = laid.groupBy("__rw_task", *groups).agg(F.count(F.lit(1)).alias("__rw_n"),
                                                   F.min("__rw_pos").alias("__rw_first"))
     earlier = Window.partitionBy(*groups).orderBy("__rw_task").rowsBetween(

@@ -21,7 +21,8 @@ from quarry.operators.features import (class_weights, encode_with, extend_dictio
                                        sorted_dictionary, split_stratified, stratified_folds,
                                        with_class_weights)
 from quarry.operators.metrics import accuracy, classification_report, confusion_matrix
-from quarry.operators.models import assemble, forest_classifier, importances, run_parallel
+from quarry.operators.models import (assemble, fit_model, forest_classifier, importances,
+                                     run_parallel)
 from quarry.operators.ordering import rank_within
 from quarry.operators.relational import drop_rare_classes, scenario_grid
 from quarry.operators.stats import rate_against_group, with_group_mean, rate_against_mean
@@ -169,7 +170,7 @@ def fit_rating_model(train: DataFrame, dicts: dict[str, DataFrame], weights: Dat
                            settings.min_leaf, label="label", weight_col="weight")
     data = data.select("features", "label", "weight").persist()
     try:
-        model = rf.fit(data)
+        model = fit_model(rf, data)
     finally:
         data.unpersist()
     return RatingModel(model, dicts, bins)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import days_until, parse_date, truncate_month
@@ -259,15 +259,14 @@ def approximate_distincts(ee: DataFrame, cols: Sequence[str] = ("ingredient", "t
 
 def materialize_extract(ee: DataFrame, target: str) -> DataFrame:
     """Write the exclusivity table and its distinct view as Parquet under ``target`` and
-    a refresh record beside them. Row counts are observed while writing, so the data is
-    computed once."""
+    a refresh record beside them. Row counts come from the written files (Parquet
+    footers), so they are the rows that were actually written."""
     spark = ee.sparkSession
     records = []
     for name, df in (("ee", ee), ("exclusivity_view", exclusivity_view(ee))):
-        obs = Observation(f"rows_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-            f"{target}/{name}")
-        records.append((name, int(obs.get["rows"]), _dt.datetime.now(_dt.timezone.utc)))
+        df.write.mode("errorifexists").parquet(f"{target}/{name}")
+        written = spark.read.parquet(f"{target}/{name}").count()
+        records.append((name, int(written), _dt.datetime.now(_dt.timezone.utc)))
     record = spark.createDataFrame(records, "table_name string, row_count bigint, refreshed_at timestamp")
     record.coalesce(1).write.mode("errorifexists").parquet(f"{target}/refresh_record")
     return spark.read.parquet(f"{target}/refresh_record")

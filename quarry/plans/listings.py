@@ -23,7 +23,7 @@ from quarry.operators.metrics import accuracy, classification_report, confusion_
 from quarry.operators.models import (assemble, fit_gaussian_nb, fit_least_squares,
                                      fit_least_squares_leave_one_out, fit_linear_svm, fit_logistic,
                                      forest_classifier, importances, majority_vote, nb_log_scores,
-                                     probability_of, run_parallel, tree_classifier)
+                                     fit_model, probability_of, run_parallel, tree_classifier)
 from quarry.operators.stats import (approx_quantiles, correlation_matrix, describe_categorical,
                                     filter_group_sigma, filter_iqr, filter_ratio, iqr_bounds,
                                     table_profile)
@@ -201,12 +201,12 @@ class ListingModels:
         return assemble(rows, features).withColumn("label", F.col("buying_decision").cast("double"))
 
     def tree(self):
-        return self._once("tree", lambda: tree_classifier(30, 256, self.seed).fit(
-            self._tree_data(self.train, TREE_FEATURES)))
+        return self._once("tree", lambda: fit_model(tree_classifier(30, 256, self.seed),
+                                                    self._tree_data(self.train, TREE_FEATURES)))
 
     def forest(self):
-        return self._once("forest", lambda: forest_classifier(100, 30, 256, self.seed).fit(
-            self._tree_data(self.train, TREE_FEATURES)))
+        return self._once("forest", lambda: fit_model(forest_classifier(100, 30, 256, self.seed),
+                                                      self._tree_data(self.train, TREE_FEATURES)))
 
     def tree_predictions(self) -> DataFrame:
         scored = self.tree().transform(self._tree_data(self.test, TREE_FEATURES))
@@ -242,7 +242,7 @@ class ListingModels:
                     from pyspark.ml.classification import LogisticRegression
                     est = LogisticRegression(maxIter=500, regParam=1.0 / max(n, 1),
                                              standardization=False, family="binomial")
-                model = est.fit(sample)
+                model = fit_model(est, sample)
                 out = model.transform(test).select("ID", F.lit(kind).alias("ensemble"),
                                                    probability_of(1).alias("p"))
                 return out.checkpoint(eager=True)

@@ -42,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     unset (a local session, a test) is a private folder created and registered."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
