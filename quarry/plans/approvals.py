@@ -270,47 +270,57 @@ def _approvals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_approval_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each approval rated high (fast), medium or low (slow) against its group's mean days."""
     return rate_speed(_approvals(spark, data_dir))
 
 
 def rate_approval_speed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each approval rated against its year's mean days, within a 15-day band."""
     return rate_speed_by_year(_approvals(spark, data_dir))
 
 
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of approvals per speed rating."""
     return rate_speed(_approvals(spark, data_dir)).groupBy("filed_rating").agg(
         F.count(F.lit(1)).alias("n"))
 
 
 def prune_rare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated approvals whose rating occurs at least twice, so a stratified split is possible."""
     return prune_rare(rate_speed(_approvals(spark, data_dir)))
 
 
 def approval_days_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population deviation of approval days per type, submission type and sub class."""
     return days_stats(_approvals(spark, data_dir))
 
 
 def approval_days_by_class_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval-time trend: submissions and mean days per therapeutic class and year."""
     return days_by_class_year(_approvals(spark, data_dir))
 
 
 def encode_approval_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes from 0, in sorted order, for the five approval features."""
     return dictionaries_long(feature_dictionaries(prune_rare_ratings(spark, data_dir)))
 
 
 def extend_year_encoding(spark: SparkSession, data_dir: str,
                          years: Sequence[int] = FUTURE_YEARS) -> DataFrame:
+    """The Year dictionary extended with future years after the existing codes."""
     year_dict = sorted_dictionary(prune_rare_ratings(spark, data_dir), "Year", numeric=True)
     return extend_dictionary(year_dict, years).select(F.col("value").alias("Year"), "code")
 
 
 def future_scenario_grid(spark: SparkSession, data_dir: str,
                          years: Sequence[int] = FUTURE_YEARS) -> DataFrame:
+    """Observed combinations of the four text features crossed with each future year."""
     return scenario_grid(prune_rare_ratings(spark, data_dir), TEXT_FEATURES, years)
 
 
 def unseen_future_labels(spark: SparkSession, data_dir: str,
                          years: Sequence[int] = FUTURE_YEARS) -> DataFrame:
+    """Feature values in the future scenarios that the training rows never contain."""
     pruned = prune_rare_ratings(spark, data_dir)
     grid = scenario_grid(pruned, TEXT_FEATURES, years)
 
@@ -328,42 +338,50 @@ def unseen_future_labels(spark: SparkSession, data_dir: str,
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced weights per rating: n / (classes x rows of the rating)."""
     return class_weights(prune_rare_ratings(spark, data_dir), "filed_rating")
 
 
 def split_approvals_stratified(spark: SparkSession, data_dir: str, test: float = 0.3,
                                seed: int = SEED) -> DataFrame:
+    """Rated approvals split 70/30 with each rating's share kept."""
     return prepare(_approvals(spark, data_dir), test, seed).split
 
 
 def assign_approval_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Rated approvals dealt into five shuffled folds that keep each rating's share."""
     rows = prune_rare_ratings(spark, data_dir).select(*FEATURES, "Days", "filed_rating")
     return stratified_folds(rows, "filed_rating", k, seed)
 
 
 def fit_rating_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importances of the weighted rating forest fitted on the 70% side."""
     wf = prepare(_approvals(spark, data_dir))
     model = fit_rating_model(wf.train, wf.dicts, wf.weights)
     return spark.createDataFrame(importances(model.model, FEATURES), "feature string, importance double")
 
 
 def approval_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the rating forest on the 30% hold-out."""
     _, pred = holdout_predictions(prepare(_approvals(spark, data_dir)))
     return classification_report(pred, "filed_rating", "predicted_rating")
 
 
 def approval_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual versus predicted ratings on the hold-out, zero cells included."""
     _, pred = holdout_predictions(prepare(_approvals(spark, data_dir)))
     return confusion_matrix(pred, "filed_rating", "predicted_rating")
 
 
 def cross_validate_rating_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the weighted rating forest on each of five stratified folds."""
     pruned = prune_rare_ratings(spark, data_dir)
     return cross_validate(pruned, feature_dictionaries(pruned))
 
 
 def forecast_approval_ratings(spark: SparkSession, data_dir: str,
                               years: Sequence[int] = FUTURE_YEARS) -> DataFrame:
+    """Predicted speed rating for every observed combination and future year."""
     return forecast(_approvals(spark, data_dir), years, with_cv=False).predictions
 
 

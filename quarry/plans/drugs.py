@@ -327,57 +327,70 @@ def exclusivity_view_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
 
 
 def kpi_total_drugs(spark: SparkSession, data_dir: str, classes: Sequence[str] = ()) -> DataFrame:
+    """Dashboard figure: distinct drugs in the exclusivity view, optionally for some classes."""
     return kpi_total_drugs_of(_view(spark, data_dir), classes)
 
 
 def kpi_expired_drugs(spark: SparkSession, data_dir: str, classes: Sequence[str] = ()) -> DataFrame:
+    """Dashboard figure: distinct drugs with at least one expired exclusivity row."""
     return kpi_expired_drugs_of(_view(spark, data_dir), classes)
 
 
 def kpi_expiring_soon(spark: SparkSession, data_dir: str, classes: Sequence[str] = (),
                       horizon: int = 180) -> DataFrame:
+    """Dashboard figure: view rows whose exclusivity ends within ``horizon`` days (rows, not drugs)."""
     return kpi_expiring_soon_of(_view(spark, data_dir), classes, horizon)
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three dashboard figures for every therapeutic class; also the class filter's value list."""
     return summary_by_class(_view(spark, data_dir))
 
 
 def equivalence_gaps(spark: SparkSession, data_dir: str, classes: Sequence[str] = (),
                      n: int = 10) -> DataFrame:
+    """Prescription trade names without an equivalent generic, for the ``n`` largest classes."""
     return gap_classes(_ee(spark, data_dir), classes, n)
 
 
 def equivalence_gaps_ranked_after_filters(spark: SparkSession, data_dir: str,
                                           classes: Sequence[str] = (), n: int = 10) -> DataFrame:
+    """The gap chart with classes ranked by their gap count instead of their size."""
     return gap_classes(_ee(spark, data_dir), classes, n, rank_after_filters=True)
 
 
 def ingredient_variations(spark: SparkSession, data_dir: str, cls: str | None = None) -> DataFrame:
+    """Drill-down: distinct forms/routes and strengths per ingredient, with the chart label."""
     return variations_by_ingredient(_ee(spark, data_dir), cls)
 
 
 def exclusivity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeline bars per trade name and expiry month inside the saved date range."""
     return timeline(_view(spark, data_dir))
 
 
 def expiry_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View rows per expiry bucket, from expired to exclusive for four more years."""
     return bucket_counts(_view(spark, data_dir))
 
 
 def generic_entry_candidates(spark: SparkSession, data_dir: str, horizon: int = 180) -> DataFrame:
+    """Per drug: 1 when its exclusivity has ended or ends within ``horizon`` days."""
     return generic_entry(_view(spark, data_dir), horizon)
 
 
 def exclusivity_expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct drugs losing exclusivity per class and month, after the as-of day."""
     return expiry_calendar(_view(spark, data_dir))
 
 
 def applicant_expiry_exposure(spark: SparkSession, data_dir: str, horizon: int = 365) -> DataFrame:
+    """Per applicant: distinct drugs, those expiring within ``horizon`` days, and the share."""
     return applicant_exposure(_view(spark, data_dir), horizon)
 
 
 def approx_distinct_drug_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract metadata: approximate distinct ingredients, trade names, applicants and classes."""
     return approximate_distincts(_ee(spark, data_dir))
 
 

@@ -317,11 +317,13 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_listing_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw area text of each listing read as a number (midpoint for ranges)."""
     return _listings(spark, data_dir).select("ID", "total_sqft",
                                              parse_range_midpoint(F.col("total_sqft")).alias("area"))
 
 
 def filter_area_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose area lies within one deviation of their location's mean."""
     df = _listings(spark, data_dir).select(
         "ID", strip_text(F.col("location")).alias("location"),
         parse_range_midpoint(F.col("total_sqft")).alias("area")).dropna(subset=["location", "area"])
@@ -329,6 +331,7 @@ def filter_area_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-seen codes (by smallest ID) for locations and energy ratings."""
     df = parsed(_listings(spark, data_dir))
     parts = [first_seen_dictionary(df, f, "ID").select(
         F.lit(f).alias("feature"), "value", F.col("code").cast("bigint"), F.col("first_ID").alias("first_id"))
@@ -337,32 +340,39 @@ def encode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_property_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, unique values, top value and its frequency per property scope."""
     df = _listings(spark, data_dir).filter(F.col("location").isNotNull() & F.col("size").isNotNull()
                                            & F.col("property_scope").isNotNull())
     return describe_categorical(df.withColumn("__scope", F.col("property_scope")), "property_scope", "__scope")
 
 
 def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values per column of the raw listing table."""
     return table_profile(_listings(spark, data_dir))
 
 
 def price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the unit price, the IQR and the outlier fences."""
     return iqr_bounds(_listings(spark, data_dir), "price_per_sqft_usd", 1.5)
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the unit price from a mergeable sketch."""
     return approx_quantiles(_listings(spark, data_dir), "price_per_sqft_usd", [0.25, 0.75], ["q1", "q3"])
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric modelling table of the listings."""
     return _clean(spark, data_dir)
 
 
 def listing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r for every ordered pair of clean listing columns."""
     return correlation_matrix(_clean(spark, data_dir), CLEAN_COLUMNS)
 
 
 def location_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location code: listings, unit-price mean and deviation, mean total price, buy share."""
     return _clean(spark, data_dir).groupBy("location").agg(
         F.count(F.lit(1)).alias("n"), F.avg("price_per_sqft").alias("mean_pps"),
         F.stddev_pop("price_per_sqft").alias("sd_pps"), F.avg("total_price").alias("mean_total_price"),
@@ -370,20 +380,24 @@ def location_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_listings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The shared 80/20 split of the clean listings, a function of ID and seed."""
     return with_split(_clean(spark, data_dir), TEST_SHARE, seed).select("ID", "is_test")
 
 
 def assign_listing_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Five contiguous folds ordered by location code and ID."""
     return ordered_folds(_clean(spark, data_dir), ["location", "ID"], k).select("ID", "fold")
 
 
 def standardize_listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six purchase features as z-scores with training-row statistics."""
     data = with_split(_clean(spark, data_dir))
     return standardize(data, PURCHASE_FEATURES, ~F.col("is_test")).select(
         "ID", "is_test", *PURCHASE_FEATURES)
 
 
 def price_area_series(spark: SparkSession, data_dir: str, location: int = 1) -> DataFrame:
+    """Scatter data for one location: area, unit price and bedroom label."""
     df = _clean(spark, data_dir).filter((F.col("location") == location) &
                                         F.col("size").isin(1.0, 2.0, 3.0, 4.0, 5.0))
     return df.select("ID", "total_sqft", "price_per_sqft",
@@ -395,69 +409,85 @@ def _models(spark: SparkSession, data_dir: str) -> ListingModels:
 
 
 def fit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients of total price on the five base features."""
     return _models(spark, data_dir).price_fit().terms(spark)
 
 
 def predict_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted total price of the test listings."""
     return _models(spark, data_dir).price_predictions()
 
 
 def price_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean squared error and R-squared of the price model on the test listings."""
     return regression_metrics(_models(spark, data_dir).price_predictions(), "total_price", "predicted_price")
 
 
 def cross_validate_price_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """R-squared of the price model on each of five contiguous folds."""
     return cross_validated_r2(_clean(spark, data_dir), k)
 
 
 def fit_purchase_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the L2 logistic purchase model (C = 1)."""
     return ListingModels.linear_terms(_models(spark, data_dir).logistic(), spark)
 
 
 def fit_purchase_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the class-balanced linear SVM on scaled features."""
     return ListingModels.linear_terms(_models(spark, data_dir).svm(), spark)
 
 
 def fit_purchase_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian naive Bayes: class priors, feature means and variances."""
     return _models(spark, data_dir).nb_params()
 
 
 def predict_purchase_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes purchase probability and decision for the test listings."""
     return _models(spark, data_dir).nb_predictions()
 
 
 def fit_purchase_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully grown Gini tree predictions for the test listings."""
     return _models(spark, data_dir).tree_predictions()
 
 
 def fit_purchase_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100-tree forest probabilities and predictions for the test listings."""
     return _models(spark, data_dir).forest_predictions()
 
 
 def purchase_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importances of the purchase forest under its own feature names."""
     return spark.createDataFrame(_models(spark, data_dir).forest_importances(),
                                  "feature string, importance double")
 
 
 def purchase_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual versus predicted purchase decision of the forest, zero cells included."""
     pred = _models(spark, data_dir).forest_predictions()
     return confusion_matrix(pred, "buying_decision", "predicted", labels=[0, 1])
 
 
 def purchase_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the forest per purchase label."""
     pred = _models(spark, data_dir).forest_predictions()
     return classification_report(pred, "buying_decision", "predicted", labels=[0, 1])
 
 
 def fit_purchase_bagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-listing scores of three bootstrap ensembles (trees, logistic, forests)."""
     return _models(spark, data_dir).bagging()
 
 
 def fit_purchase_voting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard majority vote of the three bagged ensembles on the test listings."""
     return _models(spark, data_dir).voting()
 
 
 def compare_purchase_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy of the six purchase classifiers side by side."""
     return _models(spark, data_dir).comparison()
 
 

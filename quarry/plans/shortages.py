@@ -129,11 +129,13 @@ def build_shortage_table(spark: SparkSession, data_dir: str, table_root: str | N
 
 
 def enrich_shortage_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned shortage table with the therapeutic class of each row's ingredient."""
     return enrich_class(clean_shortages(read_feed(spark, data_dir)),
                         read_table(spark, data_dir, "class_lookup"))
 
 
 def shortage_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortage dashboard's figures and charts as one long table."""
     return dashboard(clean_shortages(read_feed(spark, data_dir)))
 
 
