@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import round_half_even, total_price
@@ -502,7 +502,8 @@ def evaluate_listing_models(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = regression_metrics(m.price_predictions(), "total_price", "predicted_price")
     reg = metrics.select(F.explode(F.array(
         F.struct(F.lit("price_regression").alias("section"), F.lit("mse").alias("item"), F.col("mse").alias("value")),
-        F.struct(F.lit("price_regression"), F.lit("r2"), F.col("r2")))).alias("s")).select("s.*")
+        F.struct(F.lit("price_regression").alias("section"), F.lit("r2").alias("item"),
+                 F.col("r2").alias("value")))).alias("s")).select("s.*")
     cv = cross_validated_r2(m.data.drop("is_test")).select(
         F.lit("price_regression_cv").alias("section"), F.concat(F.lit("fold_"), F.col("fold").cast("string")).alias("item"),
         F.col("r2").alias("value"))
