@@ -71,3 +71,19 @@ def test_shortage_class_keeps_rows(spark, sf_small):
     enriched = S.enrich_class(table, S.read_table(spark, sf_small, "class_lookup"))
     assert enriched.count() == table.count()
     assert enriched.filter(F.col("therapeutic_class").isNotNull()).count() > 0.5 * table.count()
+
+
+def test_stream_resumes_with_new_files(spark, sf_small, tmp_dir):
+    feed = S.read_table(spark, sf_small, "shortages")
+    early = feed.filter(F.col("received_at") < F.lit("2019-01-01").cast("timestamp"))
+    late = feed.filter(F.col("received_at") >= F.lit("2019-01-01").cast("timestamp"))
+    source, root, ckpt = f"{tmp_dir}/feed", f"{tmp_dir}/latest", f"{tmp_dir}/ckpt"
+    early.coalesce(1).write.parquet(f"{source}/part=1")
+    first = SL.stream_latest(spark, f"{source}/part=1", root, ckpt)
+    assert spark_rows(first.read()) == spark_rows(SL.latest_per_presentation(SL.prepare_updates(early)))
+    version = first.current_version()
+    again = SL.stream_latest(spark, f"{source}/part=1", root, ckpt)
+    assert again.current_version() == version          # nothing new: no merge, no double count
+    late.coalesce(1).write.mode("append").parquet(f"{source}/part=1")
+    grown = SL.stream_latest(spark, f"{source}/part=1", root, ckpt)
+    assert spark_rows(grown.read()) == spark_rows(SL.latest_per_presentation(SL.prepare_updates(feed)))
