@@ -195,6 +195,109 @@ def fit_linear_svm(df: DataFrame, features_col: str, label: str, weight_sum: flo
     return svc.fit(df)
 
 
+def _reduced_svm_dual(g: np.ndarray, s: float, xm: np.ndarray, ym: np.ndarray, cm: np.ndarray,
+                      tol: float = 1e-10, max_iter: int = 200000):
+    """Exact solution of the SVM dual restricted to the rows near the margin, the others
+    fixed (violators contribute g = sum c y x and s = sum c y). Pairwise (SMO) updates keep
+    sum(beta y) = -s inside the boxes 0 <= beta <= c. Returns (w, b) or None."""
+    k = len(ym)
+    beta = np.zeros(k)
+    need = -s
+    for j in np.argsort(-cm):                    # a feasible start for the equality
+        if abs(need) < 1e-15:
+            break
+        if ym[j] * need > 0:
+            take = min(cm[j], abs(need))
+            beta[j] = take
+            need -= ym[j] * take
+    if abs(need) > 1e-9:
+        return None
+    w = g + (beta * ym) @ xm
+    sq = (xm * xm).sum(1)
+    for _ in range(max_iter):
+        f = ym * (1.0 - ym * (xm @ w))               # y_k times the dual gradient
+        up = ((ym > 0) & (beta < cm)) | ((ym < 0) & (beta > 0))
+        low = ((ym > 0) & (beta > 0)) | ((ym < 0) & (beta < cm))
+        if not up.any() or not low.any():
+            break
+        i = np.flatnonzero(up)[np.argmax(f[up])]
+        j = np.flatnonzero(low)[np.argmin(f[low])]
+        gap = f[i] - f[j]
+        if gap <= tol:
+            break
+        curv = sq[i] + sq[j] - 2.0 * xm[i] @ xm[j]
+        t = gap / curv if curv > 1e-15 else np.inf
+        t = min(t, (cm[i] - beta[i]) if ym[i] > 0 else beta[i],
+                beta[j] if ym[j] > 0 else (cm[j] - beta[j]))
+        beta[i] += ym[i] * t
+        beta[j] -= ym[j] * t
+        w = w + t * (xm[i] - xm[j])
+    free = (beta > 1e-12) & (beta < cm - 1e-12)
+    if free.any():
+        b = float(np.mean(ym[free] - xm[free] @ w))
+    else:
+        f = ym - xm @ w
+        b = float(0.5 * (f.max() + f.min())) if len(f) else 0.0
+    return w, b
+
+
+def exact_linear_svm(df: DataFrame, features: Sequence[str], label: str, weight: str,
+                     w0: np.ndarray, b0: float, c: float = 1.0, bands: Sequence[float] = (1e-2, 5e-2, 2e-1),
+                     max_margin_rows: int = 5000) -> tuple[np.ndarray, float, bool]:
+    """Turn a near-optimal linear SVM solution into the exact minimizer of
+    0.5|w|^2 + C * sum(weight * max(0, 1 - y (w.x + b))).
+
+    Rows far inside the margin (violators) or far outside it keep their role at the
+    minimum; only rows whose margin lies within ``band`` of 1 can change. One pass sums
+    the violators and gathers that thin slice; the dual restricted to it is solved
+    exactly on the driver; a second pass checks that every other row kept its role and
+    that the objective did not grow. If not, a wider band is tried, and the starting
+    point is returned when no band succeeds. Returns (w, b, exact)."""
+    d = len(features)
+    xs = [_c(f).cast("double") for f in features]
+    y = F.when(_c(label) > 0, 1.0).otherwise(-1.0)
+    rows = df.select(*[x.alias(f"__x{i}") for i, x in enumerate(xs)], y.alias("__y"),
+                     (_c(weight).cast("double") * float(c)).alias("__c")).persist()
+    xcols = [F.col(f"__x{i}") for i in range(d)]
+
+    def margin(w, b):
+        return F.col("__y") * (sum((F.lit(float(w[i])) * xcols[i] for i in range(d)), F.lit(0.0)) + F.lit(float(b)))
+
+    def objective(w, b) -> float:
+        hinge = F.greatest(F.lit(0.0), F.lit(1.0) - margin(w, b))
+        return 0.5 * float(w @ w) + float(rows.agg(F.sum(F.col("__c") * hinge)).collect()[0][0] or 0.0)
+
+    try:
+        w0 = np.asarray(w0, dtype=float)
+        start_obj = objective(w0, float(b0))
+        m = margin(w0, b0)
+        for band in bands:
+            lo, hi = 1.0 - band, 1.0 + band
+            agg = rows.agg(*[F.sum(F.when(m < lo, F.col("__c") * F.col("__y") * xcols[i]).otherwise(0.0)).alias(f"g{i}")
+                             for i in range(d)],
+                           F.sum(F.when(m < lo, F.col("__c") * F.col("__y")).otherwise(0.0)).alias("s"),
+                           F.count_if((m >= lo) & (m <= hi)).alias("k")).collect()[0]
+            if agg["k"] == 0 or agg["k"] > max_margin_rows:
+                continue
+            near = rows.filter((m >= lo) & (m <= hi)).collect()
+            xm = np.array([[r[f"__x{i}"] for i in range(d)] for r in near], dtype=float)
+            ym = np.array([r["__y"] for r in near], dtype=float)
+            cm = np.array([r["__c"] for r in near], dtype=float)
+            solved = _reduced_svm_dual(np.array([agg[f"g{i}"] for i in range(d)], dtype=float),
+                                       float(agg["s"]), xm, ym, cm)
+            if solved is None:
+                continue
+            w, b = solved
+            m2 = margin(w, b)
+            check = rows.agg(F.count_if((m < lo) & (m2 > 1 + 1e-9)).alias("bad_v"),
+                             F.count_if((m > hi) & (m2 < 1 - 1e-9)).alias("bad_o")).collect()[0]
+            if check["bad_v"] == 0 and check["bad_o"] == 0 and objective(w, b) <= start_obj:
+                return w, b, True
+        return w0, float(b0), False
+    finally:
+        rows.unpersist()
+
+
 def tree_classifier(max_depth: int = 30, max_bins: int = 256, seed: int = 42,
                     min_leaf: int = 1, features_col: str = "features", label: str = "label",
                     weight_col: str | None = None) -> DecisionTreeClassifier:

@@ -23,7 +23,8 @@ from quarry.operators.metrics import accuracy, classification_report, confusion_
 from quarry.operators.models import (assemble, fit_gaussian_nb, fit_least_squares,
                                      fit_least_squares_leave_one_out, fit_linear_svm, fit_logistic,
                                      forest_classifier, importances, majority_vote, nb_log_scores,
-                                     fit_model, probability_of, run_parallel, tree_classifier)
+                                     exact_linear_svm, fit_model, probability_of, run_parallel,
+                                     tree_classifier)
 from quarry.operators.stats import (approx_quantiles, correlation_matrix, describe_categorical,
                                     filter_group_sigma, filter_iqr, filter_ratio, iqr_bounds,
                                     table_profile)
@@ -153,18 +154,22 @@ class ListingModels:
         return standardize(self.data, PURCHASE_FEATURES, ~F.col("is_test"))
 
     def svm(self):
-        """Class-balanced linear SVM on the scaled features (MLlib LinearSVC with the
-        objective's constants mapped to its own)."""
+        """Class-balanced linear SVM on the scaled features. MLlib's LinearSVC (objective
+        constants mapped to its own) gives a near-optimal start; the optimality
+        conditions are then solved exactly on the rows near the margin."""
         def make():
             scaled = self.scaled().filter(~F.col("is_test"))
             counts = {r[0]: r[1] for r in scaled.groupBy("buying_decision").count().collect()}
             n = sum(counts.values())
             weight = F.create_map(*[x for k, v in counts.items()
                                     for x in (F.lit(k), F.lit(n / (len(counts) * v)))])
-            data = assemble(scaled, PURCHASE_FEATURES).select(
-                "features", F.col("buying_decision").cast("double").alias("label"),
-                F.try_element_at(weight, F.col("buying_decision")).alias("weight"))
-            return fit_linear_svm(data, "features", "label", float(n), "weight")
+            weighted = scaled.withColumn("weight", F.try_element_at(weight, F.col("buying_decision")))
+            data = assemble(weighted, PURCHASE_FEATURES).select(
+                "features", F.col("buying_decision").cast("double").alias("label"), "weight")
+            start = fit_linear_svm(data, "features", "label", float(n), "weight")
+            w, b, _ = exact_linear_svm(weighted, PURCHASE_FEATURES, "buying_decision", "weight",
+                                       start.coefficients.toArray(), start.intercept)
+            return LinearSolution([float(v) for v in w], float(b))
         return self._once("svm", make)
 
     @staticmethod
@@ -281,6 +286,12 @@ class ListingModels:
         return out
 
 
+@dataclass
+class LinearSolution:
+    coefficients: list
+    intercept: float
+
+
 def _coefficients(model):
     coef = model.coefficients
     return coef.toArray() if hasattr(coef, "toArray") else list(coef)

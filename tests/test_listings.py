@@ -93,8 +93,15 @@ def test_svm_reaches_the_minimum(models):
             w += (new - alpha[i]) * y[i] * xa[i]
             alpha[i] = new
     svm = models.svm()
-    got = objective(svm.coefficients.toArray(), svm.intercept)
-    assert got <= objective(w[:-1], w[-1]) * (1 + 1e-6)
+    coef = np.asarray(svm.coefficients, dtype=float)
+    got = objective(coef, svm.intercept)
+    assert got <= objective(w[:-1], w[-1]) * (1 + 1e-9)
+    # convex with a unique minimizer: no direction, however small, lowers the objective
+    for scale in (1e-6, 1e-4, 1e-2):
+        for _ in range(100):
+            step = rng.normal(size=7)
+            step *= scale / np.linalg.norm(step)
+            assert objective(coef + step[:6], svm.intercept + step[6]) >= got * (1 - 1e-12)
 
 
 def test_naive_bayes_matches_numpy(models):
