@@ -195,6 +195,42 @@ def fit_linear_svm(df: DataFrame, features_col: str, label: str, weight_sum: flo
     return svc.fit(df)
 
 
+def newton_logistic(df: DataFrame, features: Sequence[str], label: str, w0: np.ndarray, b0: float,
+                    c: float = 1.0, max_steps: int = 6, tol: float = 1e-12) -> tuple[np.ndarray, float]:
+    """Newton steps from a near-optimal start to the exact minimizer of
+    0.5|w|^2 + C * sum(log(1 + exp(-y (w.x + b)))), intercept unpenalized. Each step is
+    one distributed aggregate of the gradient and the (d+1)x(d+1) Hessian; from a good
+    start the error falls quadratically, so two or three steps reach machine precision."""
+    d = len(features)
+    xs = [_c(f).cast("double") for f in features] + [F.lit(1.0)]
+    y = F.when(_c(label) > 0, 1.0).otherwise(-1.0)
+    rows = df.select(*[x.alias(f"__x{i}") for i, x in enumerate(xs)], y.alias("__y")).persist()
+    reg = np.append(np.ones(d), 0.0) / float(c)
+    z = np.append(np.asarray(w0, dtype=float), float(b0))
+    try:
+        for _ in range(max_steps):
+            f = sum((F.lit(float(z[i])) * F.col(f"__x{i}") for i in range(d + 1)), F.lit(0.0))
+            p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("__y") * f))     # sigmoid of -y f
+            q = p * (F.lit(1.0) - p)
+            aggs = [F.sum(F.col("__y") * p * F.col(f"__x{i}")).alias(f"g{i}") for i in range(d + 1)]
+            aggs += [F.sum(q * F.col(f"__x{i}") * F.col(f"__x{j}")).alias(f"h{i}_{j}")
+                     for i in range(d + 1) for j in range(i, d + 1)]
+            r = rows.agg(*aggs).collect()[0]
+            grad = reg * z - np.array([r[f"g{i}"] for i in range(d + 1)])
+            hess = np.diag(reg)
+            for i in range(d + 1):
+                for j in range(i, d + 1):
+                    hess[i, j] += r[f"h{i}_{j}"]
+                    hess[j, i] = hess[i, j]
+            step = np.linalg.solve(hess, grad)
+            z = z - step
+            if float(np.max(np.abs(step) / np.maximum(np.abs(z), 1e-12))) < tol:
+                break
+    finally:
+        rows.unpersist()
+    return z[:d], float(z[d])
+
+
 def _reduced_svm_dual(g: np.ndarray, s: float, xm: np.ndarray, ym: np.ndarray, cm: np.ndarray,
                       tol: float = 1e-10, max_iter: int = 200000):
     """Exact solution of the SVM dual restricted to the rows near the margin, the others

@@ -23,8 +23,8 @@ from quarry.operators.metrics import accuracy, classification_report, confusion_
 from quarry.operators.models import (assemble, fit_gaussian_nb, fit_least_squares,
                                      fit_least_squares_leave_one_out, fit_linear_svm, fit_logistic,
                                      forest_classifier, importances, majority_vote, nb_log_scores,
-                                     exact_linear_svm, fit_model, probability_of, run_parallel,
-                                     tree_classifier)
+                                     exact_linear_svm, fit_model, newton_logistic, probability_of,
+                                     run_parallel, tree_classifier)
 from quarry.operators.stats import (approx_quantiles, correlation_matrix, describe_categorical,
                                     filter_group_sigma, filter_iqr, filter_ratio, iqr_bounds,
                                     table_profile)
@@ -144,10 +144,15 @@ class ListingModels:
 
     # logistic and SVM ----------------------------------------------------------------
     def logistic(self):
+        """L2 logistic model (C = 1) on unscaled features: MLlib's L-BFGS fit, finished by
+        distributed Newton steps so every coefficient is the exact minimizer's."""
         def make():
             data = assemble(self.train, PURCHASE_FEATURES).select(
                 "features", F.col("buying_decision").cast("double").alias("label"))
-            return fit_logistic(data, "features", "label", self.n_train())
+            start = fit_logistic(data, "features", "label", self.n_train())
+            w, b = newton_logistic(self.train, PURCHASE_FEATURES, "buying_decision",
+                                   start.coefficients.toArray(), start.intercept)
+            return LinearSolution([float(v) for v in w], float(b))
         return self._once("logistic", make)
 
     def scaled(self) -> DataFrame:

@@ -68,8 +68,8 @@ def test_logistic_matches_newton(models):
         if np.abs(step).max() < 1e-12:
             break
     model = models.logistic()
-    got = np.append(model.coefficients.toArray(), model.intercept)
-    assert np.allclose(got, w, rtol=1e-3, atol=1e-6)
+    got = np.append(np.asarray(model.coefficients, dtype=float), model.intercept)
+    assert np.allclose(got, w, rtol=1e-8, atol=1e-12)
 
 
 def test_svm_reaches_the_minimum(models):
