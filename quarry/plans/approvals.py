@@ -10,6 +10,7 @@ combination of the text features for future years.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,16 +27,20 @@ from quarry.operators.models import (assemble, fit_model, forest_classifier, imp
 from quarry.operators.ordering import rank_within
 from quarry.operators.relational import drop_rare_classes, scenario_grid
 from quarry.operators.stats import rate_against_group, with_group_mean, rate_against_mean
-from quarry.session import materialize
+from quarry.session import materialize, scratch_path
 from quarry.sources.files import write_csv
 from quarry.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 GROUP_KEY = ["Type", "SubmissionType", "Sub_Class"]
 TEXT_FEATURES = ["Therapeutic_Class", "Type", "SubmissionType", "Sub_Class"]
 FEATURES = [*TEXT_FEATURES, "Year"]
 RATINGS = ["high", "low", "medium"]
 FUTURE_YEARS = (2025,)
 SEED = 42
+PREDICTION_SCHEMA = ("Therapeutic_Class string, Type string, SubmissionType string, "
+                     "Sub_Class string, Year bigint, predicted_rating string")
 
 
 @dataclass
@@ -230,6 +235,11 @@ def cross_validate(pruned: DataFrame, dicts: dict[str, DataFrame], k: int = 5, s
 
     results = run_parallel([lambda f=f: one(f) for f in range(k)], max_workers)
     folds.unpersist()
+    accs = [a for _, _, a in results if a is not None]
+    if accs:
+        mean = sum(accs) / len(accs)
+        log.info("rating forest folds: mean accuracy %.4f, deviation %.4f", mean,
+                 (sum((a - mean) ** 2 for a in accs) / len(accs)) ** 0.5)
     return pruned.sparkSession.createDataFrame(results, "fold int, n_test bigint, accuracy double")
 
 
@@ -379,10 +389,38 @@ def cross_validate_rating_forest(spark: SparkSession, data_dir: str) -> DataFram
     return cross_validate(pruned, feature_dictionaries(pruned))
 
 
+def fold_summary(folds: DataFrame) -> DataFrame:
+    """Mean and population deviation of the fold accuracies, one row."""
+    return folds.agg(F.avg("accuracy").alias("mean_accuracy"),
+                     F.stddev_pop("accuracy").alias("sd_accuracy"))
+
+
+def write_forecast(fc: Forecast, out_dir: str) -> None:
+    """Predictions, hold-out report, confusion matrix and fold accuracies as CSV files
+    with headers under ``out_dir``."""
+    write_csv(fc.predictions, f"{out_dir}/predictions")
+    write_csv(fc.report, f"{out_dir}/holdout_report")
+    write_csv(fc.confusion, f"{out_dir}/confusion_matrix")
+    if fc.folds is not None:
+        write_csv(fc.folds, f"{out_dir}/fold_accuracy")
+        write_csv(fold_summary(fc.folds), f"{out_dir}/fold_summary")
+
+
 def forecast_approval_ratings(spark: SparkSession, data_dir: str,
-                              years: Sequence[int] = FUTURE_YEARS) -> DataFrame:
-    """Predicted speed rating for every observed combination and future year."""
-    return forecast(_approvals(spark, data_dir), years, with_cv=False).predictions
+                              years: Sequence[int] = FUTURE_YEARS, out_dir: str | None = None,
+                              with_cv: bool = True) -> DataFrame:
+    """Predicted speed rating for every observed combination and future year. The
+    predictions and the evaluation (hold-out report, confusion matrix, five stratified
+    folds with their mean and deviation) are written as CSV under ``out_dir`` (or a
+    fresh folder under the checkpoint directory)."""
+    fc = forecast(_approvals(spark, data_dir), years, with_cv=with_cv)
+    target = out_dir or scratch_path(spark, "approval-forecast")
+    write_forecast(fc, target)
+    if fc.folds is not None:
+        row = fold_summary(fc.folds).collect()[0]
+        log.info("rating forest folds: mean accuracy %.4f, deviation %.4f",
+                 row.mean_accuracy, row.sd_accuracy)
+    return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(f"{target}/predictions")
 
 
 # ---------------------------------------------------------------------------------------
