@@ -30,6 +30,7 @@ from quarry.operators.stats import single_value
 from quarry.plans.sqlparts import (EXCLUSIVITY_COLS, PATENT_COLS, PRODUCT_COLS, norm_all,
                                    parse_date as sql_parse_date)
 from quarry.session import scratch_path
+from quarry.sources.stored import StoredTable
 from quarry.sources.tables import read_table
 
 AS_OF = "2026-01-01"
@@ -292,14 +293,15 @@ def normalize_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_drug_snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The wide pre-cleaning snapshot, written as a Parquet file set (at ``path``, or a
-    fresh folder under the checkpoint directory) and returned from the written files."""
+    """The wide pre-cleaning snapshot, written as a new version of the Parquet file set
+    at ``path`` (or a fresh folder under the checkpoint directory) and returned from the
+    written files."""
     snap = merged_snapshot(read_registry(spark, data_dir, "products"),
                            read_registry(spark, data_dir, "exclusivity"),
                            read_registry(spark, data_dir, "patents"))
-    target = path or scratch_path(spark, "merged-drug-snapshot")
-    snap.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    table = StoredTable(spark, path or scratch_path(spark, "merged-drug-snapshot"))
+    table.replace(snap)
+    return table.read()
 
 
 def parse_drug_dates(spark: SparkSession, data_dir: str) -> DataFrame:

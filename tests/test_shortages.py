@@ -61,7 +61,7 @@ def test_late_row_never_replaces_later_update(spark, tmp_dir):
 def test_shortage_table_has_no_nulls(spark, odd_dir, tmp_dir):
     out = S.build_shortage_table(spark, odd_dir, f"{tmp_dir}/s", f"{tmp_dir}/snap")
     assert out.filter(" OR ".join(f"{c} IS NULL" for c in out.columns)).count() == 0
-    snap = spark.read.parquet(f"{tmp_dir}/snap")
+    snap = StoredTable(spark, f"{tmp_dir}/snap").read()
     assert snap.filter("Proprietary_Name IS NULL AND Generic_Name IS NOT NULL").count() == 0
     assert snap.count() == out.count()
 
