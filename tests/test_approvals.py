@@ -8,6 +8,7 @@ from quarry.plans import approvals as A
 
 
 def approvals_frame(spark, rows):
+    # approval rows made up for the test
     schema = ("Appl_No string, Applicant string, Therapeutic_Class string, Type string, "
               "SubmissionType string, Sub_Class string, Year bigint, Days double")
     return spark.createDataFrame(rows, schema)

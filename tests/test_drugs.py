@@ -15,6 +15,7 @@ def frame(spark, name, rows):
 
 
 def product(appl, **kw):
+    # a registry row made up for the test
     base = {"Appl_No": appl, "Appl_Type": "N", "Product_No": "001", "RLD": "Yes", "RS": "No",
             "Applicant_Full_Name": "X", "Ingredient": "ING", "Trade_Name": "T", "Applicant": "A",
             "DF_Route": "TABLET;ORAL", "Strength": "1MG", "Type": "RX", "TE_Code": "AB",

@@ -47,6 +47,7 @@ def test_daily_upsert_equals_stream_and_is_idempotent(spark, sf_small, tmp_dir):
 
 
 def test_late_row_never_replaces_later_update(spark, tmp_dir):
+    # shortage updates made up for the test
     schema = ("Generic_Name string, Company_Name string, Drug_Dosage_Form string, Drug_Strength string, "
               "Status string, Date_of_Update string, received_at timestamp, Availability_Information string")
     rows = [("g", "c", "f", "s", "Current", "03/01/2024", "2024-03-02 00:00:00", "new"),
