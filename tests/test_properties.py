@@ -59,3 +59,18 @@ def test_no_python_evaluation_in_relational_jobs(spark, sf_small):
         plan = _plan(job(spark, sf_small))
         for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert marker not in plan, (job.__name__, marker)
+
+
+def test_results_ignore_shuffle_partitions(spark, sf_small):
+    from tests.oracle import spark_rows
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append((spark_rows(drugs.dashboard_summary(spark, sf_small)),
+                            spark_rows(listings.clean_listings(spark, sf_small)),
+                            spark_rows(listings.assign_listing_folds(spark, sf_small))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
