@@ -95,8 +95,10 @@ def dashboard(table: DataFrame, top: int = 10) -> DataFrame:
         F.struct(F.lit("figure").alias("chart"), F.lit("rows").alias("category"), F.col("rows").alias("shortages")),
         F.struct(F.lit("figure").alias("chart"), F.lit("presentations").alias("category"),
                  F.col("presentations").alias("shortages")))).alias("r")).select("r.*")
-    latest_status = (t.withColumn("__day", parse_us_date(F.col("Date_of_Update")))
-                     .groupBy("__key").agg(F.max_by("Status", F.struct(F.col("__day"), F.col("Status"))).alias("s")))
+    # latest update day first, then the smallest status; rows without a usable day last
+    day = parse_us_date(F.col("Date_of_Update"))
+    preference = F.struct(F.coalesce(-F.unix_date(day), F.lit(1 << 30)).alias("d"), F.col("Status"))
+    latest_status = t.groupBy("__key").agg(F.min_by("Status", preference).alias("s"))
     current = latest_status.groupBy(F.concat(F.lit("latest "), F.col("s")).alias("category")).agg(
         F.count(F.lit(1)).alias("shortages")).select(F.lit("figure").alias("chart"), "category", "shortages")
     status = t.groupBy(F.col("Status").alias("category")).agg(F.count(F.lit(1)).alias("shortages")).select(
