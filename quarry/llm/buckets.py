@@ -28,7 +28,8 @@ def bucket_counts(texts: DataFrame, hashes: Callable[[pa.Array], np.ndarray]) ->
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            total += np.bincount(bucket(hashes(batch.column(0))), minlength=BUCKETS)
+            for at in range(0, batch.num_rows, 1000):
+                total += np.bincount(bucket(hashes(batch.column(0).slice(at, 1000))), minlength=BUCKETS)
         yield from rows(enumerate(total.astype(np.uint32).reshape(-1, _SLICE)))
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -131,8 +131,8 @@ class CountTree:
 def _described(width: int, percent: int, levels: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
                 sets, firsts = list(_sets(part.column(1), width)), []
                 for s in sets:
                     # rarest first; the place in this order also stands for the n-gram
@@ -227,9 +227,11 @@ def _possible_links(percent: int):
 def _hashed(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in _sets(batch.column(1), width)]
-            ids = np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)
-            yield pa.record_batch([batch.column(0), pa.array(ids), pa.array(sets, pa.binary())], ["block", "set_id", "members"])
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                sets = [s.tobytes() for s in _sets(part.column(1), width)]
+                ids = np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)
+                yield pa.record_batch([part.column(0), pa.array(ids), pa.array(sets, pa.binary())], ["block", "set_id", "members"])
     return run
 
 
