@@ -9,15 +9,15 @@ the whole text."""
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_ODD_SPACE = re.compile("^[ \n]|[\r\x1c-\x1f]| \\s|\n[ \n]|[^\\S\n] | $")
-_ODD_BYTE = re.compile("[\x1c-\x1f]")
-_REMEMBERED = 900_000  # pieces per worker
+_ODD_SPACE = ("\r", "  ", " \n", "\n ", "\n\n")
+_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")  # white space to Python alone
+_REMEMBERED = 1_400_000  # pieces per worker
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
@@ -52,6 +52,7 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.drops_space = self.whole("a b") == self.whole("a  b")
         self.known = _Known()
 
@@ -64,16 +65,24 @@ class PieceEncoder:
         itself after one space, unless it starts with a line feed or, at the start of a
         text, a carriage return."""
         if self.drops_space:
-            return None if _ODD_BYTE.search(text) else text.split()
-        if _ODD_SPACE.search(text):
+            return None if any(c in text for c in _SEPARATORS) else text.split()
+        if text[0] in " \n" or text[-1] in " \n" or any(c in text for c in _ODD_SPACE):
             return None
         return ("\r" + text.replace("\n", " \n")).split(" ")
 
     def _learn(self, new: list[str]) -> None:
-        texts = new if self.drops_space else [
-            p[1:] if p[0] == "\r" else p if p[0] == "\n" else " " + p for p in new]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = {p: np.array(f.ids, "<u4").tobytes() for p, f in zip(new, found)}
+        # a piece of plain letters is one word to the vocabulary, so it needs no further splitting
+        tokenize, ids, others = self.model.tokenize, {}, []
+        for p in new:
+            if p.isalpha() and p.isascii():
+                word = p.lower() if self.drops_space else "\u0120" + p
+                ids[p] = array("I", [t.id for t in tokenize(word)]).tobytes()
+            else:
+                others.append(p)
+        texts = others if self.drops_space else [
+            p[1:] if p[0] == "\r" else p if p[0] == "\n" else " " + p for p in others]
+        for p, found in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids[p] = array("I", found.ids).tobytes()
         self.known.passing = {}
         if len(self.known) < _REMEMBERED:
             self.known.update(ids)
