@@ -287,14 +287,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, most:
     At most ``2 * most`` sets are compared in one task; a larger block is cut in parts that
     meet in pairs."""
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number keeps each task's share small
     levels = ngram_levels(rows.select("text"), width)
     sets = stored(rows.mapInArrow(_described(width, percent, levels),
                                   "doc_id long, n long, set_id long, point binary, firsts array<long>"), "ngram-sets")
     distinct = stored(sets.where("n > 0").dropDuplicates(["set_id"]), "distinct-sets")
-    blocks = (distinct.select(F.explode("firsts").alias("first"), "set_id").repartition("first")
+    blocks = (distinct.select(F.explode("firsts").alias("first"), "set_id").repartition(tasks, "first")
               .mapInArrow(_blocks(most), "block long, set_id long"))
     possible = (blocks.join(distinct.select("set_id", "point"), "set_id").select("block", "set_id", "point")
-                .repartition("block").mapInArrow(_possible_links(percent), "a long, b long"))
+                .repartition(tasks, "block").mapInArrow(_possible_links(percent), "a long, b long"))
     groups = components(possible)
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / most).alias("parts"))
     wanted = (groups.join(distinct.select(F.col("set_id").alias("node"), F.col("doc_id").alias("of")), "node")
@@ -306,7 +307,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, most:
         F.col("parts") == 1, F.col("block")).otherwise(F.xxhash64("block", F.least(part, other), F.greatest(part, other))))
     links = (members.join(sizes.withColumnRenamed("component", "block"), "block")
              .select(F.explode(meetings).alias("block"), "set_id", "members")
-             .repartition("block").mapInArrow(_true_links(percent), "a long, b long"))
+             .repartition(tasks, "block").mapInArrow(_true_links(percent), "a long, b long"))
     linked = components(links)
     grouped = (sets.select("doc_id", "n", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
