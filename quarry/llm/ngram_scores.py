@@ -242,7 +242,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     trained = int(counts.sum())
     words = 256 * taught.mapInArrow(some_words, "word long").agg(F.count_distinct("word")).first()[0]
     alone = (counts + 1) / (trained + BUCKETS) / max(1.0, words / BUCKETS)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a part lies in memory several times over
     schema = "part long, name long, words binary, repeats binary, followers binary, docs binary, learn binary"
     sums = stored(numbered.select("id", "text", "learn").mapInArrow(_parcels(parts), schema)
                   .repartition(parts, "part").mapInArrow(_answers(alone), "name long, sums binary")
