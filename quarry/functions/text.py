@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 _WS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
 STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
 
-PLAIN_NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def strip_text(c: Column) -> Column:

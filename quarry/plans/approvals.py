@@ -45,12 +45,12 @@ PREDICTION_SCHEMA = ("Therapeutic_Class string, Type string, SubmissionType stri
 
 @dataclass
 class ForestSettings:
-    """The rating forest: 200 trees of depth at most 10, at least 4 rows per leaf,
-    class-balanced weights, seed 42. MLlib has no minimum split size, so the leaf
-    minimum is what stops small nodes from splitting."""
+    """The rating forest: 200 trees of depth at most 10, at least 5 rows per leaf,
+    class-balanced weights, seed 42. With that leaf size, no node of under 10 rows can
+    split, which MLlib has no setting for."""
     n_trees: int = 200
     max_depth: int = 10
-    min_leaf: int = 4
+    min_leaf: int = 5
     seed: int = SEED
 
 
