@@ -246,7 +246,7 @@ def _true_links(percent: int):
         order = order[np.concatenate([[True], (blocks[order][1:] != blocks[order][:-1]) | (ids[order][1:] != ids[order][:-1])])]
         blocks, ids, links = blocks[order], ids[order], []
         for lo, hi in _runs(blocks):
-            sets = [np.frombuffer(columns[2][int(i)].as_py(), np.uint64) for i in order[lo:hi]]
+            sets = [np.frombuffer(columns[2][int(i)].as_buffer(), np.uint64) for i in order[lo:hi]]
             if hi - lo == 2:
                 shared = len(np.intersect1d(*sets, assume_unique=True))
                 found = [(0, 1)] if shared >= enough(len(sets[0]) + len(sets[1]), percent) else []
@@ -260,16 +260,9 @@ def _true_links(percent: int):
 
 def _overlaps(sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
     """Exact sizes of the overlaps of one set with some others."""
-    members, at = np.unique(np.concatenate(sets), return_inverse=True)
-    cuts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    own = [at[a:b] for a, b in zip(cuts, cuts[1:])]
-    mark = np.zeros(len(members), bool)
-
     def overlap(i: int, others: np.ndarray) -> np.ndarray:
-        mark[own[i]] = True
-        shared = np.array([np.count_nonzero(mark[own[j]]) for j in others])
-        mark[own[i]] = False
-        return shared
+        own = sets[i]
+        return np.array([np.count_nonzero(own[np.minimum(np.searchsorted(own, sets[j]), len(own) - 1)] == sets[j]) for j in others])
     return overlap
 
 
