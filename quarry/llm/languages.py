@@ -91,14 +91,15 @@ def fit_language_model(labelled: DataFrame, per_language: int = 400, text: str =
     codes = codewords(len(languages))
     if not codes.shape[1]:
         return LanguageModel(languages, np.zeros((len(languages), 0), int), np.zeros((_BINS + 1, 0), np.float32))
-    x = np.stack([np.frombuffer(p, np.float32) for p in sample.column(1).to_pylist()])
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float64)
+    x = np.ones((len(names), _BINS + 1), np.float32)
+    for row, profile in zip(x, sample.column(1)):
+        row[:-1] = np.frombuffer(profile.as_buffer(), np.float32)
     of = np.array([languages.index(n) for n in names])
     share = 1 / np.bincount(of)[of]  # each language weighs the same
-    root = np.sqrt(share * len(languages) ** -1 * len(x))[:, None]
-    xw = x * root
-    dual = np.linalg.solve(xw @ xw.T + ridge * np.eye(len(x)), codes[of] * root)
-    return LanguageModel(languages, codes, (xw.T @ dual).astype(np.float32))
+    root = np.sqrt(share / len(languages) * len(x))[:, None].astype(np.float32)
+    x *= root
+    dual = np.linalg.solve((x @ x.T).astype(np.float64) + ridge * np.eye(len(x)), codes[of] * root)
+    return LanguageModel(languages, codes, x.T @ dual.astype(np.float32))
 
 
 def identify(model: LanguageModel, text: Column, min_lead: float = 0.2) -> Column:
