@@ -170,7 +170,7 @@ def _blocks(most: int):
         keys, ids, seen, found = keys[order], ids[order], set(), []
         sums = np.concatenate([[0], np.cumsum(mix(ids.view(np.uint64)))]).astype(np.uint64)
         for lo, hi in _runs(keys):
-            name = int(sums[hi] - sums[lo]) ^ (hi - lo)
+            name = int((sums[hi:hi + 1] - sums[lo:lo + 1])[0]) ^ (hi - lo)
             if name in seen:
                 continue
             seen.add(name)
@@ -251,18 +251,27 @@ def _true_links(percent: int):
                 shared = len(np.intersect1d(*sets, assume_unique=True))
                 found = [(0, 1)] if shared >= enough(len(sets[0]) + len(sets[1]), percent) else []
             else:
-                found = CountTree(_points(sets), percent, _overlaps(sets)).forest()
+                found = CountTree(_points(sets), percent, _overlaps(sets, percent)).forest()
             links += [(ids[lo + i], ids[lo + j]) for i, j in found]
         if links:
             yield pa.record_batch([pa.array(np.array(c, np.int64)) for c in zip(*links)], ["a", "b"])
     return run
 
 
-def _overlaps(sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Exact sizes of the overlaps of one set with some others."""
+def _overlaps(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Sizes of the overlaps of one set with some others: exact where they may be enough,
+    else a bound that isn't. Counts in many more groups than the tree has give a close bound
+    for near copies that lie around the threshold."""
+    fine = np.stack([np.bincount((s >> np.uint64(20) & np.uint64(511)).astype(np.int64), minlength=512) for s in sets]).astype(np.uint32)
+    sizes = np.array([len(s) for s in sets])
+
     def overlap(i: int, others: np.ndarray) -> np.ndarray:
-        own = sets[i]
-        return np.array([np.count_nonzero(own[np.minimum(np.searchsorted(own, sets[j]), len(own) - 1)] == sets[j]) for j in others])
+        own, others = sets[i], np.asarray(others)
+        shared = np.minimum(fine[others], fine[i]).sum(axis=1, dtype=np.int64)
+        for at in np.flatnonzero(shared >= enough(sizes[i] + sizes[others], percent)).tolist():
+            other = sets[others[at]]
+            shared[at] = np.count_nonzero(own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other)
+        return shared
     return overlap
 
 

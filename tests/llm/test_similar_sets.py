@@ -62,7 +62,7 @@ def test_tree_connects_what_all_pairs_connect():
         own = base[i % 6].copy()
         own[rng.integers(0, 200, rng.integers(0, 30))] = rng.integers(0, 2**63)
         sets.append(np.unique(own))
-    overlap = _overlaps(sets)
+    overlap = _overlaps(sets, 85)
     pairs = [(i, j) for i in range(500) for j in range(i) if 100 * overlap(i, [j])[0] >= 85 * (len(sets[i]) + len(sets[j]) - overlap(i, [j])[0])]
     want = labels(*np.array(pairs).T, 500)
     assert (labels(*np.array(CountTree(_points(sets), 85, overlap).forest()).T, 500) == want).all()
