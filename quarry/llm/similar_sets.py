@@ -46,8 +46,12 @@ def ngram_levels(texts: DataFrame, width: int) -> np.ndarray:
     return np.clip(3 * np.log2(np.maximum(counts, 1) / usual), 0, 255).astype(np.uint8)
 
 
-def _points(sets: list[np.ndarray]) -> np.ndarray:
-    return np.stack([np.bincount((s & np.uint64(_GROUPS - 1)).astype(np.int64), minlength=_GROUPS) for s in sets]).astype(np.int32)
+def _points(sets: list[np.ndarray], groups: int = _GROUPS, skipped_bits: int = 0) -> np.ndarray:
+    """Counts of each set's members in ``groups`` groups, a power of two."""
+    out = np.zeros((len(sets), groups), np.int32)
+    for row, s in zip(out, sets):
+        row[:] = np.bincount((s >> np.uint64(skipped_bits) & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return out
 
 
 def enough(total: np.ndarray, percent: int) -> np.ndarray:
@@ -186,12 +190,31 @@ def _blocks(most: int):
     return run
 
 
+def _whole_blocks(work: Callable[[list[pa.ChunkedArray]], Iterator[pa.RecordBatch]], size: int = 32 << 20):
+    """Do ``work`` on the rows of a few whole blocks at a time, about ``size`` bytes or one
+    block. Rows come sorted by their block."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for batch in batches:
+            held.append(batch)
+            held_bytes += batch.nbytes
+            if held_bytes >= size and batch.num_rows:
+                rows = pa.Table.from_batches(held)
+                blocks = rows.column(0).to_numpy()
+                last = int(np.searchsorted(blocks, blocks[-1]))
+                if last:
+                    yield from work(rows.slice(0, last).columns)
+                    held = rows.slice(last).to_batches()
+                    held_bytes = sum(b.nbytes for b in held)
+        columns = _columns(held)
+        if columns:
+            yield from work(columns)
+    return run
+
+
 def _possible_links(percent: int):
     """Links between sets that the bound doesn't part, as few as connect them."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = _columns(batches)
-        if not columns:
-            return
+    def run(columns: list[pa.ChunkedArray]) -> Iterator[pa.RecordBatch]:
         blocks, ids = (c.to_numpy() for c in columns[:2])
         order = np.lexsort((ids, blocks))
         order = order[np.concatenate([[True], (blocks[order][1:] != blocks[order][:-1]) | (ids[order][1:] != ids[order][:-1])])]
@@ -221,7 +244,7 @@ def _possible_links(percent: int):
         label = labels(a, b, len(known))
         moved = np.flatnonzero(label != np.arange(len(known)))
         yield pa.record_batch([pa.array(known[moved]), pa.array(known[label[moved]])], ["a", "b"])
-    return run
+    return _whole_blocks(run)
 
 
 def _hashed(width: int):
@@ -237,10 +260,7 @@ def _hashed(width: int):
 
 def _true_links(percent: int):
     """Links between sets that are similar enough, as few as connect them."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = _columns(batches)
-        if not columns:
-            return
+    def run(columns: list[pa.ChunkedArray]) -> Iterator[pa.RecordBatch]:
         blocks, ids = (c.to_numpy() for c in columns[:2])
         order = np.lexsort((ids, blocks))
         order = order[np.concatenate([[True], (blocks[order][1:] != blocks[order][:-1]) | (ids[order][1:] != ids[order][:-1])])]
@@ -255,14 +275,14 @@ def _true_links(percent: int):
             links += [(ids[lo + i], ids[lo + j]) for i, j in found]
         if links:
             yield pa.record_batch([pa.array(np.array(c, np.int64)) for c in zip(*links)], ["a", "b"])
-    return run
+    return _whole_blocks(run)
 
 
 def _overlaps(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
     """Sizes of the overlaps of one set with some others: exact where they may be enough,
     else a bound that isn't. Counts in many more groups than the tree has give a close bound
     for near copies that lie around the threshold."""
-    fine = np.stack([np.bincount((s >> np.uint64(20) & np.uint64(511)).astype(np.int64), minlength=512) for s in sets]).astype(np.uint32)
+    fine = _points(sets, 512, 20)
     sizes = np.array([len(s) for s in sets])
 
     def overlap(i: int, others: np.ndarray) -> np.ndarray:
@@ -297,7 +317,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, most:
     blocks = (distinct.select(F.explode("firsts").alias("first"), "set_id").repartition(tasks, "first")
               .mapInArrow(_blocks(most), "block long, set_id long"))
     possible = (blocks.join(distinct.select("set_id", "point"), "set_id").select("block", "set_id", "point")
-                .repartition(tasks, "block").mapInArrow(_possible_links(percent), "a long, b long"))
+                .repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(_possible_links(percent), "a long, b long"))
     groups = components(possible)
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / most).alias("parts"))
     wanted = (groups.join(distinct.select(F.col("set_id").alias("node"), F.col("doc_id").alias("of")), "node")
@@ -309,7 +329,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, most:
         F.col("parts") == 1, F.col("block")).otherwise(F.xxhash64("block", F.least(part, other), F.greatest(part, other))))
     links = (members.join(sizes.withColumnRenamed("component", "block"), "block")
              .select(F.explode(meetings).alias("block"), "set_id", "members")
-             .repartition(tasks, "block").mapInArrow(_true_links(percent), "a long, b long"))
+             .repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(_true_links(percent), "a long, b long"))
     linked = components(links)
     grouped = (sets.select("doc_id", "n", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))

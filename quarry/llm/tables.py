@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import scratch_path
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -13,7 +15,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back, so that later
-    steps share one copy that outlives any executor."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    steps share one copy that outlives any executor. Rows travel to Python in small batches,
+    as each may hold a long text."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    rows = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, str(min(int(rows), 2000)) if int(rows) > 0 else "2000")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, rows)
+    return spark.read.schema(df.schema).parquet(path)
