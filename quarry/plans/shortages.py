@@ -77,7 +77,7 @@ def enrich_class(table: DataFrame, class_lookup: DataFrame) -> DataFrame:
     return out.drop("__ingredient")
 
 
-def dashboard(table: DataFrame, top: int = 10) -> DataFrame:
+def dashboard(table: DataFrame) -> DataFrame:
     """The shortage dashboard as one long table (chart, category, shortages):
 
     * ``figure``: rows, distinct presentations, and presentations whose latest posted
@@ -86,7 +86,7 @@ def dashboard(table: DataFrame, top: int = 10) -> DataFrame:
     * ``therapeutic_category``: distinct presentations per category (a row listing two
       categories counts for both);
     * ``posting_year``: distinct presentations by year of initial posting;
-    * ``company``: the ``top`` companies by distinct presentations.
+    * ``company``: distinct presentations per company.
     """
     key = F.concat_ws("\u0001", *[F.col(c) for c in PRESENTATION])
     t = table.withColumn("__key", key)
@@ -110,7 +110,6 @@ def dashboard(table: DataFrame, top: int = 10) -> DataFrame:
             .groupBy("category").agg(F.count_distinct("__key").alias("shortages"))
             .select(F.lit("posting_year").alias("chart"), "category", "shortages"))
     company = (t.groupBy(F.col("Company_Name").alias("category")).agg(F.count_distinct("__key").alias("shortages"))
-               .orderBy(F.col("shortages").desc(), F.col("category")).limit(top)
                .select(F.lit("company").alias("chart"), "category", "shortages"))
     out = figures
     for part in (current, status, category, year, company):

@@ -103,8 +103,8 @@ def stream_shortage_latest(spark: SparkSession, data_dir: str, table_root: str |
                            checkpoint: str | None = None) -> DataFrame:
     """Stream the shortage feed into the latest-state table and return that table."""
     root = table_root or scratch_path(spark, "shortage-latest")
-    table = stream_latest(spark, data_dir.rstrip("/"), root, checkpoint or f"{root}_checkpoint",
-                          file_glob="shortages.parquet")
+    # a pattern may name a file as well as a folder of part files; a plain path must be a folder
+    table = stream_latest(spark, f"{data_dir.rstrip('/')}/shortages[.]parquet", root, checkpoint or f"{root}_checkpoint")
     return table.read()
 
 

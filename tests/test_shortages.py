@@ -88,3 +88,16 @@ def test_stream_resumes_with_new_files(spark, sf_small, tmp_dir):
     late.coalesce(1).write.mode("append").parquet(f"{source}/part=1")
     grown = SL.stream_latest(spark, f"{source}/part=1", root, ckpt)
     assert spark_rows(grown.read()) == spark_rows(SL.latest_per_presentation(SL.prepare_updates(feed)))
+
+
+def test_stream_reads_a_folder_of_part_files(spark, sf_small, tmp_dir):
+    feed = S.read_table(spark, sf_small, "shortages")
+    feed.repartition(3).write.parquet(f"{tmp_dir}/data/shortages.parquet")
+    latest = SL.stream_shortage_latest(spark, f"{tmp_dir}/data", f"{tmp_dir}/latest")
+    assert spark_rows(latest) == spark_rows(SL.latest_per_presentation(SL.prepare_updates(feed)))
+
+
+def test_dashboard_counts_every_company(spark, sf_small):
+    table = S.clean_shortages(S.read_feed(spark, sf_small))
+    companies = S.dashboard(table).where("chart = 'company'")
+    assert companies.count() == table.select("Company_Name").distinct().count()
