@@ -9,6 +9,7 @@ the whole text."""
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Sequence
 
@@ -18,6 +19,9 @@ from tokenizers import Tokenizer
 _ODD_SPACE = ("\r", "  ", " \n", "\n ", "\n\n")
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")  # white space to Python alone
 _REMEMBERED = 1_400_000  # pieces per worker
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]{0,3})")  # letters, then marks other than an apostrophe
+# byte-level vocabularies write bytes that don't print as the characters from 256 on
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
@@ -54,7 +58,9 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.drops_space = self.whole("a b") == self.whole("a  b")
+        self.space = "" if self.drops_space else chr(_BYTE_SIGNS[32])  # what stands for a space before a word
         self.known = _Known()
+        self.marks: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         """The ids of ``text`` encoded in one go."""
@@ -70,15 +76,27 @@ class PieceEncoder:
             return None
         return ("\r" + text.replace("\n", " \n")).split(" ")
 
+    def _of_word(self, word: str, before: str = "") -> bytes:
+        """The ids of one word to the vocabulary, which needs no further splitting."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [t.id for t in self.model.tokenize(before + word)]).tobytes()
+
     def _learn(self, new: list[str]) -> None:
-        # a piece of plain letters is one word to the vocabulary, so it needs no further splitting
-        tokenize, ids, others = self.model.tokenize, {}, []
+        ids, others = {}, []
         for p in new:
-            if p.isalpha() and p.isascii():
-                word = p.lower() if self.drops_space else "\u0120" + p
-                ids[p] = array("I", [t.id for t in tokenize(word)]).tobytes()
-            else:
+            plain = _PLAIN.fullmatch(p)
+            if not plain:
                 others.append(p)
+                continue
+            word, marks = plain.groups()
+            found = ids.get(word) or self.known.get(word)
+            if found is None:
+                found = ids[word] = self._of_word(word.lower() if self.drops_space else word, self.space)
+            if marks:
+                if marks not in self.marks:
+                    self.marks[marks] = self._of_word(marks)
+                ids[p] = found + self.marks[marks]
         texts = others if self.drops_space else [
             p[1:] if p[0] == "\r" else p if p[0] == "\n" else " " + p for p in others]
         for p, found in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
