@@ -88,6 +88,13 @@ def _moments_from_row(row, k: int) -> tuple[int, np.ndarray, np.ndarray]:
     return n, mean, cov * n  # co-moment sums
 
 
+def _pooled(parts: Sequence[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Moments of several sets of rows taken together (parallel-axis rule)."""
+    n = sum(p[0] for p in parts)
+    mean = sum(p[0] * p[1] for p in parts) / n
+    return n, mean, sum(p[2] + p[0] * np.outer(p[1] - mean, p[1] - mean) for p in parts)
+
+
 def _solve(n: int, mean: np.ndarray, comoment: np.ndarray, features: list[str]) -> LinearFit:
     p = len(features)
     sxx, sxy = comoment[:p, :p] / n, comoment[:p, p] / n
@@ -111,22 +118,47 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> Lin
 def fit_least_squares_leave_one_out(df: DataFrame, features: Sequence[str], label: str,
                                     fold: str) -> dict[int, LinearFit]:
     """For every fold f, the least-squares fit on all other folds. One pass computes the
-    moments per fold; pooling them (parallel-axis rule) gives each training set's."""
+    moments per fold; pooling them gives each training set's."""
     names = [*features, label]
     rows = df.dropna(subset=names).groupBy(fold).agg(*_moment_aggs(names)).collect()
     parts = {int(r[fold]): _moments_from_row(r, len(names)) for r in rows}
     fits = {}
     for f in parts:
         others = [parts[g] for g in parts if g != f]
-        n = sum(o[0] for o in others)
-        if n == 0:
-            continue
-        mean = sum(o[0] * o[1] for o in others) / n
-        com = sum(o[2] + o[0] * np.outer(o[1] - mean, o[1] - mean) for o in others)
-        fits[f] = _solve(n, mean, com, list(features))
+        if others:
+            fits[f] = _solve(*_pooled(others), list(features))
     return fits
 
 
+@dataclass
+class FoldMoments:
+    """Co-moments of features and a label per fold, enough to fit and score least squares on
+    any of the features without reading the rows again."""
+    names: list[str]
+    parts: dict[int, tuple[int, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, df: DataFrame, features: Sequence[str], label: str, fold: str) -> "FoldMoments":
+        names = [*features, label]
+        rows = df.dropna(subset=names).groupBy(fold).agg(*_moment_aggs(names)).collect()
+        return cls(names, {int(r[fold]): _moments_from_row(r, len(names)) for r in rows})
+
+    def r2(self, features: Sequence[str]) -> list[float]:
+        """R² on each fold of the fit on all others; folds whose label is constant are left out."""
+        at = [*(self.names.index(f) for f in features), len(self.names) - 1]
+        parts = {f: (n, mean[at], com[np.ix_(at, at)]) for f, (n, mean, com) in self.parts.items()}
+        scores = []
+        for f, (n, mean, com) in sorted(parts.items()):
+            others = [part for g, part in parts.items() if g != f]
+            if not others or com[-1, -1] <= 0:
+                continue
+            fit = _solve(*_pooled(others), list(features))
+            error = np.append(fit.coefficients, -1.0)  # prediction minus label, without the intercept
+            sse = error @ com @ error + n * (error @ mean + fit.intercept) ** 2
+            scores.append(1 - sse / com[-1, -1])
+        return scores
+
+
 # ---------------------------------------------------------------------------------------
 # Gaussian naive Bayes from per-class moments
 # ---------------------------------------------------------------------------------------

@@ -395,6 +395,24 @@ def fold_summary(folds: DataFrame) -> DataFrame:
                      F.stddev_pop("accuracy").alias("sd_accuracy"))
 
 
+def forecast_report(report: DataFrame, folds: DataFrame) -> DataFrame:
+    """A hold-out report and fold accuracies as one table of (part, label) rows."""
+    overall = F.col("label") == "accuracy"
+    holdout = report.select(
+        F.lit("holdout").alias("part"), F.when(overall, "all").otherwise(F.col("label")).alias("label"),
+        "precision", "recall", F.when(~overall, F.col("f1")).alias("f1"), F.when(overall, F.col("f1")).alias("accuracy"), "support")
+
+    def rows(of: DataFrame, label, value: str, support) -> DataFrame:
+        none = F.lit(None).cast("double")
+        return of.select(F.lit("folds").alias("part"), label.alias("label"), none.alias("precision"), none.alias("recall"),
+                         none.alias("f1"), F.col(value).alias("accuracy"), support.cast("bigint").alias("support"))
+
+    summary = fold_summary(folds)
+    return (holdout.unionByName(rows(folds, F.col("fold").cast("string"), "accuracy", F.col("n_test")))
+            .unionByName(rows(summary, F.lit("mean"), "mean_accuracy", F.lit(None)))
+            .unionByName(rows(summary, F.lit("deviation"), "sd_accuracy", F.lit(None))))
+
+
 def write_forecast(fc: Forecast, out_dir: str) -> None:
     """Predictions, hold-out report, confusion matrix and fold accuracies as CSV files
     with headers under ``out_dir``."""
@@ -423,6 +441,13 @@ def forecast_approval_ratings(spark: SparkSession, data_dir: str,
     return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(f"{target}/predictions")
 
 
+def approval_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating forest's hold-out report and fold accuracies, with their mean and deviation."""
+    wf = prepare(_approvals(spark, data_dir))
+    _, pred = holdout_predictions(wf)
+    return forecast_report(classification_report(pred, "filed_rating", "predicted_rating"), cross_validate(wf.pruned, wf.dicts))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw tables as views)
 # ---------------------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from quarry.functions.text import extract_number, map_values, parse_range_midpoi
 from quarry.operators.features import (encode_with, first_seen_dictionary, ordered_folds,
                                        split_by_hash, standardize)
 from quarry.operators.metrics import accuracy, classification_report, confusion_matrix, regression_metrics
-from quarry.operators.models import (assemble, fit_gaussian_nb, fit_least_squares,
+from quarry.operators.models import (FoldMoments, assemble, fit_gaussian_nb, fit_least_squares,
                                      fit_least_squares_leave_one_out, fit_linear_svm, fit_logistic,
                                      forest_classifier, importances, majority_vote, nb_log_scores,
                                      exact_linear_svm, fit_model, newton_logistic, probability_of,
@@ -45,6 +46,7 @@ BASE = ["bath", "balcony", "BER", "renovation", "size"]
 PURCHASE_FEATURES = [*BASE, "total_sqft"]
 TREE_FEATURES = [*BASE, "location"]
 BAGGING_FEATURES = ["location", "size", "total_sqft", "bath", "balcony", "BER", "renovation", "total_price"]
+PRICE_CANDIDATES = ["location", "size", "total_sqft", "bath", "balcony", "BER", "renovation"]
 CLEAN_COLUMNS = ["location", "size", "total_sqft", "bath", "balcony", "BER", "renovation",
                  "buying_decision", "price_per_sqft", "total_price"]
 
@@ -321,6 +323,29 @@ def cross_validated_r2(table: DataFrame, k: int = 5) -> DataFrame:
                       F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"))
 
 
+def forward_selection(table: DataFrame, candidates: Sequence[str] = PRICE_CANDIDATES, k: int = 5,
+                      tie: float = 1e-9) -> list[tuple[int, str, float | None, float | None, bool]]:
+    """Add the feature that gives the highest mean R² over the folds, one at a time: (step,
+    feature, mean, deviation, chosen), chosen up to the best step. One pass over the rows
+    yields the moments from which all fits and scores follow."""
+    moments = FoldMoments.of(ordered_folds(table, ["location", "ID"], k), candidates, "total_price", "fold")
+    taken, steps = [], []
+
+    def mean(scores: list[float]) -> float:
+        return float(np.mean(scores)) if scores else -np.inf
+
+    while len(taken) < len(candidates):
+        scored = {f: moments.r2([*taken, f]) for f in sorted(set(candidates) - set(taken))}
+        top = max(map(mean, scored.values()))
+        best = next(f for f, scores in scored.items() if mean(scores) >= top - tie)
+        taken.append(best)
+        steps.append((best, scored[best]))
+    means = [mean(scores) for _, scores in steps]
+    last = next((i for i, m in enumerate(means) if m >= max(means) - tie), 0)
+    return [(i + 1, f, mean(scores) if scores else None, float(np.std(scores)) if scores else None, i <= last)
+            for i, (f, scores) in enumerate(steps)]
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over the raw tables
 # ---------------------------------------------------------------------------------------
@@ -412,6 +437,12 @@ def standardize_listing_features(spark: SparkSession, data_dir: str) -> DataFram
         "ID", "is_test", *PURCHASE_FEATURES)
 
 
+def select_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing features in the order in which they help most to predict the total price."""
+    return spark.createDataFrame(forward_selection(_clean(spark, data_dir)),
+                                 "step int, feature string, mean_r2 double, sd_r2 double, chosen boolean")
+
+
 def price_area_series(spark: SparkSession, data_dir: str, location: int = 1) -> DataFrame:
     """Scatter data for one location: area, unit price and bedroom label."""
     df = _clean(spark, data_dir).filter((F.col("location") == location) &

@@ -69,3 +69,13 @@ def test_forecast_scores_future_years(spark, sf_small):
     assert {r.predicted_rating for r in out.collect()} <= {"high", "medium", "low"}
     unseen = A.unseen_future_labels(spark, sf_small, [2025, 2026]).collect()
     assert {(r.feature, r.value) for r in unseen} == {("Year", "2025"), ("Year", "2026")}
+
+
+def test_forecast_report_joins_holdout_and_folds(spark):
+    pred = spark.createDataFrame([("high", "high"), ("high", "low"), ("low", "low"), ("low", "low")], "actual string, predicted string")
+    folds = spark.createDataFrame([(0, 3, 0.5), (1, 2, 1.0)], "fold int, n_test bigint, accuracy double")
+    rows = {(r.part, r.label): r for r in A.forecast_report(A.classification_report(pred, "actual", "predicted"), folds).collect()}
+    assert len(rows) == 9 and rows["holdout", "all"].accuracy == 0.75 and rows["holdout", "all"].f1 is None
+    assert rows["holdout", "high"].recall == 0.5 and rows["holdout", "high"].accuracy is None
+    assert rows["folds", "1"].support == 2 and rows["folds", "mean"].accuracy == 0.75
+    assert rows["folds", "deviation"].accuracy == 0.25 and rows["folds", "mean"].support is None

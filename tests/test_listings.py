@@ -139,3 +139,15 @@ def test_cross_validated_r2_matches_direct(spark, sf_medium):
         sse = ((te.total_price - pred) ** 2).sum()
         sst = ((te.total_price - te.total_price.mean()) ** 2).sum()
         assert abs(got[f] - (1 - sse / sst)) < 1e-6
+
+
+def test_feature_selection_scores_like_the_fitted_models(spark, sf_small):
+    table = L.clean(L.read_table(spark, sf_small, "listings")).table
+    folds = L.ordered_folds(table, ["location", "ID"], 5)
+    scores = L.FoldMoments.of(folds, L.PRICE_CANDIDATES, "total_price", "fold").r2(L.BASE)
+    fitted = [r.r2 for r in L.cross_validated_r2(table).orderBy("fold").collect() if r.r2 is not None]
+    assert scores == pytest.approx(fitted, rel=1e-6)
+    steps = L.forward_selection(table)
+    assert sorted(s[1] for s in steps) == sorted(L.PRICE_CANDIDATES)
+    best = max(steps, key=lambda s: s[2])
+    assert [s[4] for s in steps] == [s[0] <= best[0] for s in steps]
