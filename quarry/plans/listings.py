@@ -212,12 +212,16 @@ class ListingModels:
     def _tree_data(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         return assemble(rows, features).withColumn("label", F.col("buying_decision").cast("double"))
 
+    def bins(self) -> int:
+        """Enough bins for a split between any two location codes."""
+        return self._once("bins", lambda: max(256, (self.data.agg(F.max("location")).first()[0] or 0) + 1))
+
     def tree(self):
-        return self._once("tree", lambda: fit_model(tree_classifier(30, 256, self.seed),
+        return self._once("tree", lambda: fit_model(tree_classifier(30, self.bins(), self.seed),
                                                     self._tree_data(self.train, TREE_FEATURES)))
 
     def forest(self):
-        return self._once("forest", lambda: fit_model(forest_classifier(100, 30, 256, self.seed),
+        return self._once("forest", lambda: fit_model(forest_classifier(100, 30, self.bins(), self.seed),
                                                       self._tree_data(self.train, TREE_FEATURES)))
 
     def tree_predictions(self) -> DataFrame:
@@ -240,15 +244,16 @@ class ListingModels:
         checkpointed as soon as it is fitted, so no ensemble is held in memory; the
         ensemble score is their mean."""
         def make():
+            bins = self.bins()
             train = self._tree_data(self.train, BAGGING_FEATURES).select("features", "label").persist()
             test = self._tree_data(self.test, BAGGING_FEATURES).select("ID", "features")
 
             def member(kind: str, i: int) -> DataFrame:
                 sample = train.sample(withReplacement=True, fraction=1.0, seed=i)
                 if kind == "trees":
-                    est = tree_classifier(30, 256, i)
+                    est = tree_classifier(30, bins, i)
                 elif kind == "forests":
-                    est = forest_classifier(100, 30, 256, i)
+                    est = forest_classifier(100, 30, bins, i)
                 else:
                     n = sample.count()
                     from pyspark.ml.classification import LogisticRegression
