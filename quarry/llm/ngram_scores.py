@@ -1,33 +1,35 @@
-"""Scores of texts under a word-pair language model learned from a part of the corpus.
+"""Scores of texts under an n-gram language model learned from a part of the corpus.
 
-Every occurrence of a word, with the word after it, goes to the task that the first of the
-two names. That task sees all the corpus says about its words: it counts them, builds its
-share of the model as a compact trie, looks up every pair of every document in it, and sends
-back one sum per document. The model grows with the corpus and is never in one place.
+Texts are taken in batches. Each batch names every different n-gram of its texts once, with how
+often it was learned there; the task that owns an n-gram adds these up for the whole corpus and
+tells every batch the exact count. However frequent a word or a pair is, it is one entry per
+batch. The model grows with the corpus and is never in one place: a batch receives the part that
+its texts touch, as a compact trie, and looks them up in it.
 
-A trie has two levels, words and the words that follow them. Both are sorted, so keys and
-pointers are Elias-Fano sequences; probabilities are stored in one byte. The levels lie in a
-memory-mapped file of the task."""
+A trie has one level for each length of n-gram. Keys and pointers are sorted, so they are
+Elias-Fano sequences; probabilities are stored in one byte. The levels lie in a memory-mapped
+file of the task."""
 
 from __future__ import annotations
 
 import tempfile
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.buckets import BUCKETS, bucket_counts
 from quarry.llm.tables import read_corpus_table, stored
-from quarry.llm.words import word_hashes
+from quarry.llm.words import mix, word_hashes
 
 _EDGE = np.uint64(0x5DEECE66D1234567)  # before a text's first word and after its last
-_PRIOR = 40.0  # occurrences of a word that weigh as much as the frequencies of single words
-_BATCH = 2000  # documents whose pairs travel together
+_PRIOR = 40.0  # occurrences of a context that weigh as much as the frequencies after a shorter one
+_BATCH = 6 << 20  # bytes of text, about, whose n-grams are asked for together or owned by one task
 _CODES, _LEAST = 255, -9.0  # steps and lower end of the stored log10 probabilities
+_LOW = np.uint64(0xFFFFFFFF)
+_SLICE = 100_000  # n-grams looked up at a time
 
 
 def _mapped(array: np.ndarray, file) -> np.ndarray:
@@ -85,136 +87,189 @@ class EliasFano:
         end = np.where(high > self.top, self.n, self._select(self.zeros, True, np.minimum(high, self.top)) - high)
         low = values & np.uint64((1 << int(self.low_bits)) - 1)
         open_ = np.flatnonzero(at < end)
-        while len(open_):  # few elements share their high bits
-            open_ = open_[self.low[at[open_]] < low[open_]]
-            at[open_] += 1
+        while len(open_):  # halve the elements that share the high bits
+            middle = (at[open_] + end[open_]) >> 1
+            below = self.low[middle] < low[open_]
+            at[open_] = np.where(below, middle + 1, at[open_])
+            end[open_] = np.where(below, end[open_], middle)
             open_ = open_[at[open_] < end[open_]]
         return at
 
 
-class PairTrie:
-    """Counts of words and of pairs as probabilities with a prior, in two compact levels."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, owner: np.ndarray, followers: np.ndarray, times: np.ndarray, file):
-        self.words = EliasFano(words, file)
-        self.pointers = EliasFano(np.searchsorted(owner, np.arange(len(words) + 1)), file)
-        self.followers = EliasFano(owner.astype(np.uint64) << np.uint64(32) | followers, file)
-        share = np.log10(times / (counts[owner] + _PRIOR))
-        self.codes = _mapped(np.round((1 - share / _LEAST) * _CODES).clip(0, _CODES).astype(np.uint8), file)
-        self.rest = _mapped((_PRIOR / (counts + _PRIOR)).astype(np.float32), file)
-
-    def probability(self, word: np.ndarray, follower: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """Of ``follower`` after ``word``, if its probability alone is ``alone``."""
+class Ngrams:
+    """The different n-grams of some texts, up to ``order`` words long.
+
+    ``keys[k]`` holds, in order, the place of the first words in the level before, shifted by 32
+    bits, and the place of the last word among the words; the words themselves have their hashes.
+    ``at[k]`` has the n-gram that ends at each token, or -1 where the text has begun too late.
+    Every text has an edge before its first word, which isn't scored, and one after its last."""
+
+    def __init__(self, texts: pa.Array, order: int):
+        words, offsets = word_hashes(texts)
+        n, lengths = len(offsets) - 1, np.diff(offsets) + 2
+        self.doc = np.repeat(np.arange(n), lengths)
+        starts = np.cumsum(lengths) - lengths
+        self.rank = np.arange(len(self.doc)) - starts[self.doc]
+        tokens = np.full(len(self.doc), _EDGE)
+        tokens[(self.rank > 0) & (self.rank < lengths[self.doc] - 1)] = words
+        heads, word = np.unique(tokens, return_inverse=True)
+        self.keys, self.at, self.hashes = [heads], [word], [heads]
+        for k in range(1, order):
+            ends = np.flatnonzero(self.rank >= k)
+            keys, which = np.unique(self.at[-1][ends - 1].astype(np.uint64) << np.uint64(32) | word[ends].astype(np.uint64), return_inverse=True)
+            at = np.full(len(word), -1)
+            at[ends] = which
+            self.hashes.append(mix(self.hashes[-1][keys >> np.uint64(32)] * np.uint64(0x9E3779B97F4A7C15) + heads[keys & _LOW]))
+            self.keys.append(keys)
+            self.at.append(at)
+
+    def names(self) -> np.ndarray:
+        """One number for each n-gram, the same in all texts; those of single words are odd."""
+        return np.concatenate([h | np.uint64(1) if k == 0 else h & ~np.uint64(1) for k, h in enumerate(self.hashes)])
+
+    def counts(self, learn: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs in the texts where ``learn`` holds."""
+        taken = learn[self.doc] & (self.rank > 0)
+        return np.concatenate([np.bincount(at[taken & (at >= 0)], minlength=len(keys)) for at, keys in zip(self.at, self.keys)])
+
+
+class NgramTrie:
+    """Counts of n-grams as probabilities with a prior, in one compact level for each length."""
+
+    def __init__(self, keys: list[np.ndarray], counts: list[np.ndarray], total: float, file):
+        known = [c > 0 for c in counts]
+        place = [np.cumsum(k) - 1 for k in known]
+        self.unknown = 1 / total
+        self.words = EliasFano(keys[0][known[0]], file)
+        self.alone = _mapped((counts[0][known[0]] + 1) / total, file)
+        self.levels = []
+        for k in range(1, len(keys)):
+            of = (keys[k][known[k]] >> np.uint64(32)).astype(np.int64)
+            parent, before = place[k - 1][of], counts[k - 1][known[k - 1]]
+            share = np.log10(counts[k][known[k]] / (counts[k - 1][of] + _PRIOR))
+            self.levels.append((
+                EliasFano(np.searchsorted(parent, np.arange(len(before) + 1)), file),
+                EliasFano(parent.astype(np.uint64) << np.uint64(32) | place[0][keys[k][known[k]] & _LOW].astype(np.uint64), file),
+                _mapped(np.round((1 - share / _LEAST) * _CODES).clip(0, _CODES).astype(np.uint8), file),
+                _mapped((_PRIOR / (before + _PRIOR)).astype(np.float32), file)))
+
+    def find_words(self, hashes: np.ndarray) -> np.ndarray:
+        """Place of each word in the first level, or -1."""
         if not self.words.n:
-            return alone
-        at = np.minimum(self.words.successor(word), self.words.n - 1)
-        known = self.words[at] == word
-        out = np.where(known, self.rest[at], 1.0) * alone
-        key = at.astype(np.uint64) << np.uint64(32) | follower
-        child = self.followers.successor(key)
-        seen = np.flatnonzero(known & (child < self.pointers[at + 1].astype(np.int64)))
-        seen = seen[self.followers[child[seen]] == key[seen]]
-        out[seen] += 10 ** ((1 - self.codes[child[seen]] / _CODES) * _LEAST)
+            return np.full(len(hashes), -1)
+        at = np.minimum(self.words.successor(hashes), self.words.n - 1)
+        return np.where(self.words[at] == hashes, at, -1)
+
+    def find(self, k: int, parent: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in level ``k`` of the n-grams that end in ``word`` after ``parent``, or -1, and
+        the probabilities of these words, if they are ``shorter`` without the first word."""
+        pointers, children, codes, rest = self.levels[k - 1]
+        node, out = np.full(len(parent), -1), shorter.copy()
+        old = np.flatnonzero(parent >= 0)
+        out[old] *= rest[parent[old]]
+        old = old[word[old] >= 0]
+        if children.n and len(old):
+            key = parent[old].astype(np.uint64) << np.uint64(32) | word[old].astype(np.uint64)
+            child = children.successor(key)
+            seen = np.flatnonzero(child < pointers[parent[old] + 1].astype(np.int64))
+            seen = seen[children[child[seen]] == key[seen]]
+            node[old[seen]] = child[seen]
+            out[old[seen]] += 10 ** ((1 - codes[child[seen]] / _CODES) * _LEAST)
+        return node, out
+
+    def probabilities(self, grams: Ngrams) -> np.ndarray:
+        """Of every token after the words before it, as many as the trie has levels for."""
+        words = self.find_words(grams.keys[0])
+        node, likely = words, np.full(len(words), self.unknown)
+        likely[words >= 0] = self.alone[words[words >= 0]]
+        out = likely[grams.at[0]]
+        for k in range(1, len(grams.keys)):
+            keys, at = grams.keys[k], grams.at[k]
+            ends = np.flatnonzero(at >= 0)
+            shorter = np.empty(len(keys))
+            shorter[at[ends]] = likely[grams.at[k - 1][ends]]
+            parent, word = node[keys >> np.uint64(32)], words[keys & _LOW]
+            found = [self.find(k, parent[i:i + _SLICE], word[i:i + _SLICE], shorter[i:i + _SLICE]) for i in range(0, max(1, len(keys)), _SLICE)]
+            node, likely = (np.concatenate(part) for part in zip(*found))
+            out[ends] = likely[at[ends]]
         return out
 
 
-def _parcels(parts: int):
-    """The word pairs of up to _BATCH documents at a time, sorted and dealt by their first word."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, _BATCH):
-                batch = whole.slice(start, _BATCH)
-                words, offsets = word_hashes(batch.column(1))
-                n, lengths = batch.num_rows, np.diff(offsets)
-                first = np.full(len(words) + n, _EDGE)  # a pair for each word and for the end
-                second, doc = first.copy(), np.repeat(np.arange(n), lengths + 1)
-                inner = np.arange(len(words)) + np.repeat(np.arange(n), lengths)
-                first[inner + 1], second[inner] = words, words
-                second = (second >> np.uint64(32)).astype(np.uint32)
-                order = np.lexsort((first, first % np.uint64(parts)))
-                first, second, doc = first[order], second[order], doc[order].astype(np.uint16)
-                part = (first % np.uint64(parts)).astype(np.int64)
-                cuts = np.searchsorted(part, np.arange(parts + 1)).tolist()
-                name, learn, rows = batch.column(0)[0].as_py(), batch.column(2).to_numpy(zero_copy_only=False), []
-                for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if a < b:
-                        heads = np.flatnonzero(np.concatenate([[True], first[a + 1:b] != first[a:b - 1]]))
-                        repeats = np.diff(np.append(heads, b - a)).astype(np.uint32)
-                        rows.append((p, name, first[a:b][heads].tobytes(), repeats.tobytes(), second[a:b].tobytes(),
-                                     doc[a:b].tobytes(), learn.tobytes()))
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], _PARCEL)
-    return run
+def _packed(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on: small numbers compress well."""
+    return np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-_PARCEL = ["part", "name", "words", "repeats", "followers", "docs", "learn"]
-_SUMS = np.dtype([("doc", "<u2"), ("tokens", "<u4"), ("known", "<u4"), ("base", "<f8"), ("score", "<f8")])
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _answers(alone: np.ndarray):
-    """Sums over the pairs of each parcel's documents, from all parcels of a part. A row named
-    -1 says how many different words were learned."""
+def _asked(parts: int, order: int):
+    """For each batch and each owner: the n-grams in order and how often they were learned."""
+    edges = np.array([-(-(p << 64) // parts) for p in range(1, parts)], np.uint64)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts)
-        join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        word = np.repeat(join("words", np.uint64), join("repeats", np.uint32))
-        follower = join("followers", np.uint32)
-        sizes = [len(d) // 2 for d in table["docs"].to_pylist()]
-        doc = join("docs", np.uint16).astype(np.int64) + np.repeat(np.arange(len(sizes)) * _BATCH, sizes)
-        learn = np.zeros((len(sizes), _BATCH), bool)
-        for row, flags in zip(learn, table["learn"].to_pylist()):
-            row[:len(flags)] = np.frombuffer(flags, bool)
-        order = np.lexsort((follower, word))
-        word, follower, doc = word[order], follower[order], doc[order]
-        learned = learn.ravel()[doc].astype(np.int64)
-        new_word = np.concatenate([[True], word[1:] != word[:-1]])
-        heads, pairs = np.flatnonzero(new_word), np.flatnonzero(new_word | np.concatenate([[True], follower[1:] != follower[:-1]]))
-        counts, times = np.add.reduceat(learned, heads), np.add.reduceat(learned, pairs)
-        owner = np.cumsum(new_word)[pairs] - 1
-        known = counts > 0
-        place = np.cumsum(known) - 1
-        with tempfile.TemporaryFile() as file:
-            trie = PairTrie(word[heads][known], counts[known], place[owner[times > 0]], follower[pairs][times > 0], times[times > 0], file)
-            likely = np.concatenate([np.zeros(0), *(
-                np.log10(trie.probability(word[some], follower[some], alone[follower[some] >> 12]))
-                for some in np.array_split(pairs, len(pairs) // 500_000 + 1))])
-        of_pair = np.diff(np.append(pairs, len(word)))
-        of_word = np.repeat(counts, np.diff(np.append(heads, len(word))))
-        n = len(sizes) * _BATCH
-        sums = np.zeros(n, _SUMS)
-        sums["doc"] = np.arange(n) % _BATCH
-        sums["tokens"] = np.bincount(doc, minlength=n)
-        sums["known"] = np.bincount(doc, of_word > 0, n)
-        sums["base"] = np.bincount(doc, np.log10(of_word + 1), n)
-        sums["score"] = np.bincount(doc, np.repeat(likely, of_pair), n)
-        found = [s[s["tokens"] > 0].tobytes() for s in sums.reshape(-1, _BATCH)]
-        vocabulary = np.zeros(1, _SUMS)
-        vocabulary["tokens"] = known.sum()
-        yield pa.record_batch([pa.array(table["name"].to_pylist() + [-1], pa.int64()), pa.array(found + [vocabulary.tobytes()], pa.binary())],
-                              ["name", "sums"])
+        pieces = (batch.slice(lo, hi - lo) for batch in batches if batch.num_rows for lo, hi in _runs(batch.column(0).to_numpy()))
+        for name, same in groupby(pieces, lambda piece: piece.column(0)[0].as_py()):
+            table = pa.Table.from_batches(same)
+            grams = Ngrams(table.column(1), order)
+            names, counts = grams.names(), grams.counts(table.column(2).to_numpy())
+            del grams
+            by_name = np.argsort(names)
+            names, counts = names[by_name], counts[by_name]
+            cuts = [0, *np.searchsorted(names, edges).tolist(), len(names)]
+            rows = [(p, name, _packed(np.diff(names[lo:hi], prepend=np.uint64(0))), _packed(counts[lo:hi]))
+                    for p, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
+                                  ["part", "name", "ngrams", "counts"])
     return run
 
 
-def _added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of each document over all parts."""
-    total: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(_BATCH, _SUMS))
-    fields = _SUMS.names[1:]
-    for batch in batches:
-        for name, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            sums = np.frombuffer(sums, _SUMS)
-            for field in fields:
-                total[name][field][sums["doc"]] += sums[field]
-    for name, sums in total.items():
-        rows = np.flatnonzero(sums["tokens"])
-        yield pa.record_batch([pa.array(name + rows), *(pa.array(sums[f][rows].astype(np.float64 if f in ("base", "score") else np.int64)) for f in fields)],
-                              ["id", *fields])
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+    return list(zip(cuts, cuts[1:]))
+
+
+def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts over all batches, for each batch that asked. One row of an owner also has how
+    many different words were learned, and how many tokens."""
+    asked = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+    if not asked:
+        return
+    ngrams = [np.cumsum(_unpacked(row[2]), dtype=np.uint64) for row in asked]
+    cuts = np.cumsum([0, *map(len, ngrams)]).tolist()
+    different, which = np.unique(np.concatenate(ngrams), return_inverse=True)
+    del ngrams
+    total = np.bincount(which, np.concatenate([_unpacked(row[3]) for row in asked])).astype(np.uint64)
+    words = total[different & np.uint64(1) == 1]
+    for i, (row, lo, hi) in enumerate(zip(asked, cuts, cuts[1:])):
+        first = i == 0
+        yield pa.record_batch([pa.array([row[1]], pa.int64()), pa.array([row[0]], pa.int32()), pa.array([_packed(total[which[lo:hi]])], pa.binary()),
+                               pa.array([int(np.count_nonzero(words)) * first]), pa.array([int(words.sum()) * first])],
+                              ["name", "part", "counts", "words", "tokens"])
+
+
+def _scored(order: int, total: float):
+    """Sums over the tokens of each text, from the texts of a batch and the counts of their n-grams."""
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = Ngrams(texts["text"], order)
+        by_name = np.argsort(grams.names())
+        counts = np.empty(len(by_name), np.int64)
+        parts = answers["part"].to_numpy()
+        counts[by_name] = np.concatenate([_unpacked(answers["counts"][int(i)].as_py()) for i in np.argsort(parts)])
+        counts = np.split(counts, np.cumsum([len(k) for k in grams.keys])[:-1])
+        with tempfile.TemporaryFile() as file:
+            likely = np.log10(NgramTrie(grams.keys, counts, total, file).probabilities(grams))
+        scored, n = grams.rank > 0, texts.num_rows
+        doc, of_word = grams.doc[scored], counts[0][grams.at[0][scored]]
+        return pa.table({"id": texts["id"], "tokens": np.bincount(doc, minlength=n), "known": np.bincount(doc[of_word > 0], minlength=n),
+                         "base": np.bincount(doc, np.log10((of_word + 1) / total), n), "score": np.bincount(doc, likely[scored], n)})
+    return run
 
 
-def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, text: str = "text", order: int = 2) -> DataFrame:
     """The log10 probability of every whole text of ``docs``, learned from the rows where
-    ``learn`` holds.
+    ``learn`` holds. A word is judged by up to ``order - 1`` words before it.
 
     Every row comes back with all its columns in ``row``, its ``n_tokens`` (words and one
     end), ``n_known`` (tokens that occur in what was learned), ``train_tokens``,
@@ -223,34 +278,25 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     are scored each for itself. ``docs`` is read several times and must give its rows in one
     order, as stored tables do.
 
-    What a word is followed by is smoothed with how frequent the follower is by itself, read
-    from a table of fixed size."""
+    What follows some words is smoothed with what follows them without the first, down to the
+    exact frequency of the word by itself."""
     numbered = docs.select(F.monotonically_increasing_id().alias("id"), F.col(f"`{text}`").alias("text"),
                            F.coalesce(learn, F.lit(False)).alias("learn"),
                            F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    taught = numbered.where("learn").select("text")
-
-    def tokens(texts: pa.Array) -> np.ndarray:
-        return np.concatenate([word_hashes(texts)[0], np.full(len(texts), _EDGE)])
-
-    def some_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = word_hashes(batch.column(0))[0]
-            yield pa.record_batch([pa.array(np.unique(words[words & np.uint64(255) == 0]).view(np.int64))], ["word"])
-
-    counts = bucket_counts(taught, tokens)
-    trained = int(counts.sum())
-    words = 256 * taught.mapInArrow(some_words, "word long").agg(F.count_distinct("word")).first()[0]
-    alone = (counts + 1) / (trained + BUCKETS) / max(1.0, words / BUCKETS)
-    parts = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a part lies in memory several times over
-    schema = "part long, name long, words binary, repeats binary, followers binary, docs binary, learn binary"
-    sums = stored(numbered.select("id", "text", "learn").mapInArrow(_parcels(parts), schema)
-                  .repartition(parts, "part").mapInArrow(_answers(alone), "name long, sums binary")
-                  .repartition("name").mapInArrow(_added, "id long, tokens long, known long, base double, score double"), "text-scores")
-    vocabulary = (sums.where("id = -1").agg(F.sum("tokens")).first()[0] or 0)
-    return (numbered.select("id", "row").join(sums, "id").select(
+    size, rows = numbered.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
+    together = max(1, _BATCH * rows // max(size, 64 * rows, 1))
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // _BATCH))
+    name = F.col("id") - F.col("id").bitwiseAND(F.lit((1 << 33) - 1)) % together
+    texts = numbered.select(name.alias("name"), "id", "text", "learn")
+    answers = stored(texts.select("name", "text", "learn").mapInArrow(_asked(parts, order), "part int, name long, ngrams binary, counts binary")
+                     .repartitionById(parts, F.col("part"))
+                     .mapInArrow(_summed, "name long, part int, counts binary, words long, tokens long"), "ngram-counts")
+    words, trained = (n or 0 for n in answers.agg(F.sum("words"), F.sum("tokens")).first())
+    sums = (texts.select("name", "id", "text").groupBy("name").cogroup(answers.select("name", "part", "counts").groupBy("name"))
+            .applyInArrow(_scored(order, float(trained + words + 1)), "id long, tokens long, known long, base double, score double"))
+    return numbered.select("id", "row").join(sums, "id").select(
         "row", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(trained).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("tokens") * float(np.log10(trained + vocabulary + 1))).alias("base_score"), "score"))
+        F.col("base").alias("base_score"), "score")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

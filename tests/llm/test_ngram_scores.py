@@ -4,10 +4,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.ngram_scores import EliasFano, score_texts, text_scores
+from quarry.llm.ngram_scores import EliasFano, _asked, score_texts, text_scores
 from tests.llm.rows import ODD, documents, frame
 
 
@@ -42,6 +43,13 @@ def test_odd_rows(spark):
     assert score_texts(frame(spark, []), F.lit(True)).count() == 0
 
 
+def test_frequent_words_are_sent_once_a_batch():
+    texts = pa.array(["the cat the dog " * 5000] * 20)
+    batch = pa.record_batch([pa.array([0] * 20), texts, pa.array([True] * 20)], ["name", "text", "learn"])
+    sent = pa.Table.from_batches(_asked(7, 2)([batch]))
+    assert sum(len(n) // 8 for n in sent["ngrams"].to_pylist()) == 4 + 6  # words and edge; pairs
+
+
 @pytest.mark.parametrize("top", [1, 50, 10**6, 2**63])
 def test_sequences_find_successors(top):
     rng = np.random.default_rng(8)
