@@ -43,6 +43,30 @@ def test_odd_rows(spark):
     assert score_texts(frame(spark, []), F.lit(True)).count() == 0
 
 
+def plain_scores(texts, order):
+    """Scores of all texts, learned from all of them, from counts in dictionaries."""
+    texts = [[None, *t.split(), None] for t in texts]
+    counts = Counter(tuple(t[i - k:i + 1]) for t in texts for i in range(1, len(t)) for k in range(min(order, i + 1)))
+    total = sum(n for g, n in counts.items() if len(g) == 1) + sum(len(g) == 1 for g in counts) + 1
+
+    def likely(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / total
+        return (counts[gram] + 40 * likely(gram[1:])) / (counts[gram[:-1]] + 40)
+    return [sum(math.log10(likely(tuple(t[max(0, i - order + 1):i + 1]))) for i in range(1, len(t))) for t in texts]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_follow_exact_counts(spark, order, monkeypatch):
+    monkeypatch.setattr("quarry.llm.ngram_scores._BATCH", 4096)  # several batches and owners
+    rng = np.random.default_rng(4)  # made-up words, one of them in every other place
+    texts = [" ".join("the" if i % 2 else f"w{rng.zipf(1.3) % 5000}" for i in range(rng.integers(0, 60))) for _ in range(400)]
+    got = score_texts(frame(spark, [(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], 1), F.lit(True), order=order)
+    scores = dict(got.select("row.doc_id", "score").collect())
+    for i, wanted in enumerate(plain_scores(texts, order)):
+        assert abs(scores[i] - wanted) <= 0.02 * len(texts[i].split()) + 0.02
+
+
 def test_frequent_words_are_sent_once_a_batch():
     texts = pa.array(["the cat the dog " * 5000] * 20)
     batch = pa.record_batch([pa.array([0] * 20), texts, pa.array([True] * 20)], ["name", "text", "learn"])
@@ -50,6 +74,13 @@ def test_frequent_words_are_sent_once_a_batch():
     assert sum(len(n) // 8 for n in sent["ngrams"].to_pylist()) == 4 + 6  # words and edge; pairs
 
 
+def test_a_large_vocabulary_leaves_scores_exact(spark):
+    """More different words than 2^20, all made up: without context, the score is that of single words."""
+    texts = [("the " * 9 + " ".join(f"{i}-{j}" for j in range(3000))) for i in range(400)] + ["the the the"]
+    rows = score_texts(frame(spark, [(i, t, "en", "a", 1) for i, t in enumerate(texts)], 1), F.lit(True), order=1).collect()
+    assert len(rows) == 401 and all(abs(r.score - r.base_score) < 1e-4 for r in rows)
+
+
 @pytest.mark.parametrize("top", [1, 50, 10**6, 2**63])
 def test_sequences_find_successors(top):
     rng = np.random.default_rng(8)
