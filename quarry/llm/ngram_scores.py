@@ -267,7 +267,7 @@ def _scored(order: int, total: float):
     return run
 
 
-def score_texts(docs: DataFrame, learn: Column, text: str = "text", order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, text: str = "text", order: int = 3) -> DataFrame:
     """The log10 probability of every whole text of ``docs``, learned from the rows where
     ``learn`` holds. A word is judged by up to ``order - 1`` words before it.
 

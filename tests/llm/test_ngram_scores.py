@@ -67,6 +67,13 @@ def test_scores_follow_exact_counts(spark, order, monkeypatch):
         assert abs(scores[i] - wanted) <= 0.02 * len(texts[i].split()) + 0.02
 
 
+def test_two_words_before_count(spark):
+    """Made-up texts in which only the word before the last tells what follows."""
+    rows = [(i, t, "en", "a", 1) for i, t in enumerate(["a x b", "c x d"] * 200 + ["a x d"])]
+    scores = dict(score_texts(frame(spark, rows, 1), F.lit(True)).select("row.doc_id", "score").collect())
+    assert scores[0] > scores[400] + 0.5
+
+
 def test_frequent_words_are_sent_once_a_batch():
     texts = pa.array(["the cat the dog " * 5000] * 20)
     batch = pa.record_batch([pa.array([0] * 20), texts, pa.array([True] * 20)], ["name", "text", "learn"])
