@@ -20,8 +20,12 @@ from quarry.llm.tokens import vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in which two languages are equally likely."""
-    found = identify(fit_language_model(docs), F.col("text"), min_lead=0.02)
+    """Drop texts without letters and texts in which two languages are equally likely. If no
+    document names its language, only null texts and texts without letters are dropped."""
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(model, F.col("text"), min_lead=0.02)
     judged = docs.withColumn("__found", found)
     return judged.where((F.col("__found.lang_pred") != UNDETERMINED) & ~F.col("__found.ambiguous")).drop("__found")
 

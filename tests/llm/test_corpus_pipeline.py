@@ -14,3 +14,9 @@ def test_filtering_stages_on_odd_rows(spark):
         assert kept.columns == docs.columns
         assert kept.count() <= (3 if name == "mix sources" else 1) * len(ODD)
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_documents_without_languages_are_kept(spark):
+    docs = frame(spark, [(i, t, None, "a", 1) for i, t in enumerate(["plain words", "ein Satz", None, "", "12 34"])])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
