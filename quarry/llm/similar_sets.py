@@ -27,6 +27,7 @@ from quarry.llm.tables import read_corpus_table, stored
 from quarry.llm.words import mix, ngram_hashes, word_hashes
 
 _GROUPS = 64
+_MEMBERS = 8 << 20  # n-grams, of 8 bytes each, of the sets in one part of a group
 _LEAF = 64  # points of a leaf, and children of a node
 
 
@@ -295,6 +296,13 @@ def _overlaps(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray
     return overlap
 
 
+def parts_of_groups(sets: DataFrame, most: int) -> DataFrame:
+    """In how many ``parts`` each ``component`` is compared, so that a part has about ``most``
+    sets and ``_MEMBERS`` members at most. ``n`` is the size of a set."""
+    return sets.groupBy("component").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / most), F.ceil(F.sum("n") / _MEMBERS)).alias("parts"))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, most: int = 20_000, text: str = "text",
                       key: str = "doc_id") -> DataFrame:
     """For every row of ``docs``: its ``doc_id``, the size of its set of word n-grams in
@@ -306,8 +314,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, most:
     Equal sets are one set for the join, so exact copies add nothing to its work. Rows that
     repeat are linked with each other; a missing id is never the smallest.
 
-    At most ``2 * most`` sets are compared in one task; a larger block is cut in parts that
-    meet in pairs."""
+    About ``2 * most`` sets, and fewer long ones, are compared at once; a larger block is cut in
+    parts that meet in pairs."""
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number keeps each task's share small
     levels = ngram_levels(rows.select("text"), width)
@@ -319,9 +327,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, most:
     possible = (blocks.join(distinct.select("set_id", "point"), "set_id").select("block", "set_id", "point")
                 .repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(_possible_links(percent), "a long, b long"))
     groups = components(possible)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / most).alias("parts"))
-    wanted = (groups.join(distinct.select(F.col("set_id").alias("node"), F.col("doc_id").alias("of")), "node")
-              .select("of", "component").distinct())
+    described = groups.join(distinct.select(F.col("set_id").alias("node"), F.col("doc_id").alias("of"), "n"), "node")
+    sizes = parts_of_groups(described, most)
+    wanted = described.select("of", "component").distinct()
     members = (rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("component", "text")
                .mapInArrow(_hashed(width), "block long, set_id long, members binary"))
     part = F.pmod(F.col("set_id"), F.col("parts"))

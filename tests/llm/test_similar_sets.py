@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from quarry.llm.components import components, labels
-from quarry.llm.similar_sets import CountTree, _overlaps, _points, linked_documents, similar_documents
+from quarry.llm.similar_sets import CountTree, _overlaps, _points, linked_documents, parts_of_groups, similar_documents
 from tests.llm.rows import ODD, documents, frame
 
 
@@ -54,6 +54,17 @@ def test_odd_rows_and_a_large_group_in_parts(spark):
     assert similar_documents(frame(spark, [])).count() == 0
 
 
+def test_long_texts_are_compared_in_more_parts(spark, monkeypatch):
+    sets = spark.createDataFrame([(1, 20_000)] * 2000 + [(2, 100)] * 2000, "component long, n long")
+    parts = dict(parts_of_groups(sets, 20_000).select("component", "parts").collect())
+    assert 40_000_000 / parts[1] <= 8 << 20 and parts[2] == 1
+    monkeypatch.setattr("quarry.llm.similar_sets._MEMBERS", 500)
+    words = [f"w{i}" for i in range(200)]  # near copies of one made-up text
+    rows = [(i, " ".join(words[:i] + ["x"] + words[i + 1:]), "en", "a", 1) for i in range(0, 200, 5)]
+    got = similar_documents(frame(spark, rows)).collect()
+    assert sorted(map(tuple, got), key=str) == expected([r[:2] for r in rows], 5, 80)
+
+
 def test_tree_connects_what_all_pairs_connect():
     rng = np.random.default_rng(5)
     base = [rng.integers(0, 2**63, 200).astype(np.uint64) for _ in range(6)]
