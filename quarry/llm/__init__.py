@@ -14,4 +14,7 @@ parameters, and a thin job ``(spark, data_dir)`` that applies it to the whole
 * ``same_text``       exact duplicates
 * ``top_vectors``     exact nearest vectors by inner product
 * ``ngram_scores``    n-gram language-model scores
+* ``piece_counts``    token counts by a SentencePiece vocabulary
+* ``vector_codes``    vectors compressed to codebook indexes
+* ``target_sampling`` documents drawn towards the wording of a target corpus
 """
