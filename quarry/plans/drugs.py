@@ -31,6 +31,7 @@ from quarry.plans.sqlparts import (EXCLUSIVITY_COLS, PATENT_COLS, PRODUCT_COLS,
                                    parse_date as sql_parse_date)
 from quarry.session import scratch_path
 from quarry.sources.stored import StoredTable
+from quarry.sources.table_set import TableSet
 from quarry.sources.tables import read_table
 
 AS_OF = "2026-01-01"
@@ -70,9 +71,10 @@ def merged_snapshot(products: DataFrame, exclusivity: DataFrame, patents: DataFr
     return merged.select(*[F.col(f"`{c}`") for c in order])
 
 
-def build_exclusivity_table(products: DataFrame, exclusivity: DataFrame, patents: DataFrame,
+def build_exclusivity_table(products: DataFrame, exclusivity: DataFrame, patents: DataFrame | None,
                             class_lookup: DataFrame | None, as_of: str | _dt.date = AS_OF) -> DataFrame:
     """The 15-column exclusivity table (inputs already have missing tokens as NULL).
+    Without ``patents``, no row has a patent date: enough for the dashboard's view.
 
     Only three exclusivity and patent columns reach the distinct projection, so each
     side is projected and de-duplicated before the joins: the distinct rows of the
@@ -80,8 +82,11 @@ def build_exclusivity_table(products: DataFrame, exclusivity: DataFrame, patents
     p = products.select("Appl_No", "Ingredient", "Applicant", "Trade_Name", "Type", "DF_Route",
                         "Strength", "TE_Code", "Approval_Date").distinct()
     e = exclusivity.select("Appl_No", "Exclusivity_Code", "Exclusivity_Date").distinct()
-    t = patents.select("Appl_No", "Patent_Expire_Date_Text").distinct()
-    joined = left_join_chain(p, [e, t], ["Appl_No"])
+    if patents is None:
+        joined = left_join_chain(p, [e], ["Appl_No"]).withColumn("Patent_Expire_Date_Text", F.lit(None).cast("string"))
+    else:
+        t = patents.select("Appl_No", "Patent_Expire_Date_Text").distinct()
+        joined = left_join_chain(p, [e, t], ["Appl_No"])
     ee = joined.select("Ingredient", "Applicant", "Exclusivity_Date", "Trade_Name", "Type",
                        "Exclusivity_Code", "DF_Route", "Strength", "TE_Code",
                        "Patent_Expire_Date_Text", "Approval_Date").distinct()
@@ -259,18 +264,19 @@ def approximate_distincts(ee: DataFrame, cols: Sequence[str] = ("ingredient", "t
 
 
 def materialize_extract(ee: DataFrame, target: str) -> DataFrame:
-    """Write the exclusivity table and its distinct view as Parquet under ``target`` and
-    a refresh record beside them. Row counts come from the written files (Parquet
-    footers), so they are the rows that were actually written."""
-    spark = ee.sparkSession
-    records = []
-    for name, df in (("ee", ee), ("exclusivity_view", exclusivity_view(ee))):
-        df.write.mode("errorifexists").parquet(f"{target}/{name}")
-        written = spark.read.parquet(f"{target}/{name}").count()
-        records.append((name, int(written), _dt.datetime.now(_dt.timezone.utc)))
-    record = spark.createDataFrame(records, "table_name string, row_count bigint, refreshed_at timestamp")
-    record.coalesce(1).write.mode("errorifexists").parquet(f"{target}/refresh_record")
-    return spark.read.parquet(f"{target}/refresh_record")
+    """Write the exclusivity table (``ee``) and its distinct view as Parquet under ``target``
+    with a record of their row counts (``refresh_record``), replacing the extract of an earlier
+    run: readers of the :class:`TableSet` there change to all three at once. Row counts come
+    from the written files, so they are the rows that were actually written."""
+    spark, tables, records = ee.sparkSession, TableSet(ee.sparkSession, target), []
+    written = tables.write("ee", ee)
+    records.append(("ee", written.count(), _dt.datetime.now(_dt.timezone.utc)))
+    view = tables.write("exclusivity_view", exclusivity_view(written))
+    records.append(("exclusivity_view", view.count(), _dt.datetime.now(_dt.timezone.utc)))
+    record = tables.write("refresh_record", spark.createDataFrame(
+        records, "table_name string, row_count bigint, refreshed_at timestamp").coalesce(1))
+    tables.publish()
+    return record
 
 
 # ---------------------------------------------------------------------------------------
@@ -283,8 +289,15 @@ def _ee(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
                                    read_table(spark, data_dir, "class_lookup"), as_of)
 
 
+def _unpatented(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The exclusivity table for figures that don't use patent dates or count its rows."""
+    return build_exclusivity_table(read_registry(spark, data_dir, "products"),
+                                   read_registry(spark, data_dir, "exclusivity"), None,
+                                   read_table(spark, data_dir, "class_lookup"), as_of)
+
+
 def _view(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    return exclusivity_view(_ee(spark, data_dir, as_of))
+    return exclusivity_view(_unpatented(spark, data_dir, as_of))
 
 
 def normalize_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,18 +365,18 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def equivalence_gaps(spark: SparkSession, data_dir: str, classes: Sequence[str] = (),
                      n: int = 10) -> DataFrame:
     """Prescription trade names without an equivalent generic, for the ``n`` largest classes."""
-    return gap_classes(_ee(spark, data_dir), classes, n)
+    return gap_classes(_unpatented(spark, data_dir), classes, n)
 
 
 def equivalence_gaps_ranked_after_filters(spark: SparkSession, data_dir: str,
                                           classes: Sequence[str] = (), n: int = 10) -> DataFrame:
     """The gap chart with classes ranked by their gap count instead of their size."""
-    return gap_classes(_ee(spark, data_dir), classes, n, rank_after_filters=True)
+    return gap_classes(_unpatented(spark, data_dir), classes, n, rank_after_filters=True)
 
 
 def ingredient_variations(spark: SparkSession, data_dir: str, cls: str | None = None) -> DataFrame:
     """Drill-down: distinct forms/routes and strengths per ingredient, with the chart label."""
-    return variations_by_ingredient(_ee(spark, data_dir), cls)
+    return variations_by_ingredient(_unpatented(spark, data_dir), cls)
 
 
 def exclusivity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,7 +406,7 @@ def applicant_expiry_exposure(spark: SparkSession, data_dir: str, horizon: int =
 
 def approx_distinct_drug_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract metadata: approximate distinct ingredients, trade names, applicants and classes."""
-    return approximate_distincts(_ee(spark, data_dir))
+    return approximate_distincts(_unpatented(spark, data_dir))
 
 
 def materialize_exclusivity_extract(spark: SparkSession, data_dir: str,

@@ -113,7 +113,7 @@ def find_generic_opportunities(spark: SparkSession, data_dir: str, as_of: str =
 # Reference SQL (DuckDB, over the raw tables as views)
 # ---------------------------------------------------------------------------------------
 _FEED_COLUMNS = [*PRESENTATION, "Status", "Date_of_Update", "Therapeutic_Category"]
-_PRESENTATIONS_SQL = f"""
+PRESENTATIONS_SQL = f"""
 f AS (SELECT {norm_all(_FEED_COLUMNS)}, received_at FROM shortages),
 u AS (SELECT * REPLACE (upper(Generic_Name) AS Generic_Name),
              CASE WHEN ends_with(upper(Generic_Name), ' ' || upper(Drug_Dosage_Form))
@@ -121,7 +121,7 @@ u AS (SELECT * REPLACE (upper(Generic_Name) AS Generic_Name),
                   ELSE upper(Generic_Name) END AS ingredient FROM f)"""
 
 _EPISODES_SQL = f"""
-{_PRESENTATIONS_SQL},
+{PRESENTATIONS_SQL},
 d AS (SELECT *, CAST(try_strptime(Date_of_Update, '%m/%d/%Y') AS DATE) AS day FROM u),
 one AS (SELECT * FROM d WHERE Status IS NOT NULL AND day IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY Generic_Name, Company_Name, Drug_Dosage_Form, Drug_Strength, day
@@ -142,7 +142,7 @@ FROM episodes
 """
 
 SHORTAGE_CLASS_COVERAGE_SQL = f"""
-WITH {_PRESENTATIONS_SQL},
+WITH {PRESENTATIONS_SQL},
 p AS (SELECT DISTINCT Generic_Name, Company_Name, Drug_Dosage_Form, Drug_Strength, ingredient FROM u),
 c AS (SELECT DISTINCT Generic_Name, Company_Name, Drug_Dosage_Form, Drug_Strength, category
       FROM (SELECT *, trim(unnest(string_split(Therapeutic_Category, ';'))) AS category FROM u) x WHERE category <> ''),

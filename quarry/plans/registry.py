@@ -11,7 +11,7 @@ from quarry.functions.dates import parse_date
 from quarry.plans.drugs import read_registry
 from quarry.plans.sqlparts import EXCLUSIVITY_COLS, PATENT_COLS, PRODUCT_COLS, norm_all, parse_date as sql_parse_date
 from quarry.session import materialize, scratch_path
-from quarry.sources.stored import StoredTable
+from quarry.sources.table_set import TableSet
 
 # Date columns of each table; the one that must be readable for a row to be loaded comes first.
 DATES = {"products": ["Approval_Date"], "exclusivity": ["Exclusivity_Date"],
@@ -34,23 +34,22 @@ def checked_rows(name: str, rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def refresh_registry(tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Replace the stored tables ``<root>/<name>`` and ``<root>/<name>_quarantine`` by the
-    given products, exclusivity and patents, and report the row counts of each.
-
-    Dates are stored as dates, all other text as it is. All rows are checked before the first
-    table is replaced, and a table changes only once its new contents are complete."""
-    checked = {name: materialize(checked_rows(name, rows, tables["products"])) for name, rows in tables.items()}
-    reports = []
-    for name, rows in checked.items():
-        spark = rows.sparkSession
+    """Replace the stored tables ``<name>`` and ``<name>_quarantine`` of the :class:`TableSet`
+    at ``root`` by the given products, exclusivity and patents, and report the row counts of each.
+
+    Dates are stored as dates, all other text as it is. All six tables change at once, after
+    the last of them is complete."""
+    stored, reports = TableSet(tables["products"].sparkSession, root), []
+    for name, rows in tables.items():
+        checked = materialize(checked_rows(name, rows, tables["products"]))
         bad = F.col("reason").isNotNull()
-        StoredTable(spark, f"{root}/{name}_quarantine").replace(rows.where(bad).drop("copies"))
-        StoredTable(spark, f"{root}/{name}").replace(
-            rows.where(~bad).drop("copies", "reason").withColumns({d: parse_date(F.col(d)) for d in DATES[name]}))
-        reports.append(rows.agg(
+        stored.write(f"{name}_quarantine", checked.where(bad).drop("copies"))
+        stored.write(name, checked.where(~bad).drop("copies", "reason").withColumns({d: parse_date(F.col(d)) for d in DATES[name]}))
+        reports.append(checked.agg(
             F.lit(name).alias("table_name"), F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
             F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated"),
             F.count_if(bad).alias("quarantined"), F.count_if(~bad).alias("loaded")))
+    stored.publish()
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -2,7 +2,9 @@
 
 * :mod:`quarry.sources.tables`  declared schemas and readers for the raw tables
 * :mod:`quarry.sources.files`   delimited text, CSV, snapshots and failure logs
-* :mod:`quarry.sources.stored`  a stored table replaced atomically, by full refresh or merge
+* :mod:`quarry.sources.stored`  a stored table replaced atomically
+* :mod:`quarry.sources.parted`  a stored table that grows by named parts
+* :mod:`quarry.sources.table_set`  tables and models that change together
 * :mod:`quarry.sources.jdbc`    relational databases through Spark's JDBC source
 """
 
@@ -10,6 +12,8 @@ from quarry.sources.tables import SCHEMAS, read_table
 from quarry.sources.files import (read_delimited, read_csv_typed, write_csv, write_snapshot,
                                   write_failure_log)
 from quarry.sources.stored import StoredTable
+from quarry.sources.parted import PartedTable
+from quarry.sources.table_set import TableSet
 
 __all__ = ["SCHEMAS", "read_table", "read_delimited", "read_csv_typed", "write_csv",
-           "write_snapshot", "write_failure_log", "StoredTable"]
+           "write_snapshot", "write_failure_log", "StoredTable", "PartedTable", "TableSet"]

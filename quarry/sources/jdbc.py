@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import materialize
+
 
 def read_table_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                     partition_column: str | None = None, lower_bound: int | None = None,
@@ -43,7 +45,7 @@ def refresh_table_jdbc(df: DataFrame, url: str, table: str, properties: dict | N
 
     The rows are materialized before the truncate starts so a failure while computing
     them cannot leave the table empty; the database write itself is not atomic."""
-    staged = df.checkpoint(eager=True)
+    staged = materialize(df)
     writer = (staged.write.format("jdbc").mode("overwrite").option("truncate", True)
               .option("url", url).option("dbtable", table))
     for k, v in (properties or {}).items():

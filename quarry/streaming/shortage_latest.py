@@ -6,19 +6,22 @@ the smallest status. Choosing that row is an associative, commutative and idempo
 reduction, so the stored result does not depend on how the feed is cut into batches,
 on arrival order, on late rows, or on a batch being applied twice after a restart.
 
-The stored table is a :class:`~quarry.sources.stored.StoredTable`; every merge writes
-a new version, which becomes visible only when its write commits.
+The stored table is a :class:`~quarry.sources.parted.PartedTable`: a batch adds its own rows
+as a part and rewrites nothing, reading the latest state applies the rule to all parts, and
+compacting the table leaves one row per presentation.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_us_date
 from quarry.functions.missing import null_missing_tokens
 from quarry.session import scratch_path
-from quarry.sources.stored import StoredTable
+from quarry.sources.parted import PartedTable
 from quarry.sources.tables import SCHEMAS, read_table
 
 PRESENTATION = ["Generic_Name", "Company_Name", "Drug_Dosage_Form", "Drug_Strength"]
@@ -52,48 +55,48 @@ def latest_per_presentation(rows: DataFrame) -> DataFrame:
     return best.select("__row.*")
 
 
-def merge_batch(table: StoredTable, updates: DataFrame) -> int:
-    """Merge prepared update rows into the stored table; returns the new version."""
-    return table.merge(updates.select(*STATE_COLUMNS), latest_per_presentation)
+def latest_state(table: PartedTable) -> DataFrame:
+    """The current row of every presentation in the stored table."""
+    return latest_per_presentation(table.read())
+
+
+def compact_latest(table: PartedTable) -> None:
+    """Rewrite the stored table with the current row of every presentation alone. Each row
+    keeps the name of the part that it came with."""
+    best = F.min_by(F.struct(*STATE_COLUMNS, table.part), _preference())
+    table.compact(lambda rows: rows.groupBy(*PRESENTATION).agg(best.alias("__row")).select("__row.*"))
 
 
 def stream_latest(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
                   max_files_per_trigger: int = 1, schema: str = SCHEMAS["shortages"],
-                  file_glob: str | None = None) -> StoredTable:
+                  file_glob: str | None = None) -> PartedTable:
     """Run the feed's Parquet files in ``source_dir`` (those matching ``file_glob``, if
-    given) through a streaming query that
-    merges every micro-batch into the stored table. Progress lives in ``checkpoint``:
-    a restarted query resumes after the last committed batch, and a batch re-run after
-    a crash merges to the same contents. Processes what is available, then stops."""
-    table = StoredTable(spark, table_root)
+    given) through a streaming query that adds every micro-batch to the stored table, named
+    by the query and its number. Progress lives in ``checkpoint``: a restarted query resumes
+    after the last finished batch, and a batch that is repeated after a crash is already
+    there. Processes what is available, writes the latest state as a table, then stops."""
+    table = PartedTable(spark, table_root)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, prepare_updates(batch))
+        query_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        table.append(prepare_updates(batch), F.lit(f"{query_id}/{batch_id}"))
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    compact_latest(table)
     return table
 
 
-def upsert_batches(table: StoredTable, feed: DataFrame, days_per_commit: int = 1) -> int:
-    """Apply the feed as batches of calendar days (UTC) of ``received_at``. Each commit
-    merges ``days_per_commit`` consecutive days; because the merge is an idempotent
-    reduction, any grouping and any order of the days yields the same table. Returns the
-    number of commits."""
-    rows = prepare_updates(feed).withColumn("__day", F.to_date("received_at"))
-    days = sorted(r[0] for r in rows.select("__day").distinct().collect() if r[0] is not None)
-    commits = 0
-    for start in range(0, len(days), max(1, days_per_commit)):
-        chunk = days[start:start + days_per_commit]
-        batch = rows.filter(F.col("__day").between(F.lit(chunk[0]), F.lit(chunk[-1]))).drop("__day")
-        merge_batch(table, batch)
-        commits += 1
-    return commits
+def upsert_days(table: PartedTable, feed: DataFrame) -> list[str]:
+    """Add the feed's rows to the stored table, one part per calendar day (UTC) of
+    ``received_at``, and return the days that weren't in it yet. A day must be complete when it
+    is added: later rows of the same day are taken for a repetition."""
+    return table.append(prepare_updates(feed), F.to_date("received_at"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -105,14 +108,12 @@ def stream_shortage_latest(spark: SparkSession, data_dir: str, table_root: str |
     root = table_root or scratch_path(spark, "shortage-latest")
     # a pattern may name a file as well as a folder of part files; a plain path must be a folder
     table = stream_latest(spark, f"{data_dir.rstrip('/')}/shortages[.]parquet", root, checkpoint or f"{root}_checkpoint")
-    return table.read()
+    return latest_state(table)
 
 
-def upsert_shortage_table(spark: SparkSession, data_dir: str, table_root: str | None = None,
-                          days_per_commit: int = 366) -> DataFrame:
-    """Replay the feed's daily batches into the stored latest-state table and return it.
-    Replaying years of history groups consecutive days into one commit each (a year by
-    default); live use merges one day per commit."""
-    table = StoredTable(spark, table_root or scratch_path(spark, "shortage-upsert"))
-    upsert_batches(table, read_table(spark, data_dir, "shortages"), days_per_commit)
-    return table.read()
+def upsert_shortage_table(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge every day of the feed that is new into the stored table and return the current
+    row of each presentation."""
+    table = PartedTable(spark, table_root or scratch_path(spark, "shortage-upsert"))
+    upsert_days(table, read_table(spark, data_dir, "shortages"))
+    return latest_state(table)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quarry.plans import drugs
+from quarry.sources.table_set import TableSet
 from quarry.sources.tables import SCHEMAS
+from tests.oracle import spark_rows
 
 
 def frame(spark, name, rows):
@@ -84,12 +86,15 @@ def test_timeline_single_values(spark):
     assert str(got["T"].month) == "2026-03-01"
 
 
-def test_extract_written_and_counted(spark, sf_small, tmp_dir):
-    record = drugs.materialize_exclusivity_extract(spark, sf_small, f"{tmp_dir}/extract").collect()
-    counts = {r.table_name: r.row_count for r in record}
-    assert counts["ee"] == spark.read.parquet(f"{tmp_dir}/extract/ee").count()
-    assert counts["exclusivity_view"] == spark.read.parquet(f"{tmp_dir}/extract/exclusivity_view").count()
-    assert counts["ee"] == drugs.build_exclusivity(spark, sf_small).count()
+def test_extract_written_counted_and_refreshed(spark, sf_small, odd_dir, tmp_dir):
+    for folder in (odd_dir, sf_small):                     # the second run replaces the first
+        record = drugs.materialize_exclusivity_extract(spark, folder, f"{tmp_dir}/extract").collect()
+        tables = TableSet(spark, f"{tmp_dir}/extract")
+        ee = tables.read("ee")
+        assert {r.table_name: r.row_count for r in record} == {
+            "ee": ee.count(), "exclusivity_view": tables.read("exclusivity_view").count()}
+        assert sorted(tables.read("refresh_record").collect()) == sorted(record)
+        assert spark_rows(ee) == spark_rows(drugs.build_exclusivity(spark, folder))
 
 
 def test_approx_distinct_within_tolerance(spark, sf_small):

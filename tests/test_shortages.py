@@ -7,6 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.plans import shortages as S
+from quarry.plans.shortage_record import monthly_shortages, record_months
+from quarry.sources.parted import PartedTable
 from quarry.sources.stored import StoredTable
 from quarry.streaming import shortage_latest as SL
 from tests.oracle import spark_rows
@@ -33,17 +35,21 @@ def test_stream_equals_batch_rule_and_restart_is_harmless(spark, sf_small, tmp_d
 
 def test_daily_upsert_equals_stream_and_is_idempotent(spark, sf_small, tmp_dir):
     feed = S.read_table(spark, sf_small, "shortages")
-    table = StoredTable(spark, f"{tmp_dir}/up")
-    # reversed order of days, one day per commit
-    rows = SL.prepare_updates(feed).withColumn("d", F.to_date("received_at"))
-    days = sorted({r.d for r in rows.select("d").distinct().collect()}, reverse=True)[:40]
-    for d in days:
-        SL.merge_batch(table, rows.filter(F.col("d") == F.lit(d)).drop("d"))
-    SL.merge_batch(table, rows.filter(~F.col("d").isin(days)).drop("d"))
-    once = spark_rows(table.read())
-    SL.merge_batch(table, rows.filter(F.col("d") == F.lit(days[0])).drop("d"))
-    assert spark_rows(table.read()) == once
+    day = F.to_date("received_at")
+    table = PartedTable(spark, f"{tmp_dir}/up")
+    days = sorted({r.d for r in SL.prepare_updates(feed).select(day.alias("d")).distinct().collect()}, reverse=True)
+    for d in days[:10]:                                  # the last days first, one at a time
+        assert SL.upsert_days(table, feed.filter(day == F.lit(d))) == [str(d)]
+    assert SL.upsert_days(table, feed) == sorted(str(d) for d in days[10:])
+    assert sorted(table.parts()) == sorted(map(str, days))
+    once = spark_rows(SL.latest_state(table))
+    assert SL.upsert_days(table, feed.filter(day == F.lit(days[0]))) == []
+    assert spark_rows(SL.latest_state(table)) == once
     assert once == spark_rows(SL.latest_per_presentation(SL.prepare_updates(feed)))
+    SL.compact_latest(table)
+    assert table.read().count() == len(once) and spark_rows(SL.latest_state(table)) == once
+    assert SL.upsert_days(table, feed) == []
+    assert spark_rows(SL.upsert_shortage_table(spark, sf_small, f"{tmp_dir}/up")) == once
 
 
 def test_late_row_never_replaces_later_update(spark, tmp_dir):
@@ -81,13 +87,13 @@ def test_stream_resumes_with_new_files(spark, sf_small, tmp_dir):
     source, root, ckpt = f"{tmp_dir}/feed", f"{tmp_dir}/latest", f"{tmp_dir}/ckpt"
     early.coalesce(1).write.parquet(f"{source}/part=1")
     first = SL.stream_latest(spark, f"{source}/part=1", root, ckpt)
-    assert spark_rows(first.read()) == spark_rows(SL.latest_per_presentation(SL.prepare_updates(early)))
-    version = first.current_version()
+    assert spark_rows(SL.latest_state(first)) == spark_rows(SL.latest_per_presentation(SL.prepare_updates(early)))
+    parts = first.parts()
     again = SL.stream_latest(spark, f"{source}/part=1", root, ckpt)
-    assert again.current_version() == version          # nothing new: no merge, no double count
+    assert again.parts() == parts          # nothing new: no merge, no double count
     late.coalesce(1).write.mode("append").parquet(f"{source}/part=1")
     grown = SL.stream_latest(spark, f"{source}/part=1", root, ckpt)
-    assert spark_rows(grown.read()) == spark_rows(SL.latest_per_presentation(SL.prepare_updates(feed)))
+    assert spark_rows(SL.latest_state(grown)) == spark_rows(SL.latest_per_presentation(SL.prepare_updates(feed)))
 
 
 def test_stream_reads_a_folder_of_part_files(spark, sf_small, tmp_dir):
@@ -101,3 +107,14 @@ def test_dashboard_counts_every_company(spark, sf_small):
     table = S.clean_shortages(S.read_feed(spark, sf_small))
     companies = S.dashboard(table).where("chart = 'company'")
     assert companies.count() == table.select("Company_Name").distinct().count()
+
+
+def test_monthly_record_grows_without_rewriting(spark, sf_small, tmp_dir):
+    feed, table = S.read_feed(spark, sf_small), PartedTable(spark, tmp_dir)
+    early = record_months(table, feed.where("received_at < '2018-05-20'"), until="2018-05-01")
+    assert early[-1] == "2018-04-01"
+    before = spark_rows(table.read())
+    later = record_months(table, feed)
+    assert later[0] == "2018-05-01" and record_months(table, feed) == []
+    assert spark_rows(table.read().where("month < '2018-05-01'")) == before
+    assert spark_rows(table.read().drop("part")) == spark_rows(monthly_shortages(feed))
