@@ -10,13 +10,13 @@ the cluster works on several fits at once.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
-                                       RandomForestClassifier)
+import pyarrow as pa
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -200,85 +200,108 @@ def nb_log_scores(params: DataFrame, features: Sequence[str]) -> dict:
 
 
 # ---------------------------------------------------------------------------------------
-# MLlib estimators with the objectives stated in their docstrings
+# Linear classifiers by distributed Newton steps
 # ---------------------------------------------------------------------------------------
-def fit_logistic(df: DataFrame, features_col: str, label: str, n_rows: int, c: float = 1.0,
-                 max_iter: int = 1000, tol: float = 1e-11, weight_col: str | None = None):
-    """L2 logistic regression minimizing 0.5|w|^2 + C * sum(log-loss), intercept free.
-    MLlib minimizes mean loss + regParam/2 |w|^2, so regParam = 1 / (C n) on unscaled
-    features reproduces it."""
-    lr = LogisticRegression(featuresCol=features_col, labelCol=label, maxIter=max_iter, tol=tol,
-                            regParam=1.0 / (c * n_rows), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, family="binomial")
-    if weight_col:
-        lr = lr.setWeightCol(weight_col)
-    return lr.fit(df)
-
-
-def fit_linear_svm(df: DataFrame, features_col: str, label: str, weight_sum: float,
-                   weight_col: str | None = None, c: float = 1.0, max_iter: int = 2000,
-                   tol: float = 1e-12):
-    """Linear SVM minimizing 0.5|w|^2 + C * sum(weight * hinge), intercept free: MLlib
-    divides the weighted hinge loss by the weight sum, so regParam = 1 / (C * W)."""
-    svc = LinearSVC(featuresCol=features_col, labelCol=label, maxIter=max_iter, tol=tol,
-                    regParam=1.0 / (c * weight_sum), standardization=False, fitIntercept=True)
-    if weight_col:
-        svc = svc.setWeightCol(weight_col)
-    return svc.fit(df)
-
-
-def newton_logistic(df: DataFrame, features: Sequence[str], label: str, w0: np.ndarray, b0: float,
-                    c: float = 1.0, max_steps: int = 6, tol: float = 1e-12) -> tuple[np.ndarray, float]:
-    """Newton steps from a near-optimal start to the exact minimizer of
-    0.5|w|^2 + C * sum(log(1 + exp(-y (w.x + b)))), intercept unpenalized. Each step is
-    one distributed aggregate of the gradient and the (d+1)x(d+1) Hessian; from a good
-    start the error falls quadratically, so two or three steps reach machine precision."""
-    d = len(features)
+@dataclass
+class LinearClassifier:
+    """Predicts 1 where ``score`` is above 0."""
+    features: list[str]
+    coefficients: list[float]
+    intercept: float
+
+    def score(self) -> Column:
+        return sum((F.lit(w) * _c(f) for f, w in zip(self.features, self.coefficients)), F.lit(self.intercept))
+
+    def terms(self, spark) -> DataFrame:
+        return spark.createDataFrame([*zip(self.features, self.coefficients), ("intercept", self.intercept)],
+                                     "term string, coefficient double")
+
+
+def _signed_rows(df: DataFrame, features: Sequence[str], label: str, weight: Column) -> DataFrame:
+    """Complete rows as columns x0, x1, ..., the last of them 1, with y = +1 or -1 and c."""
     xs = [_c(f).cast("double") for f in features] + [F.lit(1.0)]
-    y = F.when(_c(label) > 0, 1.0).otherwise(-1.0)
-    rows = df.select(*[x.alias(f"__x{i}") for i, x in enumerate(xs)], y.alias("__y")).persist()
-    reg = np.append(np.ones(d), 0.0) / float(c)
-    z = np.append(np.asarray(w0, dtype=float), float(b0))
+    return df.select(*[x.alias(f"x{i}") for i, x in enumerate(xs)], F.when(_c(label) > 0, 1.0).otherwise(-1.0).alias("y"),
+                     weight.cast("double").alias("c")).dropna()
+
+
+def _margin(z: np.ndarray) -> Column:
+    return F.col("y") * sum((F.lit(float(v)) * F.col(f"x{i}") for i, v in enumerate(z)), F.lit(0.0))
+
+
+def _newton(rows: DataFrame, loss: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]], z: np.ndarray,
+            tol: float, max_steps: int = 50) -> np.ndarray:
+    """Minimize 0.5 |w|^2 + sum of c * loss(y (w.x + b)) from ``z`` = (w, b), b unpenalized.
+
+    ``loss`` gives the loss and its first and second derivative by the margin. Each step is one
+    pass over the rows: every task adds up the objective, its gradient and the small Hessian,
+    and Spark adds up the tasks. A step that doesn't lower the objective is halved. Ends when a
+    step moves no term by more than ``tol`` times the largest one, and raises an error if that
+    doesn't happen."""
+    k = len(z)
+    reg = np.append(np.ones(k - 1), 0.0)
+    names = [f"t{i}" for i in range(1 + k + k * k)]
+
+    def evaluate(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(names))
+            for batch in batches:
+                *xs, y, c = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+                x = np.stack(xs, axis=1)
+                value, slope, bend = loss(y * (x @ at))
+                total += np.concatenate([[c @ value], x.T @ (c * y * slope), ((x * (c * bend)[:, None]).T @ x).ravel()])
+            yield pa.record_batch([pa.array([v]) for v in total], names)
+
+        total = np.array(rows.mapInArrow(add, ", ".join(f"{n} double" for n in names)).agg(*map(F.sum, names)).first(), float)
+        return (0.5 * float(reg * at @ at) + total[0], reg * at + total[1:k + 1], np.diag(reg) + total[k + 1:].reshape(k, k))
+
+    if rows.isEmpty():
+        raise ValueError("no complete rows to fit")
+    value, gradient, hessian = evaluate(z)
+    for _ in range(max_steps):
+        step = np.linalg.lstsq(hessian, gradient, rcond=None)[0]
+        new = evaluate(z - step)
+        while not new[0] <= value + 1e-12 * abs(value) and np.abs(step).max() > tol * np.abs(z).max():
+            step /= 2
+            new = evaluate(z - step)
+        z = z - step
+        value, gradient, hessian = new
+        if np.abs(step).max() <= tol * np.abs(z).max():
+            return z
+    raise RuntimeError(f"the fit did not converge in {max_steps} steps")
+
+
+def _solution(features: Sequence[str], z: np.ndarray) -> LinearClassifier:
+    return LinearClassifier(list(features), [float(v) for v in z[:-1]], float(z[-1]))
+
+
+def fit_logistic(df: DataFrame, features: Sequence[str], label: str, c: float = 1.0,
+                 max_steps: int = 50) -> LinearClassifier:
+    """The minimizer of 0.5 |w|^2 + C * sum of log(1 + exp(-y (w.x + b)))."""
+    def loss(m: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        p = np.exp(-np.logaddexp(0, m))
+        return np.logaddexp(0, -m), -p, p * (1 - p)
+
+    rows = _signed_rows(df, features, label, F.lit(c)).persist()
     try:
-        for _ in range(max_steps):
-            f = sum((F.lit(float(z[i])) * F.col(f"__x{i}") for i in range(d + 1)), F.lit(0.0))
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("__y") * f))     # sigmoid of -y f
-            q = p * (F.lit(1.0) - p)
-            aggs = [F.sum(F.col("__y") * p * F.col(f"__x{i}")).alias(f"g{i}") for i in range(d + 1)]
-            aggs += [F.sum(q * F.col(f"__x{i}") * F.col(f"__x{j}")).alias(f"h{i}_{j}")
-                     for i in range(d + 1) for j in range(i, d + 1)]
-            r = rows.agg(*aggs).collect()[0]
-            grad = reg * z - np.array([r[f"g{i}"] for i in range(d + 1)])
-            hess = np.diag(reg)
-            for i in range(d + 1):
-                for j in range(i, d + 1):
-                    hess[i, j] += r[f"h{i}_{j}"]
-                    hess[j, i] = hess[i, j]
-            step = np.linalg.solve(hess, grad)
-            z = z - step
-            if float(np.max(np.abs(step) / np.maximum(np.abs(z), 1e-12))) < tol:
-                break
+        return _solution(features, _newton(rows, loss, np.zeros(len(features) + 1), 1e-10, max_steps))
     finally:
         rows.unpersist()
-    return z[:d], float(z[d])
 
 
-def _reduced_svm_dual(g: np.ndarray, s: float, xm: np.ndarray, ym: np.ndarray, cm: np.ndarray,
+def _reduced_svm_dual(g: np.ndarray, s: float, xm: np.ndarray, ym: np.ndarray, cm: np.ndarray, beta: np.ndarray,
                       tol: float = 1e-10, max_iter: int = 200000):
     """Exact solution of the SVM dual restricted to the rows near the margin, the others
-    fixed (violators contribute g = sum c y x and s = sum c y). Pairwise (SMO) updates keep
-    sum(beta y) = -s inside the boxes 0 <= beta <= c. Returns (w, b) or None."""
-    k = len(ym)
-    beta = np.zeros(k)
-    need = -s
-    for j in np.argsort(-cm):                    # a feasible start for the equality
-        if abs(need) < 1e-15:
-            break
-        if ym[j] * need > 0:
-            take = min(cm[j], abs(need))
-            beta[j] = take
-            need -= ym[j] * take
-    if abs(need) > 1e-9:
+    fixed (violators contribute g = sum c y x and s = sum c y), from a near-optimal ``beta``.
+    Pairwise updates keep sum(beta y) = -s inside the boxes 0 <= beta <= c. Returns (w, b) or
+    None."""
+    beta = beta.copy()
+    need = -s - beta @ ym
+    for j in range(len(ym)):                     # make the start meet the equality
+        room = cm[j] - beta[j] if ym[j] * need > 0 else beta[j]
+        take = min(room, abs(need))
+        beta[j] += take * np.sign(need) * ym[j]
+        need -= take * np.sign(need)
+    if abs(need) > 1e-9 * max(1.0, abs(s)):
         return None
     w = g + (beta * ym) @ xm
     sq = (xm * xm).sum(1)
@@ -309,63 +332,61 @@ def _reduced_svm_dual(g: np.ndarray, s: float, xm: np.ndarray, ym: np.ndarray, c
     return w, b
 
 
-def exact_linear_svm(df: DataFrame, features: Sequence[str], label: str, weight: str,
-                     w0: np.ndarray, b0: float, c: float = 1.0, bands: Sequence[float] = (1e-2, 5e-2, 2e-1),
-                     max_margin_rows: int = 5000) -> tuple[np.ndarray, float, bool]:
-    """Turn a near-optimal linear SVM solution into the exact minimizer of
-    0.5|w|^2 + C * sum(weight * max(0, 1 - y (w.x + b))).
-
-    Rows far inside the margin (violators) or far outside it keep their role at the
-    minimum; only rows whose margin lies within ``band`` of 1 can change. One pass sums
-    the violators and gathers that thin slice; the dual restricted to it is solved
-    exactly on the driver; a second pass checks that every other row kept its role and
-    that the objective did not grow. If not, a wider band is tried, and the starting
-    point is returned when no band succeeds. Returns (w, b, exact)."""
-    d = len(features)
-    xs = [_c(f).cast("double") for f in features]
-    y = F.when(_c(label) > 0, 1.0).otherwise(-1.0)
-    rows = df.select(*[x.alias(f"__x{i}") for i, x in enumerate(xs)], y.alias("__y"),
-                     (_c(weight).cast("double") * float(c)).alias("__c")).persist()
-    xcols = [F.col(f"__x{i}") for i in range(d)]
-
-    def margin(w, b):
-        return F.col("__y") * (sum((F.lit(float(w[i])) * xcols[i] for i in range(d)), F.lit(0.0)) + F.lit(float(b)))
-
-    def objective(w, b) -> float:
-        hinge = F.greatest(F.lit(0.0), F.lit(1.0) - margin(w, b))
-        return 0.5 * float(w @ w) + float(rows.agg(F.sum(F.col("__c") * hinge)).collect()[0][0] or 0.0)
-
+def _exact_at_margin(rows: DataFrame, z: np.ndarray, width: float, max_points: int) -> np.ndarray | None:
+    """The SVM's exact minimizer from ``z``, that of the loss rounded off by ``width``, if all
+    rows more than three times as far from the margin keep their side, and at most
+    ``max_points`` different points lie nearer."""
+    k, band = len(z), 3 * width
+    m, one = _margin(z), F.lit(1.0)
+    near = (rows.where(F.abs(m - one) <= band).groupBy(*[f"x{i}" for i in range(k)], "y").agg(F.sum("c").alias("c"))
+            .limit(max_points + 1).collect())
+    if not near or len(near) > max_points:
+        return None
+    inside = F.when(m < one - band, F.col("c") * F.col("y")).otherwise(0.0)
+    fixed = np.array(rows.agg(*[F.sum(inside * F.col(f"x{i}")) for i in range(k)]).first(), float)
+    points = np.array(near, float)
+    x, y, c = points[:, :k], points[:, k], points[:, k + 1]
+    share = np.clip((1 - y * (x @ z) + width) / (2 * width), 0, 1)
+    solved = _reduced_svm_dual(fixed[:-1], fixed[-1], x[:, :-1], y, c, c * share)
+    if solved is None:
+        return None
+    found = np.append(*solved)
+    new = _margin(found)
+    moved = rows.select(F.count_if(((m < one - band) & (new > one + 1e-9)) | ((m > one + band) & (new < one - 1e-9)))).first()[0]
+    return None if moved else found
+
+
+def fit_linear_svm(df: DataFrame, features: Sequence[str], label: str, weight: str, c: float = 1.0,
+                   max_points: int = 500) -> LinearClassifier:
+    """The minimizer of 0.5 |w|^2 + C * sum of weight * max(0, 1 - y (w.x + b)).
+
+    The kink of the loss is first rounded off and the smooth problem solved by Newton steps over
+    all rows. The rounding is then narrowed, each solution starting the next, until at most
+    ``max_points`` different points lie near the margin, however many rows there are. Which of
+    them lie on it is settled exactly, and a last pass makes sure that all other rows keep their
+    side. Raises an error if that never holds."""
+    rows = _signed_rows(df, features, label, _c(weight) * F.lit(float(c))).persist()
+    z, width = np.zeros(len(features) + 1), 1.0
     try:
-        w0 = np.asarray(w0, dtype=float)
-        start_obj = objective(w0, float(b0))
-        m = margin(w0, b0)
-        for band in bands:
-            lo, hi = 1.0 - band, 1.0 + band
-            agg = rows.agg(*[F.sum(F.when(m < lo, F.col("__c") * F.col("__y") * xcols[i]).otherwise(0.0)).alias(f"g{i}")
-                             for i in range(d)],
-                           F.sum(F.when(m < lo, F.col("__c") * F.col("__y")).otherwise(0.0)).alias("s"),
-                           F.count_if((m >= lo) & (m <= hi)).alias("k")).collect()[0]
-            if agg["k"] == 0 or agg["k"] > max_margin_rows:
-                continue
-            near = rows.filter((m >= lo) & (m <= hi)).collect()
-            xm = np.array([[r[f"__x{i}"] for i in range(d)] for r in near], dtype=float)
-            ym = np.array([r["__y"] for r in near], dtype=float)
-            cm = np.array([r["__c"] for r in near], dtype=float)
-            solved = _reduced_svm_dual(np.array([agg[f"g{i}"] for i in range(d)], dtype=float),
-                                       float(agg["s"]), xm, ym, cm)
-            if solved is None:
-                continue
-            w, b = solved
-            m2 = margin(w, b)
-            check = rows.agg(F.count_if((m < lo) & (m2 > 1 + 1e-9)).alias("bad_v"),
-                             F.count_if((m > hi) & (m2 < 1 - 1e-9)).alias("bad_o")).collect()[0]
-            if check["bad_v"] == 0 and check["bad_o"] == 0 and objective(w, b) <= start_obj:
-                return w, b, True
-        return w0, float(b0), False
+        while width > 1e-12:
+            def loss(m: np.ndarray, width: float = width) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                share = np.clip((1 - m + width) / (2 * width), 0, 1)
+                bent = np.abs(1 - m) < width
+                return np.where(bent, width * share * share, np.maximum(1 - m, 0)), -share, bent / (2 * width)
+
+            z = _newton(rows, loss, z, 1e-2 * width)
+            exact = _exact_at_margin(rows, z, width, max_points) if width < 1 else None
+            if exact is not None:
+                return _solution(features, exact)
+            width /= 10
+        raise RuntimeError("the support vector fit did not converge")
     finally:
         rows.unpersist()
 
 
+# ---------------------------------------------------------------------------------------
+# Trees and forests
+# ---------------------------------------------------------------------------------------
 def tree_classifier(max_depth: int = 30, max_bins: int = 256, seed: int = 42,
                     min_leaf: int = 1, features_col: str = "features", label: str = "label",
                     weight_col: str | None = None) -> DecisionTreeClassifier:

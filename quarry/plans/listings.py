@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import round_half_even, total_price
 from quarry.functions.text import extract_number, map_values, parse_range_midpoint, strip_text
 from quarry.operators.features import (encode_with, first_seen_dictionary, ordered_folds,
-                                       split_by_hash, standardize)
+                                       split_by_hash, standardize, with_class_weights)
 from quarry.operators.metrics import accuracy, classification_report, confusion_matrix, regression_metrics
-from quarry.operators.models import (FoldMoments, assemble, fit_gaussian_nb, fit_least_squares,
+from quarry.operators.models import (FoldMoments, LinearClassifier, assemble, fit_gaussian_nb, fit_least_squares,
                                      fit_least_squares_leave_one_out, fit_linear_svm, fit_logistic,
-                                     forest_classifier, importances, majority_vote, nb_log_scores,
-                                     exact_linear_svm, fit_model, newton_logistic, probability_of,
-                                     run_parallel, tree_classifier)
+                                     fit_model, forest_classifier, importances, majority_vote, nb_log_scores,
+                                     probability_of, run_parallel, tree_classifier)
 from quarry.operators.stats import (approx_quantiles, correlation_matrix, describe_categorical,
                                     filter_group_sigma, filter_iqr, filter_ratio, iqr_bounds,
                                     table_profile)
@@ -145,54 +144,23 @@ class ListingModels:
                                 self.price_fit().predict().alias("predicted_price"))
 
     # logistic and SVM ----------------------------------------------------------------
-    def logistic(self):
-        """L2 logistic model (C = 1) on unscaled features: MLlib's L-BFGS fit, finished by
-        distributed Newton steps so every coefficient is the exact minimizer's."""
-        def make():
-            data = assemble(self.train, PURCHASE_FEATURES).select(
-                "features", F.col("buying_decision").cast("double").alias("label"))
-            start = fit_logistic(data, "features", "label", self.n_train())
-            w, b = newton_logistic(self.train, PURCHASE_FEATURES, "buying_decision",
-                                   start.coefficients.toArray(), start.intercept)
-            return LinearSolution([float(v) for v in w], float(b))
-        return self._once("logistic", make)
+    def logistic(self) -> LinearClassifier:
+        """L2 logistic model (C = 1) on unscaled features."""
+        return self._once("logistic", lambda: fit_logistic(self.train, PURCHASE_FEATURES, "buying_decision"))
 
     def scaled(self) -> DataFrame:
         return standardize(self.data, PURCHASE_FEATURES, ~F.col("is_test"))
 
-    def svm(self):
-        """Class-balanced linear SVM on the scaled features. MLlib's LinearSVC (objective
-        constants mapped to its own) gives a near-optimal start; the optimality
-        conditions are then solved exactly on the rows near the margin."""
-        def make():
-            scaled = self.scaled().filter(~F.col("is_test"))
-            counts = {r[0]: r[1] for r in scaled.groupBy("buying_decision").count().collect()}
-            n = sum(counts.values())
-            weight = F.create_map(*[x for k, v in counts.items()
-                                    for x in (F.lit(k), F.lit(n / (len(counts) * v)))])
-            weighted = scaled.withColumn("weight", F.try_element_at(weight, F.col("buying_decision")))
-            data = assemble(weighted, PURCHASE_FEATURES).select(
-                "features", F.col("buying_decision").cast("double").alias("label"), "weight")
-            start = fit_linear_svm(data, "features", "label", float(n), "weight")
-            w, b, _ = exact_linear_svm(weighted, PURCHASE_FEATURES, "buying_decision", "weight",
-                                       start.coefficients.toArray(), start.intercept)
-            return LinearSolution([float(v) for v in w], float(b))
-        return self._once("svm", make)
-
-    @staticmethod
-    def linear_terms(model, spark) -> DataFrame:
-        coef = _coefficients(model)
-        rows = [(f, float(w)) for f, w in zip(PURCHASE_FEATURES, coef)]
-        rows.append(("intercept", float(model.intercept)))
-        return spark.createDataFrame(rows, "term string, coefficient double")
+    def svm(self) -> LinearClassifier:
+        """Class-balanced linear support vector classifier (C = 1) on the scaled features."""
+        return self._once("svm", lambda: fit_linear_svm(
+            with_class_weights(self.scaled().filter(~F.col("is_test")), "buying_decision"),
+            PURCHASE_FEATURES, "buying_decision", "weight"))
 
     def linear_predictions(self, which: str) -> DataFrame:
         model = self.logistic() if which == "logistic" else self.svm()
         rows = self.test if which == "logistic" else self.scaled().filter(F.col("is_test"))
-        margin = F.lit(float(model.intercept))
-        for f, w in zip(PURCHASE_FEATURES, _coefficients(model)):
-            margin = margin + F.lit(float(w)) * F.col(f)
-        return rows.select("ID", "buying_decision", F.when(margin > 0, 1).otherwise(0).alias("predicted"))
+        return rows.select("ID", "buying_decision", F.when(model.score() > 0, 1).otherwise(0).alias("predicted"))
 
     # naive Bayes ----------------------------------------------------------------------
     def nb_params(self) -> DataFrame:
@@ -298,17 +266,6 @@ class ListingModels:
         return out
 
 
-@dataclass
-class LinearSolution:
-    coefficients: list
-    intercept: float
-
-
-def _coefficients(model):
-    coef = model.coefficients
-    return coef.toArray() if hasattr(coef, "toArray") else list(coef)
-
-
 def cross_validated_r2(table: DataFrame, k: int = 5) -> DataFrame:
     """R² of the price regression on each contiguous fold (ordered by location code,
     then ID), fitted on the other folds. One aggregation pass yields all five fits."""
@@ -482,12 +439,12 @@ def cross_validate_price_regression(spark: SparkSession, data_dir: str, k: int =
 
 def fit_purchase_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic purchase model (C = 1)."""
-    return ListingModels.linear_terms(_models(spark, data_dir).logistic(), spark)
+    return _models(spark, data_dir).logistic().terms(spark)
 
 
 def fit_purchase_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the class-balanced linear SVM on scaled features."""
-    return ListingModels.linear_terms(_models(spark, data_dir).svm(), spark)
+    return _models(spark, data_dir).svm().terms(spark)
 
 
 def fit_purchase_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
