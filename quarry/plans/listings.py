@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from quarry.operators.stats import (approx_quantiles, correlation_matrix, descri
                                     filter_group_sigma, filter_iqr, filter_ratio, iqr_bounds,
                                     table_profile)
 from quarry.session import materialize
+from quarry.sources.table_set import TableSet
 from quarry.sources.tables import read_table
 
 # Text answers mapped to numbers; anything else becomes NULL (case matters).
@@ -37,6 +39,8 @@ YES_MAYBE_NO = {"Yes": 1.0, "Maybe": 0.5, "No": 0.0}
 
 SEED = 42
 TEST_SHARE = 0.2
+# Rows that trees are grown on at most: 100 trees then have about two million nodes.
+MAX_TREE_ROWS = 20_000
 # The area filter divides by the cell count of the nine-column table it ran on.
 RATIO_COLUMNS = 9
 RATIO_LIMIT = 300
@@ -53,21 +57,25 @@ CLEAN_COLUMNS = ["location", "size", "total_sqft", "bath", "balcony", "BER", "re
 # ---------------------------------------------------------------------------------------
 # Cleaning
 # ---------------------------------------------------------------------------------------
-def mapped(listings: DataFrame) -> DataFrame:
-    """First steps: balcony NULL -> 0, flags to numbers, unit price rounded, complete rows."""
-    df = listings.select(
+def valued(listings: DataFrame) -> DataFrame:
+    """First steps on single values: balcony NULL -> 0, flags to numbers, unit price rounded."""
+    return listings.select(
         "ID", "property_scope", "availability", "location", "size", "total_sqft", "bath",
         F.coalesce(F.col("balcony"), F.lit(0.0)).alias("balcony"), "BER",
         map_values(F.col("Renovation_needed"), YES_MAYBE_NO).cast("double").alias("renovation"),
         map_values(F.col("buying_or_not_buying"), YES_NO).cast("int").alias("buying_decision"),
         round_half_even(F.col("price_per_sqft_usd")).alias("price_per_sqft"))
-    return df.na.drop(how="any")
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Areas parsed and locations stripped of white space."""
+    return rows.withColumns({"total_sqft": parse_range_midpoint(F.col("total_sqft")),
+                             "location": strip_text(F.col("location"))})
 
 
 def parsed(listings: DataFrame) -> DataFrame:
-    """:func:`mapped`, then areas parsed and locations stripped of white space."""
-    return mapped(listings).withColumns({"total_sqft": parse_range_midpoint(F.col("total_sqft")),
-                                         "location": strip_text(F.col("location"))})
+    """The complete rows of :func:`valued`, then areas and locations as in :func:`measured`."""
+    return measured(valued(listings).na.drop(how="any"))
 
 
 @dataclass
@@ -108,16 +116,36 @@ def with_split(table: DataFrame, test: float = TEST_SHARE, seed: int = SEED) ->
 # ---------------------------------------------------------------------------------------
 # Models on the split table
 # ---------------------------------------------------------------------------------------
+def tree_rows(table: DataFrame, features: Sequence[str], max_rows: int = MAX_TREE_ROWS, seed: int = SEED) -> DataFrame:
+    """What trees are grown on: all rows of ``table`` or, beyond ``max_rows``, those with the
+    smallest hashes of ID. The driver holds a fully grown tree, whose size follows its rows, so
+    ``max_rows`` bounds the size of every model; each task passes on its smallest hashes only."""
+    chosen = table.orderBy(F.xxhash64(F.lit(seed), "ID"), "ID").limit(max_rows)
+    return assemble(chosen, features).withColumn("label", F.col("buying_decision").cast("double"))
+
+
+def location_bins(table: DataFrame) -> int:
+    """Enough bins for a split between any two location codes."""
+    return max(256, (table.agg(F.max("location")).first()[0] or 0) + 1)
+
+
+def fit_forest(table: DataFrame, seed: int = SEED) -> RandomForestClassificationModel:
+    """The purchase forest: 100 fully grown trees on five listing features and location."""
+    return fit_model(forest_classifier(100, 30, location_bins(table), seed), tree_rows(table, TREE_FEATURES, seed=seed))
+
+
 @dataclass
 class ListingModels:
-    """Fits every listing model once per instance, on one persisted split table."""
+    """Fits every listing model once per instance, on one persisted split table. With a
+    ``store``, the forest found there is used instead of a new fit, and a new one is kept there."""
     data: DataFrame
     seed: int = SEED
+    store: TableSet | None = None
     _cache: dict = field(default_factory=dict)
 
     @classmethod
-    def from_listings(cls, listings: DataFrame, seed: int = SEED) -> "ListingModels":
-        return cls(materialize(with_split(clean(listings).table, TEST_SHARE, seed)), seed)
+    def from_listings(cls, listings: DataFrame, seed: int = SEED, store: TableSet | None = None) -> "ListingModels":
+        return cls(materialize(with_split(clean(listings).table, TEST_SHARE, seed)), seed, store)
 
     @property
     def train(self) -> DataFrame:
@@ -180,17 +208,20 @@ class ListingModels:
     def _tree_data(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         return assemble(rows, features).withColumn("label", F.col("buying_decision").cast("double"))
 
-    def bins(self) -> int:
-        """Enough bins for a split between any two location codes."""
-        return self._once("bins", lambda: max(256, (self.data.agg(F.max("location")).first()[0] or 0) + 1))
-
     def tree(self):
-        return self._once("tree", lambda: fit_model(tree_classifier(30, self.bins(), self.seed),
-                                                    self._tree_data(self.train, TREE_FEATURES)))
+        return self._once("tree", lambda: fit_model(tree_classifier(30, location_bins(self.data), self.seed),
+                                                    tree_rows(self.train, TREE_FEATURES, seed=self.seed)))
 
-    def forest(self):
-        return self._once("forest", lambda: fit_model(forest_classifier(100, 30, self.bins(), self.seed),
-                                                      self._tree_data(self.train, TREE_FEATURES)))
+    def forest(self) -> RandomForestClassificationModel:
+        def make():
+            if self.store and self.store.exists("purchase_forest"):
+                return RandomForestClassificationModel.load(self.store.path("purchase_forest"))
+            model = fit_forest(self.train, self.seed)
+            if self.store:
+                model.save(self.store.new("purchase_forest"))
+                self.store.publish()
+            return model
+        return self._once("forest", make)
 
     def tree_predictions(self) -> DataFrame:
         scored = self.tree().transform(self._tree_data(self.test, TREE_FEATURES))
@@ -212,8 +243,8 @@ class ListingModels:
         checkpointed as soon as it is fitted, so no ensemble is held in memory; the
         ensemble score is their mean."""
         def make():
-            bins = self.bins()
-            train = self._tree_data(self.train, BAGGING_FEATURES).select("features", "label").persist()
+            bins = location_bins(self.data)
+            train = tree_rows(self.train, BAGGING_FEATURES, seed=self.seed).select("features", "label").persist()
             test = self._tree_data(self.test, BAGGING_FEATURES).select("ID", "features")
 
             def member(kind: str, i: int) -> DataFrame:
@@ -413,8 +444,8 @@ def price_area_series(spark: SparkSession, data_dir: str, location: int = 1) ->
                      F.concat(F.col("size").cast("int").cast("string"), F.lit(" BHK")).alias("bhk"))
 
 
-def _models(spark: SparkSession, data_dir: str) -> ListingModels:
-    return ListingModels.from_listings(_listings(spark, data_dir))
+def _models(spark: SparkSession, data_dir: str, model_root: str | None = None) -> ListingModels:
+    return ListingModels.from_listings(_listings(spark, data_dir), store=TableSet(spark, model_root) if model_root else None)
 
 
 def fit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,26 +493,30 @@ def fit_purchase_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).tree_predictions()
 
 
-def fit_purchase_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """100-tree forest probabilities and predictions for the test listings."""
-    return _models(spark, data_dir).forest_predictions()
+def fit_purchase_forest(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """100-tree forest probabilities and predictions for the test listings. The forest
+    stored under ``model_root``, if given, is used or else put there."""
+    return _models(spark, data_dir, model_root).forest_predictions()
 
 
-def purchase_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importances of the purchase forest under its own feature names."""
-    return spark.createDataFrame(_models(spark, data_dir).forest_importances(),
+def purchase_feature_importances(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """Impurity importances of the purchase forest under its own feature names. The forest
+    stored under ``model_root``, if given, is used or else put there."""
+    return spark.createDataFrame(_models(spark, data_dir, model_root).forest_importances(),
                                  "feature string, importance double")
 
 
-def purchase_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual versus predicted purchase decision of the forest, zero cells included."""
-    pred = _models(spark, data_dir).forest_predictions()
+def purchase_confusion_matrix(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """Actual versus predicted purchase decision of the forest, zero cells included. The forest
+    stored under ``model_root``, if given, is used or else put there."""
+    pred = _models(spark, data_dir, model_root).forest_predictions()
     return confusion_matrix(pred, "buying_decision", "predicted", labels=[0, 1])
 
 
-def purchase_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and support of the forest per purchase label."""
-    pred = _models(spark, data_dir).forest_predictions()
+def purchase_classification_report(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """Precision, recall, F1 and support of the forest per purchase label. The forest
+    stored under ``model_root``, if given, is used or else put there."""
+    pred = _models(spark, data_dir, model_root).forest_predictions()
     return classification_report(pred, "buying_decision", "predicted", labels=[0, 1])
 
 
