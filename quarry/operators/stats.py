@@ -6,13 +6,12 @@ than with a window that would send a whole group to one task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import rank_within
-
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -52,31 +51,51 @@ def table_profile(df: DataFrame, approximate: bool = False) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def ordered_values(df: DataFrame, col: str, positions: Sequence[int], buckets: int = 4096) -> dict[int, float]:
+    """The values of ``col`` at 0-based ``positions`` in ascending order, without a sort.
+
+    The range that holds a position is cut into ``buckets`` by value, and one pass counts the
+    rows of each with their smallest and largest value. The position then lies in one bucket,
+    whose range is narrower by that factor, until a range holds a single value. A value that
+    many rows share is only counted. Positions must be below the number of values; NULL and
+    NaN aren't values."""
+    x = _c(col).cast("double")
+    values = df.select(x.alias("x")).where(x.isNotNull() & ~F.isnan(x))
+    low, high = values.agg(F.min("x"), F.max("x")).first()
+    ranges = {p: (0, low, high) for p in positions}  # rows before the range, its first and last value
+    while wide := sorted({r for r in ranges.values() if r[1] < r[2]}):
+        which = bucket = F.lit(None)
+        for i, (_, lo, hi) in enumerate(wide):
+            half = 0.5 if math.isinf(hi - lo) else 1.0
+            part = (F.col("x") * half - lo * half) / (hi * half - lo * half)
+            inside = F.col("x").between(lo, hi)
+            which = F.when(inside, i).otherwise(which)
+            bucket = F.when(inside, F.least(F.floor(part * buckets), F.lit(buckets - 1))).otherwise(bucket)
+        counts = (values.select("x", which.alias("which"), bucket.alias("bucket")).where("which is not null")
+                  .groupBy("which", "bucket").agg(F.count(F.lit(1)), F.min("x"), F.max("x")).orderBy("which", "bucket").collect())
+        for p, found in ranges.items():
+            if found not in wide:
+                continue
+            before = found[0]
+            for i, _, n, lo, hi in counts:
+                if wide[i] == found:
+                    if p < before + n:
+                        ranges[p] = (before, lo, hi)
+                        break
+                    before += n
+    return {p: lo for p, (_, lo, _) in ranges.items()}
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> Column:
-    """Linearly interpolated quantiles (position (n-1)p counted from 0) as one scalar
-    struct column with fields ``p0``, ``p1``, ... in the order of ``probs``.
-
-    The values are numbered in sorted order with :func:`rank_within` (a distributed sort,
-    no single-task buffer of all values); only the neighbours of each position are
-    kept, and the interpolation is a one-row aggregate evaluated once as a scalar
-    subquery."""
-    values = df.select(_c(col).cast("double").alias("__x")).filter(F.col("__x").isNotNull())
-    ranked = rank_within(values, ["__x"], (), name="__r")
-    n = values.select(F.count(F.lit(1))).scalar()
-    marks = [F.col("__r"), F.col("__x")]
-    aggs, fields = [], []
-    for i, p in enumerate(probs):
-        pos = (n - 1) * F.lit(float(p))
-        marks += [(F.col("__r") == F.floor(pos)).alias(f"__islo{i}"),
-                  (F.col("__r") == F.ceil(pos)).alias(f"__ishi{i}"),
-                  (pos - F.floor(pos)).alias(f"__frac{i}")]
-        aggs += [F.max(F.when(F.col(f"__islo{i}"), F.col("__x"))).alias(f"__lo{i}"),
-                 F.max(F.when(F.col(f"__ishi{i}"), F.col("__x"))).alias(f"__hi{i}"),
-                 F.max(f"__frac{i}").alias(f"__f{i}")]
-        lo_v, hi_v, frac = F.col(f"__lo{i}"), F.col(f"__hi{i}"), F.col(f"__f{i}")
-        fields.append((lo_v + (hi_v - lo_v) * frac).alias(f"p{i}"))
-    # positions are marked in a projection: aggregates may not take a scalar subquery
-    return ranked.select(*marks).agg(*aggs).select(F.struct(*fields)).scalar()
+    """Linearly interpolated quantiles (position (n-1)p counted from 0) as one struct column
+    with fields ``p0``, ``p1``, ... in the order of ``probs``; NULL if there are no values."""
+    n = df.where(_c(col).isNotNull() & ~F.isnan(_c(col).cast("double"))).count()
+    if not n:
+        return F.struct(*[F.lit(None).cast("double").alias(f"p{i}") for i in range(len(probs))])
+    at = [(n - 1) * float(p) for p in probs]
+    found = ordered_values(df, col, sorted({f(a) for a in at for f in (math.floor, math.ceil)}))
+    return F.struct(*[F.lit(found[math.floor(a)] + (found[math.ceil(a)] - found[math.floor(a)]) * (a - math.floor(a))).alias(f"p{i}")
+                      for i, a in enumerate(at)])
 
 
 def quantiles_row(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:

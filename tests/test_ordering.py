@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators.features import (extend_dictionary, first_seen_dictionary,
                                        sorted_dictionary, split_stratified, stratified_folds)
 from quarry.operators.ordering import contiguous_folds, rank_within, with_row_number
-from quarry.operators.stats import exact_quantiles, iqr_bounds
+from quarry.operators.stats import exact_quantiles, iqr_bounds, ordered_values
 
 
 def skewed(spark, n=2003):
@@ -112,3 +113,16 @@ def test_quantiles_interpolate_like_linear_rule(spark):
         lo, frac = int(pos), pos - int(pos)
         want = s[lo] + (s[min(lo + 1, len(s) - 1)] - s[lo]) * frac
         assert abs(got - want) < 1e-9
+
+
+def test_ordered_values_without_a_sort(spark):
+    rng = np.random.default_rng(5)
+    values = np.concatenate([np.full(3000, 7.5), rng.lognormal(0, 6, 2000), -rng.lognormal(0, 6, 500), [-1.7e308, 1.7e308, 5e-324, 0.0]])
+    rng.shuffle(values)
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "x double").repartition(5)
+    for buckets in (4, 4096):
+        at = [0, 1, 499, 500, 1500, len(values) // 2, len(values) - 2, len(values) - 1]
+        got = ordered_values(df, "x", at, buckets)
+        assert [got[p] for p in at] == np.sort(values)[at].tolist()
+    empty = spark.range(1).select(exact_quantiles(df.limit(0), "x", [0.5]).alias("q")).first().q
+    assert empty.p0 is None
