@@ -10,7 +10,6 @@ combination of the text features for future years.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,18 +28,16 @@ from quarry.operators.relational import drop_rare_classes, scenario_grid
 from quarry.operators.stats import rate_against_group, with_group_mean, rate_against_mean
 from quarry.session import materialize, scratch_path
 from quarry.sources.files import write_csv
+from quarry.sources.stored import StoredTable
+from quarry.sources.table_set import TableSet
 from quarry.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 GROUP_KEY = ["Type", "SubmissionType", "Sub_Class"]
 TEXT_FEATURES = ["Therapeutic_Class", "Type", "SubmissionType", "Sub_Class"]
 FEATURES = [*TEXT_FEATURES, "Year"]
 RATINGS = ["high", "low", "medium"]
 FUTURE_YEARS = (2025,)
 SEED = 42
-PREDICTION_SCHEMA = ("Therapeutic_Class string, Type string, SubmissionType string, "
-                     "Sub_Class string, Year bigint, predicted_rating string")
 
 
 @dataclass
@@ -235,11 +232,6 @@ def cross_validate(pruned: DataFrame, dicts: dict[str, DataFrame], k: int = 5, s
 
     results = run_parallel([lambda f=f: one(f) for f in range(k)], max_workers)
     folds.unpersist()
-    accs = [a for _, _, a in results if a is not None]
-    if accs:
-        mean = sum(accs) / len(accs)
-        log.info("rating forest folds: mean accuracy %.4f, deviation %.4f", mean,
-                 (sum((a - mean) ** 2 for a in accs) / len(accs)) ** 0.5)
     return pruned.sparkSession.createDataFrame(results, "fold int, n_test bigint, accuracy double")
 
 
@@ -253,8 +245,7 @@ class Forecast:
 
 
 def forecast(approvals: DataFrame, years: Sequence[int] = FUTURE_YEARS,
-             settings: ForestSettings = ForestSettings(), with_cv: bool = True,
-             predictions_path: str | None = None) -> Forecast:
+             settings: ForestSettings = ForestSettings(), with_cv: bool = True) -> Forecast:
     """Rate, prune, encode, split, fit, evaluate, then score every observed combination
     of the text features for each future year. Future years get codes after the known
     ones."""
@@ -266,9 +257,7 @@ def forecast(approvals: DataFrame, years: Sequence[int] = FUTURE_YEARS,
     grid = scenario_grid(wf.pruned, TEXT_FEATURES, years)
     future = RatingModel(model.model, {**wf.dicts, "Year": extend_dictionary(wf.dicts["Year"], years)},
                          model.max_bins)
-    scored = future.predict(grid).select(*TEXT_FEATURES, "Year", "predicted_rating")
-    if predictions_path:
-        write_csv(scored, predictions_path)
+    scored = materialize(future.predict(grid).select(*TEXT_FEATURES, "Year", "predicted_rating"))
     return Forecast(scored, report, cm, folds, importances(model.model, FEATURES))
 
 
@@ -383,10 +372,14 @@ def approval_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_matrix(pred, "filed_rating", "predicted_rating")
 
 
-def cross_validate_rating_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of the weighted rating forest on each of five stratified folds."""
+def cross_validate_rating_forest(spark: SparkSession, data_dir: str, summary_root: str | None = None) -> DataFrame:
+    """Accuracy of the weighted rating forest on each of five stratified folds. Their mean and
+    population deviation are stored as a table at ``summary_root`` (or in a fresh folder under
+    the checkpoint directory)."""
     pruned = prune_rare_ratings(spark, data_dir)
-    return cross_validate(pruned, feature_dictionaries(pruned))
+    folds = cross_validate(pruned, feature_dictionaries(pruned))
+    StoredTable(spark, summary_root or scratch_path(spark, "rating-folds")).replace(fold_summary(folds))
+    return folds
 
 
 def fold_summary(folds: DataFrame) -> DataFrame:
@@ -413,15 +406,18 @@ def forecast_report(report: DataFrame, folds: DataFrame) -> DataFrame:
             .unionByName(rows(summary, F.lit("deviation"), "sd_accuracy", F.lit(None))))
 
 
-def write_forecast(fc: Forecast, out_dir: str) -> None:
-    """Predictions, hold-out report, confusion matrix and fold accuracies as CSV files
-    with headers under ``out_dir``."""
-    write_csv(fc.predictions, f"{out_dir}/predictions")
-    write_csv(fc.report, f"{out_dir}/holdout_report")
-    write_csv(fc.confusion, f"{out_dir}/confusion_matrix")
+def write_forecast(fc: Forecast, out_dir: str) -> TableSet:
+    """Predictions, hold-out report, confusion matrix and fold accuracies as CSV files with
+    headers in the :class:`TableSet` at ``out_dir``, replacing those of an earlier forecast all
+    at once."""
+    files = TableSet(fc.predictions.sparkSession, out_dir)
+    parts = {"predictions": fc.predictions, "holdout_report": fc.report, "confusion_matrix": fc.confusion}
     if fc.folds is not None:
-        write_csv(fc.folds, f"{out_dir}/fold_accuracy")
-        write_csv(fold_summary(fc.folds), f"{out_dir}/fold_summary")
+        parts |= {"fold_accuracy": fc.folds, "fold_summary": fold_summary(fc.folds)}
+    for name, df in parts.items():
+        write_csv(df, files.new(name))
+    files.publish()
+    return files
 
 
 def forecast_approval_ratings(spark: SparkSession, data_dir: str,
@@ -432,13 +428,8 @@ def forecast_approval_ratings(spark: SparkSession, data_dir: str,
     folds with their mean and deviation) are written as CSV under ``out_dir`` (or a
     fresh folder under the checkpoint directory)."""
     fc = forecast(_approvals(spark, data_dir), years, with_cv=with_cv)
-    target = out_dir or scratch_path(spark, "approval-forecast")
-    write_forecast(fc, target)
-    if fc.folds is not None:
-        row = fold_summary(fc.folds).collect()[0]
-        log.info("rating forest folds: mean accuracy %.4f, deviation %.4f",
-                 row.mean_accuracy, row.sd_accuracy)
-    return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(f"{target}/predictions")
+    write_forecast(fc, out_dir or scratch_path(spark, "approval-forecast"))
+    return fc.predictions
 
 
 def approval_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:

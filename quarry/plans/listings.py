@@ -29,7 +29,8 @@ from quarry.operators.models import (FoldMoments, LinearClassifier, assemble, fi
 from quarry.operators.stats import (approx_quantiles, correlation_matrix, describe_categorical,
                                     filter_group_sigma, filter_iqr, filter_ratio, iqr_bounds,
                                     table_profile)
-from quarry.session import materialize
+from quarry.session import materialize, scratch_path
+from quarry.sources.stored import StoredTable
 from quarry.sources.table_set import TableSet
 from quarry.sources.tables import read_table
 
@@ -285,10 +286,10 @@ class ListingModels:
         return out.withColumn("predicted", majority_vote(
             [F.col("vote_trees"), F.col("vote_logistic"), F.col("vote_forests")]))
 
-    def comparison(self) -> DataFrame:
+    def comparison(self, members: int = 10) -> DataFrame:
         preds = {"logistic": self.linear_predictions("logistic"), "svm": self.linear_predictions("svm"),
                  "naive_bayes": self.nb_predictions(), "tree": self.tree_predictions(),
-                 "forest": self.forest_predictions(), "voting": self.voting()}
+                 "forest": self.forest_predictions(), "voting": self.voting(members)}
         parts = [accuracy(p, "buying_decision", "predicted").select(F.lit(m).alias("model"), "n_test", "accuracy")
                  for m, p in preds.items()]
         out = parts[0]
@@ -448,9 +449,13 @@ def _models(spark: SparkSession, data_dir: str, model_root: str | None = None) -
     return ListingModels.from_listings(_listings(spark, data_dir), store=TableSet(spark, model_root) if model_root else None)
 
 
-def fit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares coefficients of total price on the five base features."""
-    return _models(spark, data_dir).price_fit().terms(spark)
+def fit_price_regression(spark: SparkSession, data_dir: str, split_root: str | None = None) -> DataFrame:
+    """Least-squares coefficients of total price on the five base features. Which listings it
+    was fitted on is stored as a table (ID, is_test) at ``split_root`` (or in a fresh folder
+    under the checkpoint directory)."""
+    models = _models(spark, data_dir)
+    StoredTable(spark, split_root or scratch_path(spark, "listing-split")).replace(models.data.select("ID", "is_test"))
+    return models.price_fit().terms(spark)
 
 
 def predict_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,9 +468,15 @@ def price_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_metrics(_models(spark, data_dir).price_predictions(), "total_price", "predicted_price")
 
 
-def cross_validate_price_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """R-squared of the price model on each of five contiguous folds."""
-    return cross_validated_r2(_clean(spark, data_dir), k)
+def cross_validate_price_regression(spark: SparkSession, data_dir: str, k: int = 5,
+                                    summary_root: str | None = None) -> DataFrame:
+    """R-squared of the price model on each of five contiguous folds. Their mean and population
+    deviation are stored as a table at ``summary_root`` (or in a fresh folder under the
+    checkpoint directory)."""
+    folds = materialize(cross_validated_r2(_clean(spark, data_dir), k))
+    StoredTable(spark, summary_root or scratch_path(spark, "price-folds")).replace(
+        folds.agg(F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("sd_r2")))
+    return folds
 
 
 def fit_purchase_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,14 @@ def _history(ingredients: DataFrame, shortages: DataFrame, days: Sequence[dt.dat
                                "last_year": F.log1p("past_one"), "makers": F.log1p("n_makers")})
 
 
+def years_before(day: dt.date, years: int) -> dt.date:
+    """The same day so many years earlier; 28 February where a year has no 29th."""
+    try:
+        return day.replace(year=day.year - years)
+    except ValueError:
+        return day.replace(year=day.year - years, day=28)
+
+
 def shortage_risk(products: DataFrame, feed: DataFrame, as_of: str = RISK_AS_OF, years: int = 5) -> DataFrame:
     """Per registered ingredient: ``past_shortages`` known on ``as_of``, ``new_shortages`` of
     the year from then on, and ``risk``, the predicted probability of at least one.
@@ -62,7 +70,7 @@ def shortage_risk(products: DataFrame, feed: DataFrame, as_of: str = RISK_AS_OF,
                    .agg(F.approx_count_distinct("Applicant_Full_Name").alias("n_makers")).where(F.col("ingredient").isNotNull()))
     shortages = materialize(posted_shortages(feed))
     then = shortages.where(F.col("known_at") < F.to_timestamp(F.lit(f"{as_of}T00:00:00Z")))
-    learned = _history(ingredients, then, [start.replace(year=start.year - y) for y in range(1, years + 1)])
+    learned = _history(ingredients, then, [years_before(start, y) for y in range(1, years + 1)])
     data = assemble(learned.withColumn("label", (F.col("new") > 0).cast("double")), FEATURES).select("features", "label")
     now = assemble(_history(ingredients, shortages, [start]), FEATURES)
     if data.isEmpty():

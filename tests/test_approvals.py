@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quarry.plans import approvals as A
+from quarry.sources.files import read_csv_typed
+from tests.oracle import spark_rows
 
 
 def approvals_frame(spark, rows):
@@ -79,3 +81,23 @@ def test_forecast_report_joins_holdout_and_folds(spark):
     assert rows["holdout", "high"].recall == 0.5 and rows["holdout", "high"].accuracy is None
     assert rows["folds", "1"].support == 2 and rows["folds", "mean"].accuracy == 0.75
     assert rows["folds", "deviation"].accuracy == 0.25 and rows["folds", "mean"].support is None
+
+
+def test_forecast_files_keep_odd_text_and_are_replaced(spark, tmp_dir):
+    # predictions made up for the test, with text that a CSV file must quote
+    schema = "Therapeutic_Class string, Year bigint, predicted_rating string"
+    for rows in ([("plain", 2025, "low")], [('a "b", c', 2025, "high"), ("two\nlines ", 2026, "low"), ("tail\\", 2025, "medium")]):
+        predictions = spark.createDataFrame(rows, schema)
+        folds = spark.createDataFrame([(0, 5, 0.5), (1, 5, 0.7)], "fold int, n_test bigint, accuracy double")
+        A.write_forecast(A.Forecast(predictions, predictions, predictions, folds, []), tmp_dir)
+        files = A.TableSet(spark, tmp_dir)
+        assert spark_rows(read_csv_typed(spark, files.path("predictions"), schema)) == spark_rows(predictions)
+    summary = read_csv_typed(spark, files.path("fold_summary"), "mean_accuracy double, sd_accuracy double").first()
+    assert abs(summary.mean_accuracy - 0.6) < 1e-9 and abs(summary.sd_accuracy - 0.1) < 1e-9
+
+
+def test_folds_cover_all_rows(spark, sf_small):
+    pruned = A.prune_rare_ratings(spark, sf_small)
+    folds = A.cross_validate(pruned, A.feature_dictionaries(pruned), k=3, settings=A.ForestSettings(n_trees=3)).collect()
+    assert [r.fold for r in folds] == [0, 1, 2] and sum(r.n_test for r in folds) == pruned.count()
+    assert all(0 < r.accuracy <= 1 for r in folds)

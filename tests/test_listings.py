@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from quarry.operators.models import fit_least_squares, fit_least_squares_leave_one_out
 from quarry.operators.stats import filter_group_sigma
 from quarry.plans import listings as L
+from quarry.sources.stored import StoredTable
+from tests.oracle import spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -151,3 +153,22 @@ def test_feature_selection_scores_like_the_fitted_models(spark, sf_small):
     assert sorted(s[1] for s in steps) == sorted(L.PRICE_CANDIDATES)
     best = max(steps, key=lambda s: s[2])
     assert [s[4] for s in steps] == [s[0] <= best[0] for s in steps]
+
+
+def test_split_and_fold_means_are_stored(spark, sf_small, tmp_dir):
+    L.fit_price_regression(spark, sf_small, f"{tmp_dir}/split")
+    assert spark_rows(StoredTable(spark, f"{tmp_dir}/split").read()) == spark_rows(L.split_listings(spark, sf_small).select("ID", "is_test"))
+    folds = [r.r2 for r in L.cross_validate_price_regression(spark, sf_small, summary_root=f"{tmp_dir}/folds").collect()]
+    summary = StoredTable(spark, f"{tmp_dir}/folds").read().first()
+    assert abs(summary.mean_r2 - np.mean(folds)) < 1e-9 and abs(summary.sd_r2 - np.std(folds)) < 1e-9
+
+
+def test_comparison_of_all_models(spark, sf_small):
+    small = L.ListingModels.from_listings(L.read_table(spark, sf_small, "listings"))
+    rows = {r.model: r for r in small.comparison(members=1).collect()}
+    assert rows.keys() == {"logistic", "svm", "naive_bayes", "tree", "forest", "voting"}
+    assert {r.n_test for r in rows.values()} == {small.test.count()}
+    nb = small.nb_predictions().agg(F.avg((F.col("predicted") == F.col("buying_decision")).cast("double"))).first()[0]
+    assert abs(rows["naive_bayes"].accuracy - nb) < 1e-12
+    votes = small.voting(1).where("predicted != CAST(vote_trees + vote_logistic + vote_forests >= 2 AS INT)")
+    assert votes.isEmpty()
