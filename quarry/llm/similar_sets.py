@@ -27,6 +27,7 @@ from quarry.llm.tables import read_corpus_table, stored
 from quarry.llm.words import mix, ngram_hashes, word_hashes
 
 _GROUPS = 64
+_CLOSE = 256  # groups of the first bound, which decides whose texts travel
 _MEMBERS = 8 << 20  # n-grams, of 8 bytes each, of the sets in one part of a group
 _LEAF = 64  # points of a leaf, and children of a node
 
@@ -55,6 +56,19 @@ def _points(sets: list[np.ndarray], groups: int = _GROUPS, skipped_bits: int = 0
     return out
 
 
+def packed_points(points: np.ndarray) -> list[bytes]:
+    """Each row of counts in one byte per count, or in four if one needs them."""
+    narrow, large = points.astype(np.uint8), points.max(axis=1, initial=0) > 255
+    return [(p.astype(np.uint32) if wide else n).tobytes() for p, n, wide in zip(points, narrow, large)]
+
+
+def unpacked_points(packed: list[bytes], groups: int) -> np.ndarray:
+    """The counts of :func:`packed_points`, in one byte each if all of them are."""
+    if all(len(p) == groups for p in packed):
+        return np.frombuffer(b"".join(packed), np.uint8).reshape(-1, groups)
+    return np.array([np.frombuffer(p, np.uint8 if len(p) == groups else np.uint32) for p in packed], np.uint32)
+
+
 def enough(total: np.ndarray, percent: int) -> np.ndarray:
     """The least overlap of two sets with ``total`` members together and that similarity."""
     return -(-percent * total // (100 + percent))
@@ -146,7 +160,7 @@ def _described(width: int, percent: int, levels: np.ndarray):
                 yield pa.record_batch([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)),
-                    pa.array([p.astype(np.uint16).tobytes() for p in _points(sets)], pa.binary()),
+                    pa.array(packed_points(_points(sets, _CLOSE)), pa.binary()),
                     pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n", "set_id", "point", "firsts"])
     return run
 
@@ -220,7 +234,7 @@ def _possible_links(percent: int):
         order = np.lexsort((ids, blocks))
         order = order[np.concatenate([[True], (blocks[order][1:] != blocks[order][:-1]) | (ids[order][1:] != ids[order][:-1])])]
         blocks, ids = blocks[order], ids[order]
-        points = np.frombuffer(b"".join(columns[2].to_pylist()), np.uint16).reshape(-1, _GROUPS)[order]
+        points = unpacked_points(columns[2].to_pylist(), _CLOSE)[order]
         sizes = points.sum(axis=1, dtype=np.int64)
         known, at = np.unique(ids, return_inverse=True)
         runs = _runs(blocks)
@@ -248,32 +262,25 @@ def _possible_links(percent: int):
     return _whole_blocks(run)
 
 
-def _hashed(width: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                sets = [s.tobytes() for s in _sets(part.column(1), width)]
-                ids = np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)
-                yield pa.record_batch([part.column(0), pa.array(ids), pa.array(sets, pa.binary())], ["block", "set_id", "members"])
-    return run
-
-
-def _true_links(percent: int):
-    """Links between sets that are similar enough, as few as connect them."""
+def _true_links(width: int, percent: int):
+    """Links between the sets of texts that are similar enough, as few as connect them."""
     def run(columns: list[pa.ChunkedArray]) -> Iterator[pa.RecordBatch]:
-        blocks, ids = (c.to_numpy() for c in columns[:2])
-        order = np.lexsort((ids, blocks))
-        order = order[np.concatenate([[True], (blocks[order][1:] != blocks[order][:-1]) | (ids[order][1:] != ids[order][:-1])])]
-        blocks, ids, links = blocks[order], ids[order], []
+        blocks, texts = columns[0].to_numpy(), columns[1]
+        links = []
         for lo, hi in _runs(blocks):
-            sets = [np.frombuffer(columns[2][int(i)].as_buffer(), np.uint64) for i in order[lo:hi]]
-            if hi - lo == 2:
+            sets = {}
+            for at in range(lo, hi, 1000):
+                for s in _sets(texts.slice(at, min(1000, hi - at)), width):
+                    sets.setdefault(xxhash.xxh3_64_intdigest(s.tobytes()), s)
+            ids, sets = np.array(list(sets), np.uint64).view(np.int64), list(sets.values())
+            if len(sets) == 2:
                 shared = len(np.intersect1d(*sets, assume_unique=True))
                 found = [(0, 1)] if shared >= enough(len(sets[0]) + len(sets[1]), percent) else []
-            else:
+            elif len(sets) > 2:
                 found = CountTree(_points(sets), percent, _overlaps(sets, percent)).forest()
-            links += [(ids[lo + i], ids[lo + j]) for i, j in found]
+            else:
+                found = []
+            links += [(ids[i], ids[j]) for i, j in found]
         if links:
             yield pa.record_batch([pa.array(np.array(c, np.int64)) for c in zip(*links)], ["a", "b"])
     return _whole_blocks(run)
@@ -329,15 +336,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, most:
     groups = components(possible)
     described = groups.join(distinct.select(F.col("set_id").alias("node"), F.col("doc_id").alias("of"), "n"), "node")
     sizes = parts_of_groups(described, most)
-    wanted = described.select("of", "component").distinct()
-    members = (rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("component", "text")
-               .mapInArrow(_hashed(width), "block long, set_id long, members binary"))
-    part = F.pmod(F.col("set_id"), F.col("parts"))
+    part = F.pmod(F.col("node"), F.col("parts"))
     meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.when(
-        F.col("parts") == 1, F.col("block")).otherwise(F.xxhash64("block", F.least(part, other), F.greatest(part, other))))
-    links = (members.join(sizes.withColumnRenamed("component", "block"), "block")
-             .select(F.explode(meetings).alias("block"), "set_id", "members")
-             .repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(_true_links(percent), "a long, b long"))
+        F.col("parts") == 1, F.col("component")).otherwise(F.xxhash64("component", F.least(part, other), F.greatest(part, other))))
+    wanted = described.join(sizes, "component").select("of", F.explode(meetings).alias("block"))
+    # texts travel rather than their sets, which are larger and can't be compressed
+    links = (rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("block", "text")
+             .repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(_true_links(width, percent), "a long, b long"))
     linked = components(links)
     grouped = (sets.select("doc_id", "n", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))

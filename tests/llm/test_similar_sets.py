@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from quarry.llm.components import components, labels
-from quarry.llm.similar_sets import CountTree, _overlaps, _points, linked_documents, parts_of_groups, similar_documents
+from quarry.llm.similar_sets import (CountTree, _overlaps, _points, _possible_links, linked_documents, packed_points,
+                                     parts_of_groups, similar_documents, unpacked_points)
 from tests.llm.rows import ODD, documents, frame
 
 
@@ -89,3 +91,15 @@ def test_components(spark):
     for n in {x for a, b in links if a != b for x in (a, b)}:
         members.setdefault(want[n], []).append(names[n])
     assert got == {n: min(m) for m in members.values() for n in m}
+
+
+def test_large_counts_keep_their_link():
+    rng = np.random.RandomState(4)
+    a = rng.randint(70_000, 90_000, 256)
+    points = np.stack([a, a + rng.randint(0, 900, 256), rng.randint(0, 200, 256)])
+    packed = packed_points(points)
+    assert [len(p) for p in packed] == [1024, 1024, 256]
+    assert (unpacked_points(packed, 256) == points).all() and (unpacked_points(packed[2:], 256) == points[2:]).all()
+    batch = pa.record_batch([pa.array([5, 5, 5]), pa.array([1, 2, 3]), pa.array(packed, pa.binary())], ["block", "set_id", "point"])
+    links = [tuple(r.values()) for b in _possible_links(95)(iter([batch])) for r in b.to_pylist()]
+    assert links == [(2, 1)]
