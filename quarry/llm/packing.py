@@ -104,18 +104,19 @@ def _large_pieces(counts: dict[int, int], capacity: int, groups: int) -> list[Al
     return packed
 
 
-def plan_packing(counts: dict[int, int], capacity: int, groups: Sequence[int] = (16, 64, 0)) -> list[Alike]:
-    """Sequences for ``counts[length]`` pieces of each length: the shortest of the plans with
-    these numbers of groups of large pieces. Without groups, all pieces are best-fitted."""
-    return min((_plan(counts, capacity, g) for g in groups), key=lambda plan: sum(alike.n for alike in plan))
+def plan_packing(counts: dict[int, int], capacity: int, groups: int = 64,
+                 large: Sequence[float] = (0.5, 0.4, 0.2)) -> list[Alike]:
+    """Sequences for ``counts[length]`` pieces of each length: the shortest of the plans that
+    take pieces over these shares of a sequence for ``large``."""
+    return min((_plan(counts, capacity, groups, share) for share in large), key=lambda plan: sum(alike.n for alike in plan))
 
 
-def _plan(counts: dict[int, int], capacity: int, groups: int, large: float = 0.2) -> list[Alike]:
+def _plan(counts: dict[int, int], capacity: int, groups: int, large: float) -> list[Alike]:
     """Pieces longer than the share ``large`` of a sequence go first, by linear grouping; all
     others, longest first, go where they leave the least room."""
     counts = {length: n for length, n in counts.items() if n}
     big = {length: n for length, n in counts.items() if large * capacity < length < capacity}
-    started = _large_pieces(big, capacity, groups) if groups else []
+    started = _large_pieces(big, capacity, groups)
     rest = {length: big.get(length, n) for length, n in counts.items()}
     by_room: list[list[Alike]] = [[] for _ in range(capacity + 1)]
     for alike in started:

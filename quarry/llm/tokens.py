@@ -3,8 +3,8 @@
 Both supported kinds of vocabulary split a text before each single space, so the ids of a
 text are the ids of its pieces in order. Pieces repeat far more often than texts: each
 worker remembers the ids of pieces it has met and only new pieces reach the tokenizer.
-Texts whose white space is unusual are encoded whole, so the ids always equal those of
-the whole text."""
+Texts whose white space is unusual, or that may hold the name of a special token, are
+encoded whole, so the ids always equal those of the whole text."""
 
 from __future__ import annotations
 
@@ -50,12 +50,14 @@ class _Known(dict):
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, without adding special tokens. The
+    name of a special token in a text becomes its id, as the library does by default."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # what names of special tokens begin with, up to their first letter
+        self.special = {re.match(r"[^A-Za-z]*", t.content)[0] for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.model = self.tokenizer.model
         self.drops_space = self.whole("a b") == self.whole("a  b")
         self.space = "" if self.drops_space else chr(_BYTE_SIGNS[32])  # what stands for a space before a word
@@ -70,6 +72,8 @@ class PieceEncoder:
         """The pieces of ``text``, or None if it must be encoded whole. A piece stands for
         itself after one space, unless it starts with a line feed or, at the start of a
         text, a carriage return."""
+        if any(mark in text for mark in self.special):
+            return None
         if self.drops_space:
             return None if any(c in text for c in _SEPARATORS) else text.split()
         if text[0] in " \n" or text[-1] in " \n" or any(c in text for c in _ODD_SPACE):

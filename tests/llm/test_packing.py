@@ -12,7 +12,6 @@ from tests.llm.rows import ODD, documents, frame
 
 def check(rows, texts, capacity):
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = Counter()
     for doc_id, text in texts:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
@@ -57,3 +56,32 @@ def test_plans_are_whole_and_tight():
         used, least = sum(a.n for a in plan), max(halves, sum(k * n for k, n in counts.items()) / 1024)
         print(spread, used, least)
         assert spread == (340, 345) or used <= least * 1.05 + 1
+
+
+def optimum(lengths, capacity):
+    """The fewest sequences, by trying every way to place the pieces."""
+    best = len(lengths)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for j in {r: j for j, r in enumerate(rooms) if r >= lengths[i]}.values():
+            place(i + 1, rooms[:j] + [rooms[j] - lengths[i]] + rooms[j + 1:])
+        place(i + 1, rooms + [capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_small_plans_are_near_the_optimum():
+    rng, more = random.Random(2), 0
+    for _ in range(60):
+        lengths = sorted((rng.randint(1, 20) for _ in range(9)), reverse=True)
+        used = sum(a.n for a in plan_packing(Counter(lengths), 20))
+        more += used - optimum(lengths, 20)
+        assert used <= optimum(lengths, 20) + 1
+    assert more <= 6

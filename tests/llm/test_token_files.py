@@ -11,7 +11,6 @@ from tests.llm.rows import ODD, documents, frame
 
 def expected(texts):
     tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     start, out = 0, []
     for doc_id, text in texts:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
