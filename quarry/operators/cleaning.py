@@ -1,4 +1,4 @@
-"""Projections, filters and missing-value handling."""
+"""Filters by value and missing-value handling."""
 
 from __future__ import annotations
 
@@ -12,36 +12,6 @@ def _c(name: str):
     return F.col(f"`{name}`")
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*[_c(c) for c in cols])
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def lowercase_columns(df: DataFrame) -> DataFrame:
-    return df.toDF(*[c.lower() for c in df.columns])
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns; text that cannot be read becomes NULL instead of failing the job.
-    Integer targets read text through double so '12.0' becomes 12."""
-    out = {}
-    for name, kind in types.items():
-        c = _c(name)
-        if kind in ("int", "integer", "bigint", "long"):
-            out[name] = c.try_cast("double").try_cast(kind)
-        else:
-            out[name] = c.try_cast(kind)
-    return df.withColumns(out)
-
-
 def exclude_value(df: DataFrame, col: str, value) -> DataFrame:
     """Drop rows equal to ``value``; NULL rows are kept."""
     return df.filter(~_c(col).eqNullSafe(F.lit(value)))
@@ -57,34 +27,7 @@ def filter_members(df: DataFrame, members: Mapping[str, Iterable | None]) -> Dat
     return df.filter(cond)
 
 
-def filter_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
-    """Inclusive range; NULL never passes. ``None`` leaves that end open."""
-    c = _c(col)
-    cond = c.isNotNull()
-    if lo is not None:
-        cond = cond & (c >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (c <= F.lit(hi))
-    return df.filter(cond)
-
-
-def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
-
-
-def fill_constants(df: DataFrame, mapping: Mapping[str, object]) -> DataFrame:
-    return df.withColumns({k: F.coalesce(_c(k), F.lit(v)) for k, v in mapping.items()})
-
-
-def fill_from_column(df: DataFrame, col: str, fallback: str) -> DataFrame:
-    return df.withColumn(col, F.coalesce(_c(col), _c(fallback)))
-
-
 def fill_sentinel(df: DataFrame, sentinel: str = "NONE", cols: Sequence[str] | None = None) -> DataFrame:
     """Replace every remaining NULL by ``sentinel``; the filled columns become text."""
     names = list(cols) if cols is not None else df.columns
     return df.withColumns({n: F.coalesce(_c(n).cast("string"), F.lit(sentinel)) for n in names})
-
-
-def with_constant(df: DataFrame, col: str, value) -> DataFrame:
-    return df.withColumn(col, F.lit(value))

@@ -8,13 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in on:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def left_join_chain(base: DataFrame, others: Sequence[DataFrame], on: Sequence[str],
                     suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Left-join ``base`` to each of ``others`` in turn on ``on`` (NULL keys match each
@@ -67,16 +60,6 @@ def drop_rare_classes(df: DataFrame, col: str, min_count: int = 2) -> DataFrame:
     return df.join(keep, df[col].eqNullSafe(keep[col]), "left_semi")
 
 
-def unseen_labels(df: DataFrame, dictionary: DataFrame, col: str,
-                  dict_col: str | None = None) -> DataFrame:
-    """Distinct values of ``col`` missing from ``dictionary`` (NULL equals NULL)."""
-    dc = dict_col or col
-    values = df.select(F.col(col).alias("__v")).distinct()
-    known = dictionary.select(F.col(dc).alias("__k")).distinct()
-    return (values.join(known, values["__v"].eqNullSafe(known["__k"]), "left_anti")
-            .select(F.col("__v").alias(col)))
-
-
 def scenario_grid(df: DataFrame, cols: Sequence[str], years: Iterable[int],
                   year_col: str = "Year") -> DataFrame:
     """Distinct observed combinations of ``cols`` paired with every year in ``years``.
@@ -85,29 +68,3 @@ def scenario_grid(df: DataFrame, cols: Sequence[str], years: Iterable[int],
     ys = sorted(set(int(y) for y in years))
     combos = df.select(*cols).distinct()
     return combos.withColumn(year_col, F.explode(F.array(*[F.lit(y).cast("bigint") for y in ys])))
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """De-duplicate a projection; NULLs compare equal."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def sort_by_measure(df: DataFrame, dim: str, measure: str) -> DataFrame:
-    return df.orderBy(F.col(measure).desc(), F.col(dim).asc())
-
-
-def top_n_groups(df: DataFrame, dim: str, measure: Column, n: int = 10) -> DataFrame:
-    """Rows of the ``n`` groups with the largest ``measure`` (ties by name). The top-n
-    of the per-group aggregate is a single ``TakeOrderedAndProject``; the chosen names
-    are joined back as a semi-join."""
-    best = (df.groupBy(dim).agg(measure.alias("__m"))
-            .orderBy(F.col("__m").desc(), F.col(dim).asc()).limit(n).select(dim))
-    return df.join(best, dim, "left_semi")
-
-
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate by column name, keeping duplicates and filling missing columns."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out

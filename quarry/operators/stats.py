@@ -17,12 +17,6 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
-    """Frequency of each non-NULL value, most frequent first."""
-    return (df.filter(_c(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
-            .orderBy(F.col(name).desc(), _c(col)))
-
-
 def describe_categorical(df: DataFrame, by: str, col: str) -> DataFrame:
     """Per group of ``by``: count of non-NULL ``col``, number of unique values, the most
     frequent value (ties to the smallest) and its frequency. Two partial aggregations."""
@@ -121,13 +115,6 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Seq
         *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def group_stats(df: DataFrame, by: Sequence[str], col: str, prefix: str = "") -> DataFrame:
-    """Per group: non-NULL count, mean and population standard deviation of ``col``."""
-    return df.groupBy(*by).agg(F.count(_c(col)).alias(f"{prefix}n"),
-                               F.avg(_c(col)).alias(f"{prefix}mean"),
-                               F.stddev_pop(_c(col)).alias(f"{prefix}sd"))
-
-
 def with_group_mean(df: DataFrame, by: Sequence[str], col: str, name: str) -> DataFrame:
     """Attach the mean of ``col`` over each ``by`` group; a NULL key part gives NULL.
     The means are a partial aggregate (one row per group) joined back."""
@@ -203,19 +190,6 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
 
 
-def count_distinct_by(df: DataFrame, by: Sequence[str], exprs: dict[str, Column]) -> DataFrame:
-    """Exact distinct counts per group, NULL ignored."""
-    return df.groupBy(*by).agg(*[F.count_distinct(e).alias(n) for n, e in exprs.items()])
-
-
-def count_distinct_if(expr: Column, cond: Column) -> Column:
-    return F.count_distinct(F.when(cond, expr))
-
-
-def sum_flag(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-
 def single_value(c: Column) -> Column:
     """The group's value when its non-NULL values are all equal, NULL when all are NULL,
     otherwise '*'."""

@@ -1,4 +1,4 @@
-"""Model operators on rows made up for the tests."""
+"""Model operators and related rows, on rows made up for the tests."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.models import fit_linear_svm, fit_logistic
+from quarry.operators.relational import filter_related
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +36,10 @@ def test_fit_that_does_not_converge_is_an_error(labelled):
 def test_fits_need_rows(labelled):
     with pytest.raises(ValueError, match="no complete rows"):
         fit_logistic(labelled.limit(0), ["a", "b", "c"], "yes")
+
+
+def test_related_rows_are_kept_once(spark):
+    drugs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "id int, name string")
+    dates = spark.createDataFrame([(1, 5), (1, 6), (2, 1), (None, 9)], "id int, day int")
+    assert [r.name for r in filter_related(drugs, dates, ["id"]).orderBy("name").collect()] == ["a", "b"]
+    assert [r.name for r in filter_related(drugs, dates, ["id"], F.col("day") > 4).collect()] == ["a"]
