@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 _ODD_SPACE = ("\r", "  ", " \n", "\n ", "\n\n")
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")  # white space to Python alone
-_REMEMBERED = 1_400_000  # pieces per worker
+_REMEMBERED = 400_000  # pieces per worker
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]{0,3})")  # letters, then marks other than an apostrophe
 # byte-level vocabularies write bytes that don't print as the characters from 256 on
 _BYTE_SIGNS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
