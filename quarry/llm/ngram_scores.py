@@ -14,19 +14,21 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.llm.tables import read_corpus_table, stored
 from quarry.llm.words import mix, word_hashes
 
 _EDGE = np.uint64(0x5DEECE66D1234567)  # before a text's first word and after its last
 _PRIOR = 40.0  # occurrences of a context that weigh as much as the frequencies after a shorter one
-_BATCH = 6 << 20  # bytes of text, about, whose n-grams are asked for together or owned by one task
+_BATCH = 6 << 20  # bytes of text whose n-grams are asked for together, or owned by one task
+_ROW = 64  # bytes that a text counts for besides its own
 _CODES, _LEAST = 255, -9.0  # steps and lower end of the stored log10 probabilities
 _LOW = np.uint64(0xFFFFFFFF)
 _SLICE = 100_000  # n-grams looked up at a time
@@ -96,6 +98,17 @@ class EliasFano:
         return at
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and the place of each value among them in 32 bits."""
+    order = np.argsort(values).astype(np.int32)
+    values = values[order]
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(first, dtype=np.int32) - 1
+    return values[first], places
+
+
 class Ngrams:
     """The different n-grams of some texts, up to ``order`` words long.
 
@@ -107,18 +120,22 @@ class Ngrams:
     def __init__(self, texts: pa.Array, order: int):
         words, offsets = word_hashes(texts)
         n, lengths = len(offsets) - 1, np.diff(offsets) + 2
-        self.doc = np.repeat(np.arange(n), lengths)
-        starts = np.cumsum(lengths) - lengths
-        self.rank = np.arange(len(self.doc)) - starts[self.doc]
+        self.doc = np.repeat(np.arange(n, dtype=np.int32), lengths)
+        starts = (np.cumsum(lengths) - lengths).astype(np.int32)
+        self.rank = np.arange(len(self.doc), dtype=np.int32) - starts[self.doc]
         tokens = np.full(len(self.doc), _EDGE)
         tokens[(self.rank > 0) & (self.rank < lengths[self.doc] - 1)] = words
-        heads, word = np.unique(tokens, return_inverse=True)
+        del words
+        heads, word = _numbered(tokens)
+        del tokens
         self.keys, self.at, self.hashes = [heads], [word], [heads]
         for k in range(1, order):
-            ends = np.flatnonzero(self.rank >= k)
-            keys, which = np.unique(self.at[-1][ends - 1].astype(np.uint64) << np.uint64(32) | word[ends].astype(np.uint64), return_inverse=True)
-            at = np.full(len(word), -1)
-            at[ends] = which
+            ends = self.rank >= k
+            keys = self.at[-1][np.flatnonzero(ends) - 1].astype(np.uint64)
+            keys <<= np.uint64(32)
+            keys |= word[ends].astype(np.uint64)
+            at = np.full(len(word), -1, np.int32)
+            keys, at[ends] = _numbered(keys)
             self.hashes.append(mix(self.hashes[-1][keys >> np.uint64(32)] * np.uint64(0x9E3779B97F4A7C15) + heads[keys & _LOW]))
             self.keys.append(keys)
             self.at.append(at)
@@ -195,6 +212,23 @@ class NgramTrie:
         return out
 
 
+def _in_batches(limit: int, text: str):
+    """Every row with the name of its batch: the id of its first row. A batch ends before its
+    texts exceed ``limit`` bytes; only a longer text exceeds them, in a batch of its own."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, held = None, 0
+        for batch in batches:
+            names, ids, rows = [], batch.column(0).to_pylist(), batch.column(2)
+            sizes = pc.fill_null(pc.binary_length(rows.field(rows.type.get_field_index(text))), 0)
+            for i, size in zip(ids, sizes.to_pylist()):
+                if name is None or held + size > limit:
+                    name, held = i, 0
+                held += size + _ROW
+                names.append(name)
+            yield pa.record_batch([pa.array(names, pa.int64()), sizes.cast(pa.int64()), *batch.columns], ["name", "size", *batch.schema.names])
+    return run
+
+
 def _packed(values: np.ndarray) -> bytes:
     """The first bytes of all numbers, then the second ones and so on: small numbers compress well."""
     return np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -205,42 +239,35 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _asked(parts: int, order: int):
-    """For each batch and each owner: the n-grams in order and how often they were learned."""
+    """For one batch and each owner: the n-grams in order and how often they were learned."""
     edges = np.array([-(-(p << 64) // parts) for p in range(1, parts)], np.uint64)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch.slice(lo, hi - lo) for batch in batches if batch.num_rows for lo, hi in _runs(batch.column(0).to_numpy()))
-        for name, same in groupby(pieces, lambda piece: piece.column(0)[0].as_py()):
-            table = pa.Table.from_batches(same)
-            grams = Ngrams(table.column(1), order)
-            names, counts = grams.names(), grams.counts(table.column(2).to_numpy())
-            del grams
-            by_name = np.argsort(names)
-            names, counts = names[by_name], counts[by_name]
-            cuts = [0, *np.searchsorted(names, edges).tolist(), len(names)]
-            rows = [(p, name, _packed(np.diff(names[lo:hi], prepend=np.uint64(0))), _packed(counts[lo:hi]))
-                    for p, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-                                  ["part", "name", "ngrams", "counts"])
+    def run(texts: pa.Table) -> pa.Table:
+        grams = Ngrams(texts["text"], order)
+        names, counts = grams.names(), grams.counts(texts["learn"].to_numpy())
+        del grams
+        by_name = np.argsort(names)
+        names, counts = names[by_name], counts[by_name]
+        cuts = [0, *np.searchsorted(names, edges).tolist(), len(names)]
+        rows = [(p, _packed(np.diff(names[lo:hi], prepend=np.uint64(0))), _packed(counts[lo:hi]))
+                for p, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
+        part, ngrams, learned = zip(*rows)
+        return pa.table({"part": pa.array(part, pa.int32()), "name": pa.repeat(texts["name"][0], len(rows)),
+                         "ngrams": pa.array(ngrams, pa.binary()), "counts": pa.array(learned, pa.binary())})
     return run
 
 
-def _runs(values: np.ndarray) -> list[tuple[int, int]]:
-    cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
-    return list(zip(cuts, cuts[1:]))
-
-
 def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts over all batches, for each batch that asked. One row of an owner also has how
     many different words were learned, and how many tokens."""
     asked = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
     if not asked:
         return
-    ngrams = [np.cumsum(_unpacked(row[2]), dtype=np.uint64) for row in asked]
-    cuts = np.cumsum([0, *map(len, ngrams)]).tolist()
-    different, which = np.unique(np.concatenate(ngrams), return_inverse=True)
-    del ngrams
-    total = np.bincount(which, np.concatenate([_unpacked(row[3]) for row in asked])).astype(np.uint64)
+    cuts = np.cumsum([0, *(len(row[2]) // 8 for row in asked)]).tolist()
+    different, which = _numbered(np.concatenate([np.cumsum(_unpacked(row[2]), dtype=np.uint64) for row in asked]))
+    total = np.zeros(len(different), np.uint64)
+    for row, lo, hi in zip(asked, cuts, cuts[1:]):
+        total[which[lo:hi]] += _unpacked(row[3])  # a batch names an n-gram once
     words = total[different & np.uint64(1) == 1]
     for i, (row, lo, hi) in enumerate(zip(asked, cuts, cuts[1:])):
         first = i == 0
@@ -275,26 +302,24 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", order: int =
     end), ``n_known`` (tokens that occur in what was learned), ``train_tokens``,
     ``base_score`` (from counts of single words plus one) and ``score``. A null or empty text
     is just its end. If nothing is learned, all words are equally unlikely. Rows that repeat
-    are scored each for itself. ``docs`` is read several times and must give its rows in one
-    order, as stored tables do.
+    are scored each for itself. ``docs`` is read once and may give its rows in any order.
 
     What follows some words is smoothed with what follows them without the first, down to the
     exact frequency of the word by itself."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("id"), F.col(f"`{text}`").alias("text"),
-                           F.coalesce(learn, F.lit(False)).alias("learn"),
+    numbered = docs.select(F.monotonically_increasing_id().alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                            F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    size, rows = numbered.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
-    together = max(1, _BATCH * rows // max(size, 64 * rows, 1))
+    kept = stored(numbered.mapInArrow(_in_batches(_BATCH, text), StructType([
+        StructField("name", LongType()), StructField("size", LongType()), *numbered.schema.fields])), "texts-to-score")
+    size = kept.agg(F.sum(F.col("size") + _ROW)).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // _BATCH))
-    name = F.col("id") - F.col("id").bitwiseAND(F.lit((1 << 33) - 1)) % together
-    texts = numbered.select(name.alias("name"), "id", "text", "learn")
-    answers = stored(texts.select("name", "text", "learn").mapInArrow(_asked(parts, order), "part int, name long, ngrams binary, counts binary")
+    texts = kept.select("name", "id", F.col("row")[text].alias("text"), "learn")
+    answers = stored(texts.select("name", "text", "learn").groupBy("name").applyInArrow(_asked(parts, order), "part int, name long, ngrams binary, counts binary")
                      .repartitionById(parts, F.col("part"))
                      .mapInArrow(_summed, "name long, part int, counts binary, words long, tokens long"), "ngram-counts")
     words, trained = (n or 0 for n in answers.agg(F.sum("words"), F.sum("tokens")).first())
     sums = (texts.select("name", "id", "text").groupBy("name").cogroup(answers.select("name", "part", "counts").groupBy("name"))
             .applyInArrow(_scored(order, float(trained + words + 1)), "id long, tokens long, known long, base double, score double"))
-    return numbered.select("id", "row").join(sums, "id").select(
+    return kept.select("id", "row").join(sums, "id").select(
         "row", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(trained).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"), "score")
 

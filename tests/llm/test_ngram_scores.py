@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.ngram_scores import EliasFano, _asked, score_texts, text_scores
+from quarry.llm.ngram_scores import EliasFano, _asked, _in_batches, score_texts, text_scores
 from tests.llm.rows import ODD, documents, frame
 
 
@@ -74,10 +74,30 @@ def test_two_words_before_count(spark):
     assert scores[0] > scores[400] + 0.5
 
 
+def test_batches_end_before_their_limit():
+    """A run of long texts, one of them over the limit, among short ones; all made up."""
+    sizes = [10] * 50 + [3000] * 9 + [20_000] + [10] * 50
+    rows = pa.array([{"text": "x" * n} for n in sizes])
+    batches = [pa.record_batch([pa.array(range(i, min(i + 40, len(sizes)))), pa.array([True] * len(rows[i:i + 40])), rows[i:i + 40]],
+                               ["id", "learn", "row"]) for i in range(0, len(sizes), 40)]
+    out = pa.Table.from_batches(_in_batches(8000, "text")(batches))
+    assert out["id"].to_pylist() == list(range(len(sizes)))
+    held = Counter()
+    for name, size in zip(out["name"].to_pylist(), out["size"].to_pylist()):
+        held[name] += size
+    assert sorted(held.values())[-1] == 20_000 and sorted(held.values())[-2] <= 8000 and len(held) <= 8
+
+
+def test_rows_in_changing_order_keep_their_scores(spark):
+    """Made-up texts whose length is their id, read in another order each time."""
+    docs = frame(spark, [(i, "w " * i, "en", "a", i) for i in range(300)]).orderBy(F.rand())
+    got = score_texts(docs, F.lit(True)).select("row.doc_id", "n_tokens").collect()
+    assert len(got) == 300 and all(r.n_tokens == r.doc_id + 1 for r in got)
+
+
 def test_frequent_words_are_sent_once_a_batch():
     texts = pa.array(["the cat the dog " * 5000] * 20)
-    batch = pa.record_batch([pa.array([0] * 20), texts, pa.array([True] * 20)], ["name", "text", "learn"])
-    sent = pa.Table.from_batches(_asked(7, 2)([batch]))
+    sent = _asked(7, 2)(pa.table({"name": [0] * 20, "text": texts, "learn": [True] * 20}))
     assert sum(len(n) // 8 for n in sent["ngrams"].to_pylist()) == 4 + 6  # words and edge; pairs
 
 
