@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.llm.tables import read_corpus_table, stored
 from quarry.llm.words import mix, word_hashes
@@ -212,37 +211,53 @@ class NgramTrie:
         return out
 
 
-def _in_batches(limit: int, text: str):
-    """Every row with the name of its batch: the id of its first row. A batch ends before its
-    texts exceed ``limit`` bytes; only a longer text exceeds them, in a batch of its own."""
+def _in_batches(limit: int):
+    """One compressed row for each batch of texts, named by the id of its first text. A batch
+    ends before its texts exceed ``limit`` bytes; only a longer text exceeds them, in a batch
+    of its own."""
+    def whole(pieces: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, pieces[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(pa.Table.from_batches(pieces).combine_chunks())
+        return pa.record_batch([pa.array([pieces[0].column(0)[0].as_py()], pa.int64()), pa.array([size], pa.int64()),
+                                pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["name", "size", "texts"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, held = None, 0
+        pieces, held = [], 0
         for batch in batches:
-            names, ids, rows = [], batch.column(0).to_pylist(), batch.column(2)
-            sizes = pc.fill_null(pc.binary_length(rows.field(rows.type.get_field_index(text))), 0)
-            for i, size in zip(ids, sizes.to_pylist()):
-                if name is None or held + size > limit:
-                    name, held = i, 0
+            start = 0
+            for i, size in enumerate(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()):
+                if held and held + size > limit:
+                    pieces += [batch.slice(start, i - start)] * (i > start)
+                    yield whole(pieces, held)
+                    pieces, held, start = [], 0, i
                 held += size + _ROW
-                names.append(name)
-            yield pa.record_batch([pa.array(names, pa.int64()), sizes.cast(pa.int64()), *batch.columns], ["name", "size", *batch.schema.names])
+            pieces += [batch.slice(start)] * (batch.num_rows > start)
+        if pieces:
+            yield whole(pieces, held)
     return run
 
 
+def _texts(compressed: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(compressed.as_buffer()).read_all()
+
+
 def _packed(values: np.ndarray) -> bytes:
     """The first bytes of all numbers, then the second ones and so on: small numbers compress well."""
-    return np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    planes = np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _asked(parts: int, order: int):
-    """For one batch and each owner: the n-grams in order and how often they were learned."""
+    """For each batch and each owner: the n-grams in order and how often they were learned."""
     edges = np.array([-(-(p << 64) // parts) for p in range(1, parts)], np.uint64)
 
-    def run(texts: pa.Table) -> pa.Table:
+    def asked(name: pa.Scalar, texts: pa.Table) -> pa.RecordBatch:
         grams = Ngrams(texts["text"], order)
         names, counts = grams.names(), grams.counts(texts["learn"].to_numpy())
         del grams
@@ -252,8 +267,11 @@ def _asked(parts: int, order: int):
         rows = [(p, _packed(np.diff(names[lo:hi], prepend=np.uint64(0))), _packed(counts[lo:hi]))
                 for p, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
         part, ngrams, learned = zip(*rows)
-        return pa.table({"part": pa.array(part, pa.int32()), "name": pa.repeat(texts["name"][0], len(rows)),
-                         "ngrams": pa.array(ngrams, pa.binary()), "counts": pa.array(learned, pa.binary())})
+        return pa.record_batch([pa.array(part, pa.int32()), pa.repeat(name, len(rows)), pa.array(ngrams, pa.binary()),
+                                pa.array(learned, pa.binary())], ["part", "name", "ngrams", "counts"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (asked(name, _texts(texts)) for batch in batches for name, texts in zip(batch.column("name"), batch.column("texts")))
     return run
 
 
@@ -263,8 +281,11 @@ def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     asked = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
     if not asked:
         return
-    cuts = np.cumsum([0, *(len(row[2]) // 8 for row in asked)]).tolist()
-    different, which = _numbered(np.concatenate([np.cumsum(_unpacked(row[2]), dtype=np.uint64) for row in asked]))
+    ngrams = [np.cumsum(_unpacked(row[2]), dtype=np.uint64) for row in asked]
+    cuts = np.cumsum([0, *map(len, ngrams)]).tolist()
+    ngrams = np.concatenate(ngrams)
+    different, which = _numbered(ngrams)
+    del ngrams
     total = np.zeros(len(different), np.uint64)
     for row, lo, hi in zip(asked, cuts, cuts[1:]):
         total[which[lo:hi]] += _unpacked(row[3])  # a batch names an n-gram once
@@ -278,7 +299,8 @@ def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _scored(order: int, total: float):
     """Sums over the tokens of each text, from the texts of a batch and the counts of their n-grams."""
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def run(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _texts(batch["texts"][0])
         grams = Ngrams(texts["text"], order)
         by_name = np.argsort(grams.names())
         counts = np.empty(len(by_name), np.int64)
@@ -308,16 +330,16 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", order: int =
     exact frequency of the word by itself."""
     numbered = docs.select(F.monotonically_increasing_id().alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                            F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    kept = stored(numbered.mapInArrow(_in_batches(_BATCH, text), StructType([
-        StructField("name", LongType()), StructField("size", LongType()), *numbered.schema.fields])), "texts-to-score")
-    size = kept.agg(F.sum(F.col("size") + _ROW)).first()[0] or 0
+    kept = stored(numbered, "rows-to-score")
+    batches = stored(kept.select("id", F.col("row")[text].alias("text"), "learn")
+                     .mapInArrow(_in_batches(_BATCH), "name long, size long, texts binary"), "texts-to-score")
+    size = batches.agg(F.sum("size")).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // _BATCH))
-    texts = kept.select("name", "id", F.col("row")[text].alias("text"), "learn")
-    answers = stored(texts.select("name", "text", "learn").groupBy("name").applyInArrow(_asked(parts, order), "part int, name long, ngrams binary, counts binary")
+    answers = stored(batches.select("name", "texts").mapInArrow(_asked(parts, order), "part int, name long, ngrams binary, counts binary")
                      .repartitionById(parts, F.col("part"))
-                     .mapInArrow(_summed, "name long, part int, counts binary, words long, tokens long"), "ngram-counts")
+                     .mapInArrow(_summed, "name long, part int, counts binary, words long, tokens long"), "ngram-counts", batch_rows=100)
     words, trained = (n or 0 for n in answers.agg(F.sum("words"), F.sum("tokens")).first())
-    sums = (texts.select("name", "id", "text").groupBy("name").cogroup(answers.select("name", "part", "counts").groupBy("name"))
+    sums = (batches.select("name", "texts").groupBy("name").cogroup(answers.select("name", "part", "counts").groupBy("name"))
             .applyInArrow(_scored(order, float(trained + words + 1)), "id long, tokens long, known long, base double, score double"))
     return kept.select("id", "row").join(sums, "id").select(
         "row", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(trained).cast("long").alias("train_tokens"),

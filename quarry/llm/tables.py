@@ -13,13 +13,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int = 2000) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back, so that later
-    steps share one copy that outlives any executor. Rows travel to Python in small batches,
-    as each may hold a long text."""
+    steps share one copy that outlives any executor. Rows travel to Python in small batches
+    of ``batch_rows``, as each may hold a long text."""
     spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
     rows = spark.conf.get(_BATCH_ROWS)
-    spark.conf.set(_BATCH_ROWS, str(min(int(rows), 2000)) if int(rows) > 0 else "2000")
+    spark.conf.set(_BATCH_ROWS, str(min(int(rows), batch_rows) if int(rows) > 0 else batch_rows))
     try:
         df.write.parquet(path)
     finally:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.ngram_scores import EliasFano, _asked, _in_batches, score_texts, text_scores
+from quarry.llm.ngram_scores import EliasFano, _asked, _in_batches, _texts, _unpacked, score_texts, text_scores
 from tests.llm.rows import ODD, documents, frame
 
 
@@ -77,15 +77,14 @@ def test_two_words_before_count(spark):
 def test_batches_end_before_their_limit():
     """A run of long texts, one of them over the limit, among short ones; all made up."""
     sizes = [10] * 50 + [3000] * 9 + [20_000] + [10] * 50
-    rows = pa.array([{"text": "x" * n} for n in sizes])
-    batches = [pa.record_batch([pa.array(range(i, min(i + 40, len(sizes)))), pa.array([True] * len(rows[i:i + 40])), rows[i:i + 40]],
-                               ["id", "learn", "row"]) for i in range(0, len(sizes), 40)]
-    out = pa.Table.from_batches(_in_batches(8000, "text")(batches))
-    assert out["id"].to_pylist() == list(range(len(sizes)))
-    held = Counter()
-    for name, size in zip(out["name"].to_pylist(), out["size"].to_pylist()):
-        held[name] += size
-    assert sorted(held.values())[-1] == 20_000 and sorted(held.values())[-2] <= 8000 and len(held) <= 8
+    texts, n = pa.array(["x" * n for n in sizes]), len(sizes)
+    rows = pa.record_batch([pa.array(range(n)), texts, pa.array([True] * n)], ["id", "text", "learn"])
+    out = pa.Table.from_batches(_in_batches(8000)(rows.slice(i, 40) for i in range(0, n, 40)))
+    parts = [_texts(t) for t in out["texts"]]
+    assert pa.concat_tables(parts).equals(pa.Table.from_batches([rows]))
+    assert out["name"].to_pylist() == [p["id"][0].as_py() for p in parts]
+    held = sorted(sum(map(len, p["text"].to_pylist())) for p in parts)
+    assert held[-1] == 20_000 and held[-2] <= 8000 and len(held) <= 8
 
 
 def test_rows_in_changing_order_keep_their_scores(spark):
@@ -97,8 +96,9 @@ def test_rows_in_changing_order_keep_their_scores(spark):
 
 def test_frequent_words_are_sent_once_a_batch():
     texts = pa.array(["the cat the dog " * 5000] * 20)
-    sent = _asked(7, 2)(pa.table({"name": [0] * 20, "text": texts, "learn": [True] * 20}))
-    assert sum(len(n) // 8 for n in sent["ngrams"].to_pylist()) == 4 + 6  # words and edge; pairs
+    batch = pa.record_batch([pa.array(range(20)), texts, pa.array([True] * 20)], ["id", "text", "learn"])
+    sent = pa.Table.from_batches(_asked(7, 2)(_in_batches(1 << 30)([batch])))
+    assert sum(len(_unpacked(n)) for n in sent["ngrams"].to_pylist()) == 4 + 6  # words and edge; pairs
 
 
 def test_a_large_vocabulary_leaves_scores_exact(spark):
