@@ -20,13 +20,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from quarry.llm.tables import read_corpus_table, stored
 from quarry.llm.words import mix, word_hashes
 
 _EDGE = np.uint64(0x5DEECE66D1234567)  # before a text's first word and after its last
 _PRIOR = 40.0  # occurrences of a context that weigh as much as the frequencies after a shorter one
-_BATCH = 6 << 20  # bytes of text whose n-grams are asked for together, or owned by one task
+_BATCH = 8 << 20  # bytes of text whose n-grams are asked for together, or owned by one task
 _ROW = 64  # bytes that a text counts for besides its own
 _CODES, _LEAST = 255, -9.0  # steps and lower end of the stored log10 probabilities
 _LOW = np.uint64(0xFFFFFFFF)
@@ -139,9 +140,12 @@ class Ngrams:
             self.keys.append(keys)
             self.at.append(at)
 
-    def names(self) -> np.ndarray:
-        """One number for each n-gram, the same in all texts; those of single words are odd."""
-        return np.concatenate([h | np.uint64(1) if k == 0 else h & ~np.uint64(1) for k, h in enumerate(self.hashes)])
+    def names(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """One odd number for each word and an even one of ``bits`` upper bits for each longer
+        n-gram, the same in all texts; and the places of the words, then of the others, by number."""
+        words, longer = self.hashes[0] | np.uint64(1), np.concatenate([np.zeros(0, np.uint64), *self.hashes[1:]])
+        longer &= ~np.uint64((1 << 64 - bits) - 1)
+        return np.concatenate([words, longer]), np.concatenate([np.argsort(words), len(words) + np.argsort(longer, kind="stable")])
 
     def counts(self, learn: np.ndarray) -> np.ndarray:
         """How often each n-gram occurs in the texts where ``learn`` holds."""
@@ -253,65 +257,70 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _asked(parts: int, order: int):
+def _asked(parts: int, order: int, bits: int):
     """For each batch and each owner: the n-grams in order and how often they were learned."""
     edges = np.array([-(-(p << 64) // parts) for p in range(1, parts)], np.uint64)
 
     def asked(name: pa.Scalar, texts: pa.Table) -> pa.RecordBatch:
         grams = Ngrams(texts["text"], order)
-        names, counts = grams.names(), grams.counts(texts["learn"].to_numpy())
-        del grams
-        by_name = np.argsort(names)
-        names, counts = names[by_name], counts[by_name]
-        cuts = [0, *np.searchsorted(names, edges).tolist(), len(names)]
-        rows = [(p, _packed(np.diff(names[lo:hi], prepend=np.uint64(0))), _packed(counts[lo:hi]))
-                for p, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
-        part, ngrams, learned = zip(*rows)
-        return pa.record_batch([pa.array(part, pa.int32()), pa.repeat(name, len(rows)), pa.array(ngrams, pa.binary()),
-                                pa.array(learned, pa.binary())], ["part", "name", "ngrams", "counts"])
+        names, by_name = grams.names(bits)
+        names, counts = names[by_name], grams.counts(texts["learn"].to_numpy())[by_name]
+        n_words, rows = len(grams.keys[0]), []
+        del grams, by_name
+        for longer, start, end in ((False, 0, n_words), (True, n_words, len(names))):
+            shift = np.uint64((64 - bits) * longer)
+            cuts = [start, *(start + np.searchsorted(names[start:end], edges)).tolist(), end]
+            rows += [(p, longer, _packed(np.diff(names[lo:hi] >> shift, prepend=np.uint64(0))), _packed(counts[lo:hi]))
+                     for p, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
+        part, longer, ngrams, learned = zip(*rows)
+        return pa.record_batch([pa.array(part, pa.int32()), pa.repeat(name, len(rows)), pa.array(longer), pa.array(ngrams, pa.binary()),
+                                pa.array(learned, pa.binary())], ["part", "name", "longer", "ngrams", "counts"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (asked(name, _texts(texts)) for batch in batches for name, texts in zip(batch.column("name"), batch.column("texts")))
     return run
 
 
-def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed(bits: int):
     """The counts over all batches, for each batch that asked. One row of an owner also has how
     many different words were learned, and how many tokens."""
-    asked = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
-    if not asked:
-        return
-    ngrams = [np.cumsum(_unpacked(row[2]), dtype=np.uint64) for row in asked]
-    cuts = np.cumsum([0, *map(len, ngrams)]).tolist()
-    ngrams = np.concatenate(ngrams)
-    different, which = _numbered(ngrams)
-    del ngrams
-    total = np.zeros(len(different), np.uint64)
-    for row, lo, hi in zip(asked, cuts, cuts[1:]):
-        total[which[lo:hi]] += _unpacked(row[3])  # a batch names an n-gram once
-    words = total[different & np.uint64(1) == 1]
-    for i, (row, lo, hi) in enumerate(zip(asked, cuts, cuts[1:])):
-        first = i == 0
-        yield pa.record_batch([pa.array([row[1]], pa.int64()), pa.array([row[0]], pa.int32()), pa.array([_packed(total[which[lo:hi]])], pa.binary()),
-                               pa.array([int(np.count_nonzero(words)) * first]), pa.array([int(words.sum()) * first])],
-                              ["name", "part", "counts", "words", "tokens"])
-
-
-def _scored(order: int, total: float):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+        if not asked:
+            return
+        ngrams = [np.cumsum(_unpacked(row[3]), dtype=np.uint64) << np.uint64((64 - bits) * row[2]) for row in asked]
+        cuts = np.cumsum([0, *map(len, ngrams)]).tolist()
+        ngrams = np.concatenate(ngrams)
+        different, which = _numbered(ngrams)
+        del ngrams
+        total = np.zeros(len(different), np.uint64)
+        for row, lo, hi in zip(asked, cuts, cuts[1:]):
+            total[which[lo:hi]] += _unpacked(row[4])  # a batch names an n-gram once
+        words = total[different & np.uint64(1) == 1]
+        for i, (row, lo, hi) in enumerate(zip(asked, cuts, cuts[1:])):
+            first = i == 0
+            yield pa.record_batch([pa.array([row[1]], pa.int64()), pa.array([row[0]], pa.int32()), pa.array([row[2]]),
+                                   pa.array([_packed(total[which[lo:hi]])], pa.binary()),
+                                   pa.array([int(np.count_nonzero(words)) * first]), pa.array([int(words.sum()) * first])],
+                                  ["name", "part", "longer", "counts", "words", "tokens"])
+    return run
+
+
+def _scored(order: int, bits: int, total: float):
     """Sums over the tokens of each text, from the texts of a batch and the counts of their n-grams."""
     def run(batch: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _texts(batch["texts"][0])
         grams = Ngrams(texts["text"], order)
-        by_name = np.argsort(grams.names())
+        by_name = grams.names(bits)[1]
         counts = np.empty(len(by_name), np.int64)
-        parts = answers["part"].to_numpy()
-        counts[by_name] = np.concatenate([_unpacked(answers["counts"][int(i)].as_py()) for i in np.argsort(parts)])
+        in_order = np.lexsort((answers["part"].to_numpy(), answers["longer"].to_numpy()))
+        counts[by_name] = np.concatenate([_unpacked(answers["counts"][int(i)].as_py()) for i in in_order])
         counts = np.split(counts, np.cumsum([len(k) for k in grams.keys])[:-1])
         with tempfile.TemporaryFile() as file:
             likely = np.log10(NgramTrie(grams.keys, counts, total, file).probabilities(grams))
         scored, n = grams.rank > 0, texts.num_rows
         doc, of_word = grams.doc[scored], counts[0][grams.at[0][scored]]
-        return pa.table({"id": texts["id"], "tokens": np.bincount(doc, minlength=n), "known": np.bincount(doc[of_word > 0], minlength=n),
+        return pa.table({"row": texts["row"], "tokens": np.bincount(doc, minlength=n), "known": np.bincount(doc[of_word > 0], minlength=n),
                          "base": np.bincount(doc, np.log10((of_word + 1) / total), n), "score": np.bincount(doc, likely[scored], n)})
     return run
 
@@ -320,30 +329,32 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", order: int =
     """The log10 probability of every whole text of ``docs``, learned from the rows where
     ``learn`` holds. A word is judged by up to ``order - 1`` words before it.
 
-    Every row comes back with all its columns in ``row``, its ``n_tokens`` (words and one
+    Every row comes back with its other columns in ``row``, its ``n_tokens`` (words and one
     end), ``n_known`` (tokens that occur in what was learned), ``train_tokens``,
     ``base_score`` (from counts of single words plus one) and ``score``. A null or empty text
     is just its end. If nothing is learned, all words are equally unlikely. Rows that repeat
     are scored each for itself. ``docs`` is read once and may give its rows in any order.
 
     What follows some words is smoothed with what follows them without the first, down to the
-    exact frequency of the word by itself."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"),
-                           F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    kept = stored(numbered, "rows-to-score")
-    batches = stored(kept.select("id", F.col("row")[text].alias("text"), "learn")
-                     .mapInArrow(_in_batches(_BATCH), "name long, size long, texts binary"), "texts-to-score")
+    exact frequency of the word by itself. Words are told apart by 64 bits; longer n-grams by
+    as many as leave one in 100,000 or fewer with the count of another added to its own."""
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c != text])
+    rows = docs.select(F.monotonically_increasing_id().alias("id"), F.col(f"`{text}`").alias("text"),
+                       F.coalesce(learn, F.lit(False)).alias("learn"), others.alias("row"))
+    batches = stored(rows.mapInArrow(_in_batches(_BATCH), "name long, size long, texts binary"), "texts-to-score")
     size = batches.agg(F.sum("size")).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // _BATCH))
-    answers = stored(batches.select("name", "texts").mapInArrow(_asked(parts, order), "part int, name long, ngrams binary, counts binary")
+    bits = min(63, size.bit_length() + 16)
+    answers = stored(batches.select("name", "texts").mapInArrow(_asked(parts, order, bits), "part int, name long, longer boolean, ngrams binary, counts binary")
                      .repartitionById(parts, F.col("part"))
-                     .mapInArrow(_summed, "name long, part int, counts binary, words long, tokens long"), "ngram-counts", batch_rows=100)
+                     .mapInArrow(_summed(bits), "name long, part int, longer boolean, counts binary, words long, tokens long"), "ngram-counts", batch_rows=100)
     words, trained = (n or 0 for n in answers.agg(F.sum("words"), F.sum("tokens")).first())
-    sums = (batches.select("name", "texts").groupBy("name").cogroup(answers.select("name", "part", "counts").groupBy("name"))
-            .applyInArrow(_scored(order, float(trained + words + 1)), "id long, tokens long, known long, base double, score double"))
-    return kept.select("id", "row").join(sums, "id").select(
-        "row", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(trained).cast("long").alias("train_tokens"),
-        F.col("base").alias("base_score"), "score")
+    schema = StructType([rows.schema["row"], *(StructField(n, LongType()) for n in ("tokens", "known")),
+                         *(StructField(n, DoubleType()) for n in ("base", "score"))])
+    sums = (batches.select("name", "texts").groupBy("name").cogroup(answers.select("name", "part", "longer", "counts").groupBy("name"))
+            .applyInArrow(_scored(order, bits, float(trained + words + 1)), schema))
+    return sums.select("row", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(trained).cast("long").alias("train_tokens"),
+                       F.col("base").alias("base_score"), "score")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def test_rows_in_changing_order_keep_their_scores(spark):
 def test_frequent_words_are_sent_once_a_batch():
     texts = pa.array(["the cat the dog " * 5000] * 20)
     batch = pa.record_batch([pa.array(range(20)), texts, pa.array([True] * 20)], ["id", "text", "learn"])
-    sent = pa.Table.from_batches(_asked(7, 2)(_in_batches(1 << 30)([batch])))
+    sent = pa.Table.from_batches(_asked(7, 2, 50)(_in_batches(1 << 30)([batch])))
     assert sum(len(_unpacked(n)) for n in sent["ngrams"].to_pylist()) == 4 + 6  # words and edge; pairs
 
 
