@@ -67,6 +67,14 @@ def class_coverage(feed: DataFrame, class_lookup: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("with_class") / F.col("presentations"))
 
 
+def protection_ends(exclusivity: DataFrame, patents: DataFrame) -> DataFrame:
+    """The latest exclusivity or patent date of each application; delisted patents don't count."""
+    return (exclusivity.select("Appl_No", parse_date(F.col("Exclusivity_Date")).alias("day"))
+            .unionByName(patents.where(F.coalesce(F.col("Delist_Flag") != "Y", F.lit(True)))
+                         .select("Appl_No", parse_date(F.col("Patent_Expire_Date_Text")).alias("day")))
+            .groupBy("Appl_No").agg(F.max("day").alias("protected_until")))
+
+
 def generic_opportunities(products: DataFrame, exclusivity: DataFrame, patents: DataFrame, feed: DataFrame,
                           as_of: str = AS_OF) -> DataFrame:
     """Brand products without protection after ``as_of`` whose ingredient is in shortage.
@@ -75,10 +83,7 @@ def generic_opportunities(products: DataFrame, exclusivity: DataFrame, patents:
     patents don't count. Discontinued products take no part."""
     sold = products.where(F.coalesce(F.col("Type") != "DISCN", F.lit(True))).withColumn(
         "ingredient", compared(F.col("Ingredient")))
-    protected = (exclusivity.select("Appl_No", parse_date(F.col("Exclusivity_Date")).alias("day"))
-                 .unionByName(patents.where(F.coalesce(F.col("Delist_Flag") != "Y", F.lit(True)))
-                              .select("Appl_No", parse_date(F.col("Patent_Expire_Date_Text")).alias("day")))
-                 .groupBy("Appl_No").agg(F.max("day").alias("protected_until")))
+    protected = protection_ends(exclusivity, patents)
     short = (shortage_episodes(feed).where(F.col("end_day").isNull())
              .groupBy(compared(F.col("ingredient")).alias("ingredient")).agg(F.count(F.lit(1)).alias("open_shortages")))
     makers = sold.where(F.col("Appl_Type") == "A").groupBy("ingredient").agg(
@@ -120,7 +125,7 @@ u AS (SELECT * REPLACE (upper(Generic_Name) AS Generic_Name),
                   THEN left(upper(Generic_Name), length(Generic_Name) - length(Drug_Dosage_Form) - 1)
                   ELSE upper(Generic_Name) END AS ingredient FROM f)"""
 
-_EPISODES_SQL = f"""
+EPISODES_SQL = f"""
 {PRESENTATIONS_SQL},
 d AS (SELECT *, CAST(try_strptime(Date_of_Update, '%m/%d/%Y') AS DATE) AS day FROM u),
 one AS (SELECT * FROM d WHERE Status IS NOT NULL AND day IS NOT NULL
@@ -135,7 +140,7 @@ episodes AS (SELECT Generic_Name, Company_Name, Drug_Dosage_Form, Drug_Strength,
              FROM seen WHERE Status = 'Current' GROUP BY 1, 2, 3, 4, 5, run)"""
 
 SHORTAGE_EPISODES_SQL = f"""
-WITH {_EPISODES_SQL}
+WITH {EPISODES_SQL}
 SELECT Generic_Name, Company_Name, Drug_Dosage_Form, Drug_Strength, start_day, end_day,
        CAST(end_day - start_day AS INTEGER) AS days, updates
 FROM episodes
@@ -157,7 +162,7 @@ FROM b GROUP BY 1
 """
 
 GENERIC_OPPORTUNITIES_SQL = f"""
-WITH {_EPISODES_SQL},
+WITH {EPISODES_SQL},
 p AS (SELECT DISTINCT * REPLACE (upper(trim(Ingredient)) AS Ingredient) FROM (
         SELECT {norm_all(["Appl_No", "Appl_Type", "Product_No", "Ingredient", "Trade_Name", "Type", "Applicant_Full_Name"])}
         FROM products) x WHERE Type IS DISTINCT FROM 'DISCN'),
