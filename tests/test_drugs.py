@@ -72,6 +72,11 @@ def test_exclusivity_table_shuffles_products_for_one_join_and_one_distinct(spark
     assert len([a for a in aggregates if "strength" in a.lower()]) == 1
 
 
+def test_view_shuffles_wide_rows_for_one_join_and_one_distinct(spark, sf_small):
+    aggregates = [a for a in plan(drugs.exclusivity_view_of(spark, sf_small)).splitlines() if "Aggregate [" in a]
+    assert len([a for a in aggregates if "strength" in a.lower()]) == 1
+
+
 def test_gap_ranking_before_filters(spark):
     rows = [("A", "t1", "RX", "A"), ("A", "t2", "RX", "AB"), ("A", "t3", "OTC", "A"),
             ("B", "u1", "RX", "BX"), ("B", "u2", "RX", "BC")]
