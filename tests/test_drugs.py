@@ -77,6 +77,16 @@ def test_view_shuffles_wide_rows_for_one_join_and_one_distinct(spark, sf_small):
     assert len([a for a in aggregates if "strength" in a.lower()]) == 1
 
 
+def test_bucket_counts_count_repeated_products_once(spark):
+    p = frame(spark, "products", [product("1"), product("1"), product("2", Strength="2MG", Approval_Date="Mar 1, 2026"),
+                                  product("3", Strength=None, Approval_Date="Mar 1, 2026")])
+    view = drugs.exclusivity_view(drugs.build_exclusivity_table(p, frame(spark, "exclusivity", []), None, None, "2026-01-01"))
+    counts = drugs.bucket_counts(view)
+    assert {tuple(r) for r in counts.collect()} == {("Expired", 1), ("Expiring Soon", 2)}
+    aggregates = [a for a in plan(counts).splitlines() if "Aggregate [" in a]
+    assert len([a for a in aggregates if "strength" in a.lower()]) == 1
+
+
 def test_gap_ranking_before_filters(spark):
     rows = [("A", "t1", "RX", "A"), ("A", "t2", "RX", "AB"), ("A", "t3", "OTC", "A"),
             ("B", "u1", "RX", "BX"), ("B", "u2", "RX", "BC")]
