@@ -95,6 +95,14 @@ def test_summary_counts_each_drug_once(spark):
     assert [tuple(r) for r in summary.collect()] == [(None, 3, 1, 2)] and "Expand" not in plan(summary)
 
 
+def test_expiring_soon_drops_other_rows_before_the_distinct(spark):
+    p = frame(spark, "products", [product("1"), product("1"), product("2", Strength="2MG", Approval_Date="Mar 1, 2026"),
+                                  product("3", Strength=None, Approval_Date="Mar 1, 2026")])
+    view = drugs.exclusivity_view(drugs.build_exclusivity_table(p, frame(spark, "exclusivity", []), None, None, "2026-01-01"))
+    soon = drugs.kpi_expiring_soon_of(view)
+    assert soon.first()[0] == 2 and "Filter" in plan(soon).split("Aggregate [")[2]
+
+
 def test_gap_ranking_before_filters(spark):
     rows = [("A", "t1", "RX", "A"), ("A", "t2", "RX", "AB"), ("A", "t3", "OTC", "A"),
             ("B", "u1", "RX", "BX"), ("B", "u2", "RX", "BC")]
