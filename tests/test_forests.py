@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import forests
 from quarry.operators.forests import fit_coded_forest
 from quarry.plans import approvals as A
 
@@ -44,3 +45,16 @@ def test_equal_approvals_are_counted_and_scored_once(spark, sf_small):
     assert counts.count() == rows.distinct().count() and counts.agg(F.sum("n_rows")).first()[0] == 50 * rows.count()
     model = A.fit_rating_model(counts, A.feature_dictionaries(rows), A.class_weights(rows, "filed_rating"), A.ForestSettings(n_trees=3))
     assert model.predict(copies).where("predicted_rating IS NOT NULL").count() == copies.count()
+
+
+def test_trees_grow_within_one_job_however_deep(spark, counts):
+    def jobs(depth):
+        spark.sparkContext.setJobGroup(f"depth {depth}", "")
+        fit_coded_forest(counts, ["a", "b", "c"], "label", "n", [1.0, 1.0], n_trees=5, max_depth=depth)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+    assert jobs(2) == jobs(7)
+
+
+def test_many_blocks_grow_the_same_kind_of_forest(counts, monkeypatch):
+    monkeypatch.setattr(forests, "BLOCK_ROWS", 40)
+    test_forest_finds_the_rule_in_a_billion_counted_rows(counts)
