@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import total_price
 from quarry.functions.text import extract_number
+from quarry.operators.deep_forests import DeepForest
 from quarry.operators.features import encode_with
-from quarry.operators.models import LinearFit, assemble, fit_least_squares, probability_of
+from quarry.operators.models import LinearFit, fit_least_squares
 from quarry.plans.drugs import AS_OF
 from quarry.plans.listings import BASE, TREE_FEATURES, clean, fit_forest, measured, valued
 from quarry.session import scratch_path
@@ -32,7 +32,7 @@ def is_upcoming(as_of: str = AS_OF) -> Column:
 class StoredListingModels:
     """The price regression, the purchase forest and the codes of locations and energy ratings."""
     price: LinearFit
-    forest: RandomForestClassificationModel
+    forest: DeepForest
     locations: DataFrame
     ratings: DataFrame
 
@@ -45,14 +45,14 @@ class StoredListingModels:
         store.write("locations", cleaned.locations.select("value", "code"))
         store.write("ratings", cleaned.ratings.select("value", "code"))
         store.write("price_terms", fit_least_squares(table, BASE, "total_price").terms(store.spark))
-        fit_forest(table).save(store.new("purchase_forest"))
+        fit_forest(table).save(store.new("purchase_trees"))
         store.publish()
 
     @classmethod
     def load(cls, store: TableSet) -> "StoredListingModels":
         terms = {r.term: r.coefficient for r in store.read("price_terms").collect()}
         return cls(LinearFit(BASE, [terms[f] for f in BASE], terms["intercept"]),
-                   RandomForestClassificationModel.load(store.path("purchase_forest")),
+                   DeepForest.load(store.spark, store.path("purchase_trees"), TREE_FEATURES),
                    store.read("locations"), store.read("ratings"))
 
     def score(self, listings: DataFrame) -> DataFrame:
@@ -63,10 +63,10 @@ class StoredListingModels:
         for name, codes in (("location", self.locations), ("BER", self.ratings)):
             rows = encode_with(rows, name, codes, "__code").drop(name).withColumnRenamed("__code", name)
         known = F.forall(F.array(*[F.col(f).cast("double") for f in TREE_FEATURES]), lambda v: v.isNotNull())
-        scored = self.forest.transform(assemble(rows, TREE_FEATURES))
+        scored = self.forest.predict(rows, "__yes")
         return scored.select("ID", total_price(F.col("price_per_sqft"), F.col("total_sqft")).alias("asking_price"),
                              self.price.predict().alias("predicted_price"),
-                             F.when(known, probability_of(1)).alias("prob_yes"), "buying_decision")
+                             F.when(known, F.col("__yes")).alias("prob_yes"), "buying_decision")
 
 
 def score_upcoming_listings(spark: SparkSession, data_dir: str, model_root: str | None = None, as_of: str = AS_OF,
@@ -76,6 +76,6 @@ def score_upcoming_listings(spark: SparkSession, data_dir: str, model_root: str
     fitted on all other listings."""
     listings = read_table(spark, data_dir, "listings")
     store = TableSet(spark, model_root or scratch_path(spark, "listing-models"))
-    if refit or not store.exists("purchase_forest"):
+    if refit or not store.exists("purchase_trees"):
         StoredListingModels.fit(listings.where(~is_upcoming(as_of)), store)
     return StoredListingModels.load(store).score(listings.where(is_upcoming(as_of)))
