@@ -76,25 +76,26 @@ def _described(spans: DataFrame) -> DataFrame:
         "named": flag(F.col("before").rlike(r"(?i)(mail|contact|tel|phone|call|card|visa|ip|host)\W*$"))})
 
 
-def _accepted(proposed: DataFrame, max_training: int, precision: float, seed: int) -> DataFrame:
+def _accepted(proposed: DataFrame, precision: float, seed: int) -> DataFrame:
     """The proposed spans that the boosted trees accept.
 
     Proposals that a strict span of their kind covers are the examples to find, all others
-    those to leave. Trees are fitted on three quarters of at most ``max_training`` proposals
-    chosen by hash; on the last quarter, each kind gets the lowest threshold from which up
-    at least the share ``precision`` is right. A kind that never gets there accepts none."""
+    those to leave. Trees are fitted on three quarters of the proposals; on the last quarter,
+    each kind gets the lowest threshold from which up at least the share ``precision`` is right.
+    A kind that never gets there accepts none. Proposals that look the same to the trees are
+    one row with a weight."""
     spans = _described(proposed).withColumn("label", F.col("covered").cast("double"))
     draw = F.xxhash64(F.lit(seed), "hit", "before")
-    sample = stored(spans.orderBy(draw, "hit", "before").limit(max_training)
-                    .select("label", *FEATURES, (F.pmod(draw, F.lit(4)) == 0).alias("kept_back")), "span-sample")
-    if sample.where("not kept_back").agg(F.count_distinct("label")).first()[0] < 2:
+    examples = stored(spans.groupBy("label", *FEATURES, (F.pmod(draw, F.lit(4)) == 0).alias("kept_back"))
+                      .agg(F.count(F.lit(1)).cast("double").alias("n")), "span-examples")
+    if examples.where("not kept_back").agg(F.count_distinct("label")).first()[0] < 2:
         return spans.where("false")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = GBTClassifier(maxIter=12, maxDepth=4, seed=seed).fit(assembler.transform(sample.where("not kept_back")))
+    model = GBTClassifier(maxIter=12, maxDepth=4, seed=seed, weightCol="n").fit(assembler.transform(examples.where("not kept_back")))
     judge = lambda df: model.transform(assembler.transform(df)).withColumn(
         "likely", vector_to_array("probability")[1])
-    bins = (judge(sample.where("kept_back")).groupBy("kind_no", F.floor(F.col("likely") * 50).alias("bin"))
-            .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).collect())
+    bins = (judge(examples.where("kept_back")).groupBy("kind_no", F.floor(F.col("likely") * 50).alias("bin"))
+            .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).collect())
     limits = F.lit(2.0)
     for kind in range(len(KINDS)):
         right = n = 0
@@ -106,8 +107,7 @@ def _accepted(proposed: DataFrame, max_training: int, precision: float, seed: in
     return judge(spans).where(F.col("likely") >= limits)
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", max_training: int = 20_000,
-                       precision: float = 0.99, seed: int = 5) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", precision: float = 0.99, seed: int = 5) -> DataFrame:
     """Spans of personal data in every row of ``docs``: a column ``row`` with its other
     columns, ``base`` with the spans of the strict patterns and ``spans`` with these and the
     accepted ones. A span has ``kind_no`` (its place in KINDS), ``start`` and ``end`` in code
@@ -136,7 +136,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", max_training: int =
         return F.coalesce((back > F.col("start")) | (ahead < F.col("end")), F.lit(False))
 
     hits = stored(hits.withColumn("covered", overlaps(own)).withColumn("taken", overlaps(any_kind)), "spans")
-    added = _accepted(hits.where("not strict"), max_training, precision, seed).where("not taken")
+    added = _accepted(hits.where("not strict"), precision, seed).where("not taken")
     span = F.struct("kind_no", "start", "end")
     parts = [hits.where("strict").select("id", span.alias("span"), F.lit(True).alias("base")),
              added.select("id", span.alias("span"), F.lit(False).alias("base"))]

@@ -1,6 +1,9 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
+from quarry.llm import personal_data as module
 from quarry.llm.personal_data import KINDS, find_personal_data, personal_data
 from tests.llm.rows import ODD, documents, frame
 
@@ -49,3 +52,12 @@ def test_odd_texts(spark):
     assert len(got) == len(rows)
     assert all(tuple(map(tuple, r.base)) in by_id[r.row.doc_id] for r in got)
     assert find_personal_data(frame(spark, [])).count() == 0
+
+
+def test_trees_learn_from_all_proposals(spark, monkeypatch):
+    """The addresses are made up for the test."""
+    kept, stored = {}, module.stored
+    monkeypatch.setattr(module, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    texts = spark.range(24_000).select(F.col("id").alias("doc_id"), F.format_string("mail n%d@example.org or x%d@here", "id", "id").alias("text"))
+    assert find_personal_data(texts).count() == 24_000
+    assert kept["span-examples"].agg(F.sum("n")).first()[0] == kept["spans"].where("not strict").count() == 48_000
