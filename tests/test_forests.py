@@ -58,3 +58,11 @@ def test_trees_grow_within_one_job_however_deep(spark, counts):
 def test_many_blocks_grow_the_same_kind_of_forest(counts, monkeypatch):
     monkeypatch.setattr(forests, "BLOCK_ROWS", 40)
     test_forest_finds_the_rule_in_a_billion_counted_rows(counts)
+
+
+@pytest.mark.parametrize("size", [1_000, 1_000_000, 1 << 60])
+def test_rows_are_added_up_alike_however_wide_the_keys(size):
+    rng = np.random.default_rng(3)
+    key, n = rng.integers(0, 500, 2_000) * (size // 1_000), rng.integers(1, 9, 2_000).astype(float)
+    different, sums = forests._summed(key, n, size)
+    assert np.array_equal(different, np.unique(key)) and sums.tolist() == [n[key == k].sum() for k in different]
