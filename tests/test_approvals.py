@@ -101,3 +101,20 @@ def test_folds_cover_all_rows(spark, sf_small):
     folds = A.cross_validate(pruned, A.feature_dictionaries(pruned), k=3, settings=A.ForestSettings(n_trees=3)).collect()
     assert [r.fold for r in folds] == [0, 1, 2] and sum(r.n_test for r in folds) == pruned.count()
     assert all(0 < r.accuracy <= 1 for r in folds)
+
+
+def test_holdout_outcomes_count_every_prediction(spark, sf_small):
+    wf, settings = A.prepare(A.read_table(spark, sf_small, "approvals")), A.ForestSettings(n_trees=3)
+    _, pred = A.holdout_predictions(wf, settings)
+    _, outcomes = A.holdout_outcomes(wf, settings)
+    by = ["filed_rating", "predicted_rating"]
+    assert spark_rows(outcomes) == spark_rows(pred.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def test_equal_approvals_of_several_folds_are_fitted_as_one(spark, monkeypatch):
+    # 40 equal approvals of each of two classes, made up for the test
+    rows = [(str(i), "X", f"C{i % 2}", "NDA", "ORIG", "S", 2020, 10.0 + 200 * (i % 2)) for i in range(80)]
+    fitted, fit = [], A.fit_rating_model
+    monkeypatch.setattr(A, "fit_rating_model", lambda counts, *a: fitted.append([r.n_rows for r in counts.collect()]) or fit(counts, *a))
+    A.cross_validate(A.prune_rare(A.rate_speed(approvals_frame(spark, rows))), settings=A.ForestSettings(n_trees=2))
+    assert fitted == [[32, 32]] * 5
